@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stonefly.functions import text
 from stonefly.functions.collections import columns_to_map as map_of
 from stonefly.operators import aggregates as agg
-from stonefly.operators import sequences, sets
+from stonefly.operators import sequences
 from stonefly.plans.common import ORDER_STATUSES, order_lines, table
 
 
@@ -122,15 +122,6 @@ def approx_price_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return agg.approx_quantiles_by(priced, ["product_category_id"], "order_item_product_price", [0.25, 0.5, 0.75], ["p25", "p50", "p75"])
 
 
-def union_all(spark: SparkSession, root: str, order: list[str] | None = None) -> DataFrame:
-    """Bag union of the order-line table's two halves (by id parity), columns matched by name."""
-    items = table(spark, root, "shop_order_items")
-    even = items.filter(F.col("order_item_id") % 2 == 0)
-    odd = items.filter(F.col("order_item_id") % 2 == 1)
-    odd = odd.select(*reversed(odd.columns))
-    return sets.union_all([even, odd], order)
-
-
 def check_constraints(spark: SparkSession, root: str, fail: bool = False) -> DataFrame:
     """Violation counts of the declared rules on order lines and orders."""
     from stonefly.operators import quality as q
