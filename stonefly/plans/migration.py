@@ -46,7 +46,7 @@ def workflow_targets(spark: SparkSession, root: str) -> DataFrame:
 
 
 PARSE_QUALIFIED_NAME_SQL = """
-WITH r AS (SELECT row_no, list_filter(string_split(trim(target_table), '.'), x -> x <> '') AS p FROM wf_sheet_rows
+WITH r AS (SELECT row_no, list_filter(string_split(trim(target_table), '.'), lambda x: x <> '') AS p FROM wf_sheet_rows
            WHERE trim(target_table) <> '' AND NOT contains(target_table, '/'))
 SELECT row_no, CASE WHEN len(p) = 3 THEN p[1] END AS project, CASE WHEN len(p) = 3 THEN p[2] WHEN len(p) = 2 THEN p[1] END AS dataset,
   CASE WHEN len(p) = 3 THEN p[3] WHEN len(p) = 2 THEN p[2] END AS table_name, len(p) IN (2, 3) AS valid FROM r

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stonefly.sources.tables import table_save
 from stonefly.plans.common import current_orders, order_lines, table, with_status
+from stonefly.session import run_database
 
 DAILY_PRODUCT_REVENUE_SQL = """
 WITH o AS (
@@ -42,13 +43,16 @@ def daily_product_revenue_frame(orders: DataFrame, lines: DataFrame, statuses: S
     return out
 
 
-def daily_product_revenue(spark: SparkSession, root: str, table_name: str = "daily_product_revenue") -> DataFrame:
+def daily_product_revenue(spark: SparkSession, root: str, table_name: str = "daily_product_revenue",
+                          database: str | None = None) -> DataFrame:
     """Flagship report: daily revenue per product from completed or closed orders.
 
-    The result is saved as the managed table ``table_name`` and returned read
-    back from it, sorted by day, then revenue descending.
+    The result is saved as the managed table ``database.table_name`` and
+    returned read back from it, sorted by day, then revenue descending. Without
+    a database, each run gets its own, located under the checkpoint folder.
     """
     orders = current_orders(table(spark, root, "shop_orders"))
     report = daily_product_revenue_frame(orders, order_lines(spark, root))
-    saved = table_save(report, table_name)
+    database = database or run_database(spark, "daily_product_revenue")
+    saved = table_save(report, f"`{database}`.`{table_name}`")
     return saved.orderBy(F.col("order_date").asc(), F.col("revenue").desc(), F.col("product_id").asc())

@@ -105,21 +105,26 @@ def late_order_quarantine(spark: SparkSession, orders_path: str, schema: StructT
     order date. The result counts, per order day, distinct on-time orders and
     distinct late rows.
     """
-    daily, quarantine = f"{work}/daily", f"{work}/quarantine"
+    daily, quarantine, keys = f"{work}/daily", f"{work}/quarantine", f"{work}/on_time_keys"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         limit = F.timestamp_add("DAY", F.lit(lateness_days), F.col("order_date"))
         bad = F.col("order_date").isNull() | (F.col("updated_at") > limit)
         tagged = batch.withColumn("__bad", bad)
-        tagged.filter(~F.col("__bad")).drop("__bad").withColumn("day", F.to_date("order_date")) \
-            .write.mode("overwrite").partitionBy("day").parquet(f"{daily}/b={batch_id}")
+        on_time = tagged.filter(~F.col("__bad")).drop("__bad").withColumn("day", F.to_date("order_date"))
+        # Rebalancing on the day lets adaptive execution size the files of each
+        # day folder and split a hot day across tasks, instead of every task
+        # writing a small file into every day it touches.
+        on_time.hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(f"{daily}/b={batch_id}")
+        # The report needs only the on-time keys; one unpartitioned folder per
+        # batch keeps it from listing every day folder of every batch.
+        on_time.select("day", "order_id").distinct().write.mode("overwrite").parquet(f"{keys}/b={batch_id}")
         tagged.filter(F.col("__bad")).drop("__bad").write.mode("overwrite").parquet(f"{quarantine}/b={batch_id}")
 
     feed = stream_files(spark, orders_path, schema)
     q = feed.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     _run(q)
-    day_schema = StructType(list(schema.fields)).add("day", "date")
-    on_time = spark.read.schema(day_schema).option("basePath", daily).parquet(f"{daily}/b=*") \
+    on_time = spark.read.schema("day date, order_id bigint").parquet(f"{keys}/b=*") \
         .groupBy("day").agg(F.count_distinct("order_id").alias("on_time"))
     late = spark.read.schema(schema).parquet(f"{quarantine}/b=*").filter(F.col("order_date").isNotNull()).distinct() \
         .groupBy(F.to_date("order_date").alias("day")).agg(F.count(F.lit(1)).alias("late_rows"))
