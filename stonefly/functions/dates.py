@@ -13,7 +13,11 @@ from stonefly.functions.util import as_col
 # Formats tried in order when reading dates written by hand or by older exports.
 DATE_FORMATS: tuple[str, ...] = ("yyyy-MM-dd", "dd-MM-yyyy", "M/d/yyyy", "dd-MM-yy")
 
-_EPOCH = F.lit(_dt.datetime(1970, 1, 1)).cast("timestamp_ntz")
+_EPOCH = _dt.datetime(1970, 1, 1)
+
+
+def _epoch() -> Column:
+    return F.lit(_EPOCH).cast("timestamp_ntz")
 
 
 def parse_dates(col: Column | str, formats: Sequence[str] = DATE_FORMATS) -> Column:
@@ -37,13 +41,13 @@ def date_parts(col: Column | str) -> dict[str, Column]:
 
 def to_epoch_seconds(ts_ntz: Column | str) -> Column:
     """Whole seconds since 1970-01-01 of a wall-clock (UTC) timestamp, rounded toward the past."""
-    micros = F.timestamp_diff("MICROSECOND", _EPOCH, as_col(ts_ntz).cast("timestamp_ntz"))
+    micros = F.timestamp_diff("MICROSECOND", _epoch(), as_col(ts_ntz).cast("timestamp_ntz"))
     return F.floor(micros / F.lit(1_000_000)).cast("bigint")
 
 
 def from_epoch_seconds(secs: Column | str, pattern: str = "yyyy-MM-dd HH:mm:ss") -> Column:
     """Epoch seconds formatted as UTC wall-clock text."""
-    return F.date_format(F.timestamp_add("SECOND", as_col(secs), _EPOCH), pattern)
+    return F.date_format(F.timestamp_add("SECOND", as_col(secs), _epoch()), pattern)
 
 
 def shift_date(col: Column | str, days: int = 0, months: int = 0) -> Column:

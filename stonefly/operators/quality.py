@@ -75,7 +75,14 @@ def validate_migration(source: DataFrame, target: DataFrame, condition: Column |
     if condition is not None:
         s, t = s.filter(condition), t.filter(condition)
     def side(name: str, a: DataFrame, b: DataFrame) -> DataFrame:
-        n = a.agg(F.count(F.lit(1)).alias("row_count"))
-        u = a.exceptAll(b).agg(F.count(F.lit(1)).alias("unmatched_rows"))
-        return n.crossJoin(u).select(F.lit(name).alias("side"), "row_count", "unmatched_rows")
+        # every row counts once towards row_count and, when unmatched, once more towards unmatched_rows
+        marks = a.select(F.lit(1).alias("__n"), F.lit(0).alias("__u")).unionByName(
+            a.exceptAll(b).select(F.lit(0).alias("__n"), F.lit(1).alias("__u"))
+        )
+        totals = marks.agg(F.sum("__n").alias("row_count"), F.sum("__u").alias("unmatched_rows"))
+        return totals.select(
+            F.lit(name).alias("side"),
+            F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count"),
+            F.coalesce("unmatched_rows", F.lit(0)).cast("bigint").alias("unmatched_rows"),
+        )
     return side("source", s, t).unionByName(side("target", t, s))

@@ -7,17 +7,17 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 
-from stonefly.functions.util import as_expr
+from stonefly.functions.util import as_sort
 
 
 def sort_rows(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Global sort by several keys; strings are SQL sort expressions such as ``'x DESC NULLS LAST'``."""
-    return df.orderBy(*[as_expr(o) for o in order])
+    return df.orderBy(*[as_sort(o) for o in order])
 
 
 def top_k(df: DataFrame, order: Sequence[Column | str], k: int) -> DataFrame:
     """First k rows by ``order``; planned as a per-partition top-k, not a full sort."""
-    return df.orderBy(*[as_expr(o) for o in order]).limit(k)
+    return df.orderBy(*[as_sort(o) for o in order]).limit(k)
 
 
 def union_all(frames: Sequence[DataFrame], order: Sequence[Column | str] | None = None) -> DataFrame:
