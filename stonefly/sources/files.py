@@ -176,7 +176,11 @@ _CSV_WRITE = {
     "header": "true", "escape": '"', "quote": '"',
     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
 }
-_CSV_READ = {"header": "true", "escape": '"', "quote": '"', "multiLine": "true"}
+# The writer leaves a NULL as an empty field and writes an empty string as "".
+# The reader's default NULL text is also "", which would turn both into NULL;
+# a NUL character as the NULL text keeps them apart (only the text made of one
+# NUL character alone would read back as NULL).
+_CSV_READ = {"header": "true", "escape": '"', "quote": '"', "multiLine": "true", "nullValue": "\u0000"}
 
 
 def csv_sink(df: DataFrame, path: str) -> None:
@@ -186,6 +190,7 @@ def csv_sink(df: DataFrame, path: str) -> None:
 
 
 def csv_read_back(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read files written by ``csv_sink`` under ``schema``; NULL and empty text stay distinct."""
     return spark.read.schema(schema).options(**_CSV_READ).csv(path)
 
 
