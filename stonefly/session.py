@@ -34,14 +34,18 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{_WORK_SUBDIR}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` to the reliable checkpoint folder and return the re-read frame.
+def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` once as Parquet under the checkpoint folder and return it read back.
 
     Used inside iterative jobs so that each round's plan does not grow with the
-    number of rounds, and so lost executors recompute from the checkpoint.
+    number of rounds, and so lost executors re-read the written round instead
+    of recomputing every earlier one. Unlike an unpersisted RDD checkpoint, the
+    data is computed only once, and the planner sees its real size.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = work_dir(spark, f"lineage-{name}")
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
