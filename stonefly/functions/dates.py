@@ -61,3 +61,26 @@ def shift_date(col: Column | str, days: int = 0, months: int = 0) -> Column:
 def month_key(col: Column | str) -> Column:
     """``yyyy-MM`` of a date or timestamp."""
     return F.date_format(as_col(col), "yyyy-MM")
+
+
+def date_arithmetic(col: Column | str, days: int = 0, months: int = 0, until: Column | str | None = None) -> dict[str, Column]:
+    """The date moved forward and back by ``days``, moved by ``months`` (clamped to the
+    month's last day), and, with ``until``, the whole days from the date to it."""
+    d = F.to_date(as_col(col))
+    out = {
+        "plus_days": F.date_add(d, days),
+        "minus_days": F.date_sub(d, days),
+        "plus_months": F.add_months(d, months),
+    }
+    if until is not None:
+        out["days_between"] = F.datediff(F.to_date(as_col(until)), d)
+    return out
+
+
+def date_truncate(col: Column | str, unit: str) -> Column:
+    """Start of the ``unit`` (year, quarter, month, week, day, hour, ...) holding the value;
+    date units give a date, time units a timestamp of the same kind."""
+    c = as_col(col)
+    if unit.lower() in ("year", "quarter", "month", "week"):
+        return F.trunc(F.to_date(c), unit)
+    return F.date_trunc(unit, c)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -100,3 +100,29 @@ def digits_to_int(col: Column) -> Column:
 
 def _regex_quote(s: str) -> str:
     return "".join("\\" + ch if ch in r".^$*+?()[]{}|\/" else ch for ch in s)
+
+
+def normalize_text(col: Column | str, steps: Sequence[str | tuple[str, str, str]]) -> Column:
+    """Apply clean-up steps in order.
+
+    Named steps: ``trim``, ``lower``, ``upper``, ``title`` (first letter of each
+    word upper, the rest lower) and ``squeeze`` (runs of white space become one
+    space). A tuple ``("translate", chars, replacements)`` maps characters one
+    to one, dropping those without a replacement; ``("replace", find, repl)``
+    replaces literal text.
+    """
+    c = as_col(col)
+    named = {
+        "trim": F.trim, "lower": F.lower, "upper": F.upper, "title": F.initcap,
+        "squeeze": lambda x: F.regexp_replace(x, r"\s+", " "),
+    }
+    for step in steps:
+        if isinstance(step, str):
+            c = named[step](c)
+        elif step[0] == "translate":
+            c = F.translate(c, step[1], step[2])
+        elif step[0] == "replace":
+            c = F.replace(c, F.lit(step[1]), F.lit(step[2]))
+        else:
+            raise ValueError(f"unknown step {step!r}")
+    return c

@@ -186,3 +186,17 @@ def approx_quantiles_by(df: DataFrame, keys: Sequence[str], col: str, probs: Seq
     q = F.percentile_approx(col, list(probs), accuracy)
     out = df.groupBy(*keys).agg(q.alias("__q"))
     return out.select(*keys, *[F.get(F.col("__q"), i).cast("double").alias(n) for i, n in enumerate(names)])
+
+
+def standings(df: DataFrame, side_a: str, side_b: str, winner: str, name: str = "participant") -> DataFrame:
+    """Matches played and won per participant; a participant who never won has 0 wins.
+
+    Each match row becomes two participant rows, and one conditional
+    aggregate counts both figures, partially combined before the shuffle.
+    """
+    sides = F.explode(F.array(F.col(side_a), F.col(side_b))).alias(name)
+    rows = df.select(sides, F.col(winner).alias("__w"))
+    return rows.groupBy(name).agg(
+        F.count(F.lit(1)).alias("played"),
+        F.count_if(F.col("__w").eqNullSafe(F.col(name))).alias("won"),
+    )

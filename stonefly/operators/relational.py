@@ -5,8 +5,9 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
 
 from stonefly.functions.util import as_col, as_expr
 
@@ -77,3 +78,58 @@ def blank_to_null(col: Column | str) -> Column:
     """Trimmed text, or NULL when it is NULL or empty after trimming."""
     t = F.trim(as_col(col))
     return F.when(t != "", t)
+
+
+def sql_views(spark: SparkSession, sql: str, views: Mapping[str, DataFrame]) -> DataFrame:
+    """Run ``sql`` (CTEs and derived tables welcome) over DataFrames registered as temporary views.
+
+    The statement is planned by Catalyst together with the views' own plans, so
+    filters and column pruning reach the underlying scans.
+    """
+    for name, df in views.items():
+        df.createOrReplaceTempView(name)
+    return spark.sql(sql)
+
+
+def numeric_exprs(value: Column | str, other: Column | str, modulus: int = 2, power: float = 2.0,
+                  scale: int = 2) -> dict[str, Column]:
+    """Arithmetic on two numeric columns: sum, difference, product, ratio (NULL on a zero
+    divisor), remainder, power, rounding half away from zero, and the row-wise larger value."""
+    v, o = as_col(value), as_col(other)
+    return {
+        "sum": v + o,
+        "difference": v - o,
+        "product": v * o,
+        "ratio": F.try_divide(v, o),
+        "remainder": F.pmod(v, F.lit(modulus)),
+        "power": F.pow(v, F.lit(power)),
+        "rounded": F.round(v.cast("decimal(38,10)"), scale),
+        "larger": F.greatest(v, o),
+    }
+
+
+def uniform_draw(seed: int) -> Column:
+    """A pseudo-random double in [0, 1), repeatable for the same seed and partitioning."""
+    return F.rand(seed)
+
+
+def flatten_nested(df: DataFrame, sep: str = ".") -> DataFrame:
+    """Struct fields become top-level columns named by their path joined with ``sep``.
+
+    Arrays and maps stay whole; a struct without fields leaves no column. The
+    schema is walked on the driver (it is metadata only) into a single
+    ``select``, so the rows never leave the executors.
+    """
+    cols: list[Column] = []
+
+    def walk(dtype: DataType, path: list[str]) -> None:
+        if isinstance(dtype, StructType):
+            for f in dtype.fields:
+                walk(f.dataType, [*path, f.name])
+        else:
+            ref = F.col(".".join(f"`{p}`" for p in path))
+            cols.append(ref.alias(sep.join(path)))
+
+    for field in df.schema.fields:
+        walk(field.dataType, [field.name])
+    return df.select(*cols)

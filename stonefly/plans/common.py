@@ -38,11 +38,12 @@ def with_status(orders: DataFrame, name: str = "status") -> DataFrame:
 def distinct_lines(items: DataFrame) -> DataFrame:
     """Order lines with repeated ``order_item_id`` rows counted once.
 
-    Repeats are exact copies, so the order id travels with the item id; keying
-    the de-duplication on both lets it share the shuffle of a later join on
-    the order id.
+    Repeats are exact copies, so the order id travels with the item id. Hashing
+    the lines on the order id alone satisfies the de-duplication (whose keys
+    include it) and a later join on the order id with one shuffle; an order
+    has only a handful of lines, so no partition is skewed by it.
     """
-    return items.dropDuplicates(["order_item_order_id", "order_item_id"])
+    return items.repartition("order_item_order_id").dropDuplicates(["order_item_order_id", "order_item_id"])
 
 
 def order_lines(spark: SparkSession, root: str) -> DataFrame:

@@ -132,3 +132,18 @@ def audit_stamp(spark: SparkSession, root: str, job: str = "customer_load",
 
     out = stamp(_customers(spark, root), job, as_of)
     return out.select("customer_id", "job_name", "period", "loaded_at")
+
+
+FLATTEN_NESTED_SQL = """
+SELECT customer_id, customer_fname, customer_lname, customer_city, customer_state, customer_zipcode,
+  CASE WHEN customer_phone IS NULL THEN [] ELSE [customer_phone] END
+FROM (SELECT DISTINCT * FROM shop_customers)
+"""
+
+
+def flatten_nested(spark: SparkSession, root: str) -> DataFrame:
+    """Customer profiles parsed from JSON, with nested fields flattened to dotted column names."""
+    from stonefly.operators.relational import flatten_nested as flatten
+
+    parsed = profiles(spark, root).select(F.from_json("profile", PROFILE_SCHEMA).alias("p")).select("p.*")
+    return flatten(parsed)

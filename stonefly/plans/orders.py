@@ -391,3 +391,76 @@ def approx_monthly_customers(spark: SparkSession, root: str, rsd: float = 0.01)
     """HyperLogLog estimate of distinct ordering customers per month."""
     o = _orders(spark, root).filter(F.col("order_date").isNotNull())
     return agg.approx_distinct_by(o, [F.date_format("order_date", "yyyy-MM").alias("month")], "order_customer_id", rsd, "customers")
+
+
+MONTHLY_STATUS_REVENUE_QUERY = """
+WITH dated AS (
+  SELECT order_id, date_format(order_date, 'yyyy-MM') AS month, upper(trim(order_status)) AS status
+  FROM current_orders WHERE order_date IS NOT NULL
+)
+SELECT d.month, d.status, count(DISTINCT d.order_id) AS orders,
+       CAST(sum(CAST(l.order_item_subtotal AS DECIMAL(18,2))) AS DECIMAL(38,2)) AS revenue
+FROM dated d JOIN (SELECT order_item_order_id, order_item_subtotal FROM order_lines) l
+  ON l.order_item_order_id = d.order_id
+GROUP BY d.month, d.status
+"""
+
+SQL_VIEWS_SQL = """
+WITH o AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY updated_at DESC) rn FROM shop_orders) WHERE rn = 1),
+l AS (SELECT DISTINCT * FROM shop_order_items)
+SELECT strftime(o.order_date, '%Y-%m') AS month, upper(trim(o.order_status)) AS status, count(DISTINCT o.order_id) AS orders,
+       CAST(sum(CAST(l.order_item_subtotal AS DECIMAL(18,2))) AS DECIMAL(38,2)) AS revenue
+FROM o JOIN l ON l.order_item_order_id = o.order_id WHERE o.order_date IS NOT NULL GROUP BY 1, 2
+"""
+
+
+def sql_views(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly orders and revenue per normalised status, written as SQL over two views:
+    the current order versions and the de-duplicated lines."""
+    from stonefly.operators.relational import sql_views as run_sql
+
+    views = {"current_orders": _current(spark, root), "order_lines": order_lines(spark, root)}
+    return run_sql(spark, MONTHLY_STATUS_REVENUE_QUERY, views)
+
+
+DATE_ARITHMETIC_SQL = """
+SELECT order_id, CAST(order_date AS DATE) AS order_day, CAST(CAST(order_date AS DATE) + to_days(30) AS DATE) AS due_day,
+  CAST(CAST(order_date AS DATE) - to_days(30) AS DATE) AS earliest_day,
+  CAST(order_date + to_months(1) AS DATE) AS next_month_day,
+  CAST(CAST(updated_at AS DATE) - CAST(order_date AS DATE) AS INTEGER) AS days_to_update
+FROM shop_orders WHERE order_date IS NOT NULL
+"""
+
+
+def date_arithmetic(spark: SparkSession, root: str, days: int = 30, months: int = 1) -> DataFrame:
+    """Per order version: due day ``days`` after the order day, the day as far before it,
+    the same day ``months`` later, and whole days from order to update."""
+    from stonefly.functions.dates import date_arithmetic as shift
+
+    o = _orders(spark, root).filter(F.col("order_date").isNotNull())
+    d = shift("order_date", days, months, until="updated_at")
+    return o.select(
+        "order_id", F.to_date("order_date").alias("order_day"), d["plus_days"].alias("due_day"),
+        d["minus_days"].alias("earliest_day"), d["plus_months"].alias("next_month_day"),
+        d["days_between"].alias("days_to_update"),
+    )
+
+
+DATE_TRUNCATE_SQL = """
+SELECT order_id, CAST(date_trunc('month', order_date) AS DATE) AS month_start,
+  CAST(date_trunc('quarter', order_date) AS DATE) AS quarter_start, CAST(date_trunc('week', order_date) AS DATE) AS week_start,
+  date_trunc('hour', updated_at) AS update_hour
+FROM shop_orders
+"""
+
+
+def date_truncate(spark: SparkSession, root: str) -> DataFrame:
+    """Per order version: month, quarter and ISO week (Monday) start of the order date,
+    and the update time cut to the hour."""
+    from stonefly.functions.dates import date_truncate as cut
+
+    o = _orders(spark, root)
+    return o.select(
+        "order_id", cut("order_date", "month").alias("month_start"), cut("order_date", "quarter").alias("quarter_start"),
+        cut("order_date", "week").alias("week_start"), cut("updated_at", "hour").alias("update_hour"),
+    )

@@ -148,3 +148,37 @@ def check_constraints(spark: SparkSession, root: str, fail: bool = False) -> Dat
     if fail:
         q.raise_on_violations(report)
     return report
+
+
+def normalize_text(spark: SparkSession, root: str) -> DataFrame:
+    """Product names cleaned for display: trimmed, white space squeezed, hyphens and
+    underscores as spaces, then title case."""
+    steps = ["trim", "squeeze", ("translate", "-_", "  "), "squeeze", "trim", "title"]
+    p = _products(spark, root)
+    return p.select("product_id", text.normalize_text("product_name", steps).alias("display_name"))
+
+
+NUMERIC_EXPRS_SQL = """
+SELECT order_item_id, order_item_quantity + order_item_product_price AS total,
+  order_item_quantity - order_item_product_price AS difference, order_item_quantity * order_item_product_price AS product,
+  CASE WHEN order_item_product_price <> 0 THEN order_item_quantity / order_item_product_price END AS ratio,
+  ((order_item_quantity % 2) + 2) % 2 AS remainder, pow(order_item_quantity, 2) AS power,
+  round(CAST(order_item_product_price AS DECIMAL(38,10)), 2) AS rounded_price,
+  greatest(order_item_quantity, order_item_product_price) AS larger
+FROM shop_order_items
+"""
+
+
+def numeric_exprs(spark: SparkSession, root: str) -> DataFrame:
+    """Per order-line row: arithmetic on quantity and price, parity, square, price rounded
+    to cents and the larger of the two (NULL price gives NULL where it takes part)."""
+    from stonefly.operators.relational import numeric_exprs as exprs
+
+    lines = table(spark, root, "shop_order_items")
+    e = exprs("order_item_quantity", "order_item_product_price", modulus=2, power=2.0, scale=2)
+    return lines.select(
+        "order_item_id", e["sum"].alias("total"), e["difference"].alias("difference"), e["product"].alias("product"),
+        e["ratio"].alias("ratio"), e["remainder"].alias("remainder"), e["power"].alias("power"),
+        exprs("order_item_product_price", "order_item_quantity", scale=2)["rounded"].alias("rounded_price"),
+        e["larger"].alias("larger"),
+    )

@@ -161,3 +161,32 @@ def test_struct_and_map_helpers(spark):
     assert df.orderBy("i").select(m).first()[0] == {"email": "a@x", "phone": None}
     js = collections.to_json_keep_nulls(F.struct("e", "p"))
     assert df.orderBy("i").select(js).first()[0] == '{"e":"a@x","p":null}'
+
+
+def test_normalize_text_steps(spark):
+    df = one_col(spark, ["  red-wool_SCARF  ", "ÉCLAIR   box", None])
+    steps = ["trim", "squeeze", ("translate", "-_", "  "), "title"]
+    assert column(df, text.normalize_text("v", steps)) == ["Red Wool Scarf", "Éclair Box", None]
+    assert column(df, text.normalize_text("v", ["upper", ("replace", "BOX", "CRATE")])) == [
+        "  RED-WOOL_SCARF  ", "ÉCLAIR   CRATE", None,
+    ]
+
+
+def test_date_arithmetic_clamps_month_end(spark):
+    df = one_col(spark, [dt.date(2024, 1, 31), dt.date(2023, 12, 31), None], "date")
+    d = dates.date_arithmetic("v", 30, 1, until=F.lit(dt.date(2024, 3, 1)))
+    got = [tuple(r) for r in df.orderBy("i").select(*d.values()).collect()]
+    assert got == [
+        (dt.date(2024, 3, 1), dt.date(2024, 1, 1), dt.date(2024, 2, 29), 30),
+        (dt.date(2024, 1, 30), dt.date(2023, 12, 1), dt.date(2024, 1, 31), 61),
+        (None, None, None, None),
+    ]
+
+
+def test_date_truncate_units(spark):
+    df = one_col(spark, [dt.datetime(2024, 5, 16, 13, 45, 10)], "timestamp_ntz")
+    got = df.select(
+        dates.date_truncate("v", "month"), dates.date_truncate("v", "quarter"),
+        dates.date_truncate("v", "week"), dates.date_truncate("v", "hour"),
+    ).first()
+    assert tuple(got) == (dt.date(2024, 5, 1), dt.date(2024, 4, 1), dt.date(2024, 5, 13), dt.datetime(2024, 5, 16, 13))

@@ -53,6 +53,11 @@ CASES = [
     (payroll.swap_pairs, payroll.SWAP_PAIRS_SQL),
     (streams.order_status_stream, streams.ORDER_STATUS_STREAM_SQL),
     (streams.late_order_quarantine, streams.LATE_ORDER_QUARANTINE_SQL),
+    (orders.sql_views, orders.SQL_VIEWS_SQL),
+    (orders.date_arithmetic, orders.DATE_ARITHMETIC_SQL),
+    (orders.date_truncate, orders.DATE_TRUNCATE_SQL),
+    (products.numeric_exprs, products.NUMERIC_EXPRS_SQL),
+    (customers.flatten_nested, customers.FLATTEN_NESTED_SQL),
 ]
 
 
