@@ -102,3 +102,157 @@ def test_source_target_lineage_matches_graph_search(spark, root):
         if doc is not None:
             expect |= {(r["doc_id"], *t) for t in _lineage(doc)}
     assert got == expect
+
+
+def _min_of(values):
+    present = [v for v in values if v is not None]
+    return min(present) if present else None
+
+
+def _first_attr(ext, name):
+    for a in ext.findall("ATTRIBUTE"):
+        if a.get("NAME") == name:
+            return a.get("VALUE")
+    return None
+
+
+def _sources(doc):
+    """(session, source) -> (db_type, file_path, delimiter, n_fields, sql_query), resolved by hand."""
+    folder = doc.find("FOLDER")
+    defs = {}
+    for s in folder.findall("SOURCE"):
+        defs.setdefault(s.get("NAME"), []).append(s)
+    maps = {}
+    for m in folder.findall("MAPPING"):
+        maps.setdefault(m.get("NAME"), []).append(m)
+    found = {}
+    for sess in doc.iter("SESSION"):
+        for m in maps.get(sess.get("MAPPINGNAME"), []):
+            inst = {}
+            for i in m.findall("INSTANCE"):
+                inst.setdefault(i.get("NAME"), []).append(i)
+            queries = {}
+            for t in m.findall("TRANSFORMATION"):
+                for a in t.findall("TABLEATTRIBUTE"):
+                    if a.get("NAME") == "Sql Query" and a.get("VALUE"):
+                        queries.setdefault(t.get("NAME"), []).append(a.get("VALUE"))
+            for ext in sess.findall("SESSIONEXTENSION"):
+                if ext.get("TYPE") != "READER":
+                    continue
+                for reader in inst.get(ext.get("SINSTANCENAME"), []):
+                    is_sq = reader.get("TRANSFORMATION_TYPE") == "Source Qualifier"
+                    if is_sq:
+                        cands = [a.get("NAME") for a in reader.findall("ASSOCIATED_SOURCE_INSTANCE")]
+                    elif reader.get("TYPE") == "SOURCE":
+                        cands = [reader.get("NAME")]
+                    else:
+                        cands = []
+                    for c in cands:
+                        for si in inst.get(c, []):
+                            if si.get("TYPE") != "SOURCE":
+                                continue
+                            for src in defs.get(si.get("TRANSFORMATION_NAME"), []):
+                                flat = src.get("DATABASETYPE") == "Flat File"
+                                d, f = _first_attr(ext, "Source file directory"), _first_attr(ext, "Source filename")
+                                path = "/".join(x for x in (d, f) if x is not None) if flat else None
+                                ff = src.find("FLATFILE")
+                                row = (
+                                    src.get("DATABASETYPE"), path,
+                                    ff.get("DELIMITERS") if flat and ff is not None else None,
+                                    len(src.findall("SOURCEFIELD")) if flat else None,
+                                    _min_of(queries.get(reader.get("TRANSFORMATION_NAME"), [])) if is_sq else None,
+                                )
+                                found.setdefault((sess.get("NAME"), src.get("NAME")), []).append(row)
+    return {k: tuple(_min_of(col) for col in zip(*rows)) for k, rows in found.items()}
+
+
+def _targets(doc):
+    """target -> (session, connection, db_type) of the last writer in document order."""
+    folder = doc.find("FOLDER")
+    types = {}
+    for t in folder.findall("TARGET"):
+        types.setdefault(t.get("NAME"), []).append(t.get("DATABASETYPE"))
+    last = {}
+    for sess in doc.iter("SESSION"):
+        for ext in sess.findall("SESSIONEXTENSION"):
+            name = ext.get("SINSTANCENAME")
+            if ext.get("TYPE") == "WRITER" and name in types:
+                ref = ext.find("CONNECTIONREFERENCE")
+                last[name] = (sess.get("NAME"), ref.get("VARIABLE") if ref is not None else None)
+    return {t: (s, c, _min_of(types[t]) if len(set(types[t])) > 1 else types[t][0]) for t, (s, c) in last.items()}
+
+
+def _status(doc):
+    enabled = {}
+    for t in doc.iter("TASKINSTANCE"):
+        on = (t.get("ISENABLED") or "YES").strip().upper() != "NO"
+        enabled[t.get("NAME")] = enabled.get(t.get("NAME"), True) and on
+    links = {(l.get("FROMTASK"), l.get("TOTASK")) for l in doc.iter("WORKFLOWLINK")}
+    linked = {x for s, d in links if s in enabled and d in enabled for x in (s, d)}
+    on_path = {t for p in _paths(doc) for t in p}
+    mapping_names = {m.get("NAME") for m in doc.find("FOLDER").findall("MAPPING")}
+    out = set()
+    for sess in doc.iter("SESSION"):
+        name, mapping = sess.get("NAME"), sess.get("MAPPINGNAME")
+        if mapping not in mapping_names:
+            continue
+        if name in on_path:
+            status = "active"
+        elif enabled.get(name, False) and name not in linked:
+            status = "unlinked"
+        else:
+            status = "inactive"
+        out.add((name, mapping, status))
+    return out
+
+
+def _expect(spark, root, fn):
+    out = set()
+    for r in _docs(spark, root).collect():
+        doc = _parse(r["xml"])
+        if doc is not None:
+            out |= fn(r["doc_id"], doc)
+    return out
+
+
+def test_xml_sources_match_hand_resolution(spark, root):
+    parsed = workflows.parse_documents(_docs(spark, root))
+    got = {tuple(r) for r in workflows.xml_sources(parsed).collect()}
+    expect = _expect(spark, root, lambda d, doc: {(d, *k, *v) for k, v in _sources(doc).items()})
+    assert got == expect
+
+
+def test_xml_targets_take_the_last_writer(spark, root):
+    parsed = workflows.parse_documents(_docs(spark, root))
+    got = {tuple(r) for r in workflows.xml_targets(parsed).collect()}
+    expect = _expect(spark, root, lambda d, doc: {(d, t, *v) for t, v in _targets(doc).items()})
+    assert got == expect
+
+
+def test_session_status_matches_paths_and_links(spark, root):
+    parsed = workflows.parse_documents(_docs(spark, root))
+    got = {tuple(r) for r in workflows.session_status(parsed).collect()}
+    expect = _expect(spark, root, lambda d, doc: {(d, *s) for s in _status(doc)})
+    assert got == expect
+
+
+# An invented export with two workflows, both writing the same target.
+TWO_WORKFLOWS = """<REPOSITORY NAME="r"><FOLDER NAME="f">
+<TARGET NAME="T1" DATABASETYPE="Oracle"/>
+<MAPPING NAME="m1"><INSTANCE NAME="T1" TYPE="TARGET" TRANSFORMATION_NAME="T1" TRANSFORMATION_TYPE="Target Definition"/></MAPPING>
+<WORKFLOW NAME="w1">
+<SESSION NAME="s_a" MAPPINGNAME="m1"><SESSIONEXTENSION TYPE="WRITER" SINSTANCENAME="T1"><CONNECTIONREFERENCE VARIABLE="$c_a"/></SESSIONEXTENSION></SESSION>
+<SESSION NAME="s_b" MAPPINGNAME="m1"><SESSIONEXTENSION TYPE="WRITER" SINSTANCENAME="T1"><CONNECTIONREFERENCE VARIABLE="$c_b"/></SESSIONEXTENSION></SESSION>
+</WORKFLOW>
+<WORKFLOW NAME="w2">
+<SESSION NAME="s_c" MAPPINGNAME="m1"><SESSIONEXTENSION TYPE="WRITER" SINSTANCENAME="T1"><CONNECTIONREFERENCE VARIABLE="$c_c"/></SESSIONEXTENSION></SESSION>
+</WORKFLOW>
+</FOLDER></REPOSITORY>"""
+
+
+def test_last_writer_follows_document_order_across_workflows(spark):
+    docs = spark.createDataFrame([(1, TWO_WORKFLOWS), (2, TWO_WORKFLOWS[:200])], "doc_id long, xml string")
+    parsed = workflows.parse_documents(docs)
+    assert [r.doc_id for r in workflows.unparseable(parsed).collect()] == [2]
+    assert [tuple(r) for r in workflows.xml_targets(parsed).collect()] == [(1, "T1", "s_c", "$c_c", "Oracle")]
+    assert _targets(ET.fromstring(TWO_WORKFLOWS)) == {"T1": ("s_c", "$c_c", "Oracle")}
