@@ -36,6 +36,14 @@ def array_arrange(spark: SparkSession, root: str) -> DataFrame:
                       a["first"].alias("first_two"), a["rotated"].alias("rotated"), a["distinct"].alias("distinct_in_order"))
 
 
+EXPLODE_ARRAY_SQL = """
+WITH l AS (SELECT DISTINCT order_item_order_id, order_item_id, order_item_quantity FROM shop_order_items),
+     b AS (SELECT order_item_order_id AS order_id, list(order_item_quantity ORDER BY order_item_quantity, order_item_id) AS q
+           FROM l WHERE order_item_order_id IN (SELECT order_id FROM shop_orders) GROUP BY 1)
+SELECT order_id, CAST(unnest(range(len(q))) AS INTEGER) AS pos, unnest(q) AS quantity FROM b
+"""
+
+
 def explode_array(spark: SparkSession, root: str) -> DataFrame:
     b = baskets(spark, root)
     return b.select("order_id", F.posexplode("quantities").alias("pos", "quantity")).withColumn("pos", F.col("pos").cast("int"))

@@ -17,6 +17,43 @@ def _customers(spark: SparkSession, root: str) -> DataFrame:
     return table(spark, root, "shop_customers")
 
 
+MASK_PHONE_SQL = """
+SELECT customer_id,
+  CASE WHEN regexp_full_match(customer_phone, '[+][0-9]+ [0-9]+') AND length(split_part(customer_phone, ' ', 2)) > 4
+       THEN split_part(customer_phone, ' ', 1) || repeat('*', length(split_part(customer_phone, ' ', 2)) - 4)
+            || right(split_part(customer_phone, ' ', 2), 4) END AS masked_phone
+FROM shop_customers
+"""
+
+EMAIL_NAMES_SQL = """
+SELECT customer_id,
+  CASE WHEN contains(customer_email, '@') AND contains(split_part(customer_email, '@', 1), '.')
+       THEN split_part(split_part(customer_email, '@', 1), '.', 1) END AS first_name,
+  CASE WHEN contains(customer_email, '@') AND contains(split_part(customer_email, '@', 1), '.')
+       THEN split_part(split_part(customer_email, '@', 1), '.', 2) END AS last_name
+FROM shop_customers
+"""
+
+_LONGEST_CODE_FIRST = " ".join(
+    f"WHEN starts_with(customer_phone, '{c}') THEN '{c}'" for c in sorted(text.DIAL_CODES, key=len, reverse=True)
+)
+_CODE_ROWS = ", ".join(f"('{c}', '{n}')" for c, n in text.DIAL_CODES.items())
+PHONE_COUNTRY_SQL = f"""
+WITH p AS (
+  SELECT customer_id, customer_phone AS ph,
+    CASE WHEN NOT starts_with(customer_phone, '+') THEN NULL
+         WHEN contains(customer_phone, ' ') THEN split_part(customer_phone, ' ', 1)
+         {_LONGEST_CODE_FIRST}
+    END AS dial_code
+  FROM shop_customers),
+  d(code, country) AS (VALUES {_CODE_ROWS})
+SELECT customer_id, dial_code, d.country,
+  CASE WHEN dial_code IS NOT NULL THEN regexp_replace(substr(ph, length(dial_code) + 1), '[^0-9]', '', 'g') END
+    AS local_number
+FROM p LEFT JOIN d ON d.code = p.dial_code
+"""
+
+
 def mask_phone(spark: SparkSession, root: str) -> DataFrame:
     c = _customers(spark, root)
     return c.select("customer_id", text.mask_phone("customer_phone").alias("masked_phone"))
@@ -72,6 +109,14 @@ def string_agg(spark: SparkSession, root: str) -> DataFrame:
     return agg.string_agg(_customers(spark, root), ["customer_id"], "customer_phone", ", ", "phones")
 
 
+CHAR_FREQUENCY_SQL = """
+WITH t AS (SELECT customer_state, lower(customer_fname) AS x FROM shop_customers
+           UNION ALL SELECT customer_state, lower(customer_lname) FROM shop_customers),
+     c AS (SELECT customer_state, unnest(regexp_extract_all(x, '(?s).')) AS character FROM t WHERE x IS NOT NULL)
+SELECT customer_state, character, count(*) AS occurrences FROM c GROUP BY 1, 2
+"""
+
+
 def char_frequency(spark: SparkSession, root: str, fold_case: bool = True) -> DataFrame:
     """Histogram of the code points of first and last names per state."""
     return agg.char_frequency(_customers(spark, root), ["customer_fname", "customer_lname"], ["customer_state"], fold_case)

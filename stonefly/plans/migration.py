@@ -29,6 +29,25 @@ def filled_sheet(spark: SparkSession, root: str) -> DataFrame:
     return sequences.forward_fill(s, ["workflow_name"], "row_no")
 
 
+_FILLED_SHEET_SQL = """
+WITH s AS (SELECT row_no, nullif(trim(workflow_name), '') AS wf, nullif(trim(target_table), '') AS target
+           FROM wf_sheet_rows),
+     f AS (SELECT row_no, target, last_value(wf IGNORE NULLS) OVER (
+             ORDER BY row_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS workflow_name FROM s)
+"""
+
+FORWARD_FILL_SQL = _FILLED_SHEET_SQL + """
+SELECT workflow_name, list(target ORDER BY row_no) AS targets FROM f
+WHERE target IS NOT NULL AND workflow_name IS NOT NULL GROUP BY 1
+"""
+
+WORKFLOW_TARGETS_SQL = _FILLED_SHEET_SQL + """
+SELECT workflow_name, list(target ORDER BY row_no) AS targets, CAST(count(*) AS INTEGER) AS n_targets,
+       CAST(count(DISTINCT target) AS INTEGER) AS n_distinct
+FROM f WHERE target IS NOT NULL AND workflow_name IS NOT NULL AND NOT contains(target, '/') GROUP BY 1
+"""
+
+
 def forward_fill(spark: SparkSession, root: str) -> DataFrame:
     """Each workflow's targets (parameter-file paths included) in row order, repeats kept."""
     s = filled_sheet(spark, root).filter(F.col("target").isNotNull() & F.col("workflow_name").isNotNull())
@@ -91,6 +110,18 @@ def _stems(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "file_name", F.regexp_extract(base, r"^(.+?)(\.[^.]*)?$", 1).alias("stem"))
 
 
+LOOKUP_WITH_FALLBACK_SQL = r"""
+WITH n AS (SELECT DISTINCT trim(workflow_name) AS name FROM wf_sheet_rows WHERE trim(workflow_name) <> ''),
+     d AS (SELECT doc_id, file_name, regexp_extract(string_split(file_name, '/')[-1], '^(.+?)(\.[^.]*)?$', 1) AS stem
+           FROM wf_xml_docs),
+     e AS (SELECT n.name, d.doc_id FROM n JOIN d ON d.stem = n.name)
+SELECT name, doc_id, 'exact' AS matched_by FROM e
+UNION ALL
+SELECT n.name, d.doc_id, 'contains' FROM n JOIN d ON contains(d.file_name, regexp_extract(n.name, '[^.]*$', 0))
+WHERE n.name NOT IN (SELECT name FROM e)
+"""
+
+
 def lookup_with_fallback(spark: SparkSession, root: str) -> DataFrame:
     """Sheet workflow names resolved to documents: exact stem, else file names containing the last dotted part."""
     names = _sheet(spark, root).select(blank_to_null("workflow_name").alias("name")).filter(F.col("name").isNotNull())

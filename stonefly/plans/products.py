@@ -88,6 +88,26 @@ def text_profile(spark: SparkSession, root: str) -> DataFrame:
     return p.select("product_id", *[c.alias(n) for n, c in text.letter_profile("product_name").items()])
 
 
+WORD_COUNT_SQL = """
+WITH t AS (SELECT unnest(string_split(product_description, ' ')) AS token FROM shop_products
+           WHERE product_description IS NOT NULL),
+     c AS (SELECT token, count(*) AS occurrences FROM t WHERE token <> '' GROUP BY 1)
+SELECT token, occurrences, CAST((SELECT sum(occurrences) FROM c) AS BIGINT) AS total_tokens
+FROM c ORDER BY occurrences DESC, token LIMIT 20
+"""
+
+# The split class is Unicode white space (the White_Space property), spelled out
+# because the SQL engine's \s covers ASCII only.
+WORD_FREQUENCY_SQL = r"""
+WITH t AS (SELECT product_name AS x FROM shop_products UNION ALL SELECT product_description FROM shop_products),
+     s AS (SELECT unnest(regexp_split_to_array(lower(x),
+             '[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+')) AS raw
+           FROM t WHERE x IS NOT NULL),
+     w AS (SELECT trim(raw, '.,!?"''') AS word FROM s)
+SELECT word, count(*) AS occurrences FROM w WHERE word <> '' GROUP BY 1
+"""
+
+
 def word_count(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
     return agg.word_count(_products(spark, root), "product_description", k)
 
@@ -122,6 +142,25 @@ def approx_price_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return agg.approx_quantiles_by(priced, ["product_category_id"], "order_item_product_price", [0.25, 0.5, 0.75], ["p25", "p50", "p75"])
 
 
+_STATUS_LIST = ", ".join(f"'{s}'" for s in ORDER_STATUSES)
+
+CHECK_CONSTRAINTS_SQL = f"""
+SELECT 'items_price_not_null' AS rule, count(*) FILTER (WHERE order_item_product_price IS NULL) AS violations
+FROM shop_order_items
+UNION ALL SELECT 'items_quantity_positive', count(*) FILTER (WHERE order_item_quantity <= 0) FROM shop_order_items
+UNION ALL SELECT 'items_subtotal_non_negative', count(*) FILTER (WHERE order_item_subtotal < 0) FROM shop_order_items
+UNION ALL SELECT 'items_pk', count(*) - count(DISTINCT order_item_id) FROM shop_order_items
+UNION ALL SELECT 'items_order_fk', count(*) FROM shop_order_items i
+  WHERE NOT EXISTS (SELECT 1 FROM shop_orders o WHERE o.order_id = i.order_item_order_id)
+UNION ALL SELECT 'items_product_fk', count(*) FROM shop_order_items i
+  WHERE NOT EXISTS (SELECT 1 FROM shop_products p WHERE p.product_id = i.order_item_product_id)
+UNION ALL SELECT 'orders_status_allowed', count(*) FILTER (
+  WHERE order_status IS NOT NULL AND upper(trim(order_status)) NOT IN ({_STATUS_LIST})) FROM shop_orders
+UNION ALL SELECT 'orders_status_not_null', count(*) FILTER (WHERE order_status IS NULL) FROM shop_orders
+UNION ALL SELECT 'orders_date_not_null', count(*) FILTER (WHERE order_date IS NULL) FROM shop_orders
+"""
+
+
 def check_constraints(spark: SparkSession, root: str, fail: bool = False) -> DataFrame:
     """Violation counts of the declared rules on order lines and orders."""
     from stonefly.operators import quality as q
