@@ -12,6 +12,7 @@ from stonefly.operators import joins, sequences
 from stonefly.operators import workflows as wf
 from stonefly.operators.relational import blank_to_null
 from stonefly.plans.common import table
+from stonefly.session import cut_lineage
 
 
 def _sheet(spark: SparkSession, root: str) -> DataFrame:
@@ -129,7 +130,14 @@ def lookup_with_fallback(spark: SparkSession, root: str) -> DataFrame:
 
 
 def parsed_docs(spark: SparkSession, root: str) -> DataFrame:
-    return wf.parse_documents(_docs(spark, root))
+    """The exports parsed once and written as Parquet under the checkpoint folder.
+
+    Every node and edge table of a job (sources, instances, connectors, tasks,
+    links, sessions) is a projection of the parsed documents, and graph walks
+    read some of them in every round; reading the written parse, with only the
+    nested fields each table needs, replaces parsing every document again.
+    """
+    return cut_lineage(wf.parse_documents(_docs(spark, root)), "parsed-exports")
 
 
 def xml_sources(spark: SparkSession, root: str) -> DataFrame:
