@@ -10,6 +10,41 @@ from stonefly.operators import aggregates as agg
 from stonefly.plans.common import baskets, order_lines, table
 
 
+# Baskets: per distinct order, line quantities ascending (ties by line id) with
+# the prices in the same order; NULL lists for orders without lines.
+_BASKETS_SQL = """
+WITH l AS (SELECT DISTINCT order_item_order_id, order_item_id, order_item_quantity, order_item_product_price
+           FROM shop_order_items),
+     b AS (SELECT order_item_order_id AS order_id,
+                  list(order_item_quantity ORDER BY order_item_quantity, order_item_id) AS q,
+                  list(order_item_product_price ORDER BY order_item_quantity, order_item_id) AS p
+           FROM l GROUP BY 1),
+     bk AS (SELECT o.order_id, b.q, b.p FROM (SELECT DISTINCT order_id FROM shop_orders) o LEFT JOIN b USING (order_id))
+"""
+
+ARRAY_SELECT_SQL = _BASKETS_SQL + """
+SELECT order_id, q[1] AS first_qty, q[3] AS third_qty, list_filter(q, lambda x: x > 2) AS big_qtys,
+       CAST(coalesce(len(q), 0) AS INTEGER) AS n_items
+FROM bk
+"""
+
+ARRAY_SUMMARY_SQL = _BASKETS_SQL + """
+SELECT order_id, CAST(list_sum(q) AS BIGINT) AS qty_sum, list_min(q) AS qty_min, list_max(q) AS qty_max,
+       list_bool_and(list_transform(q, lambda x: x > 0)) AS all_positive,
+       list_filter(list_transform(q, lambda x, i: CASE WHEN x = 1 THEN i END), lambda y: y IS NOT NULL) AS positions_of_one,
+       list_transform(list_zip(q, p), lambda z: z[1] * z[2]) AS line_values
+FROM bk WHERE q IS NOT NULL
+"""
+
+ARRAY_ARRANGE_SQL = """
+WITH l AS (SELECT DISTINCT order_item_order_id, order_item_id, order_item_product_id FROM shop_order_items),
+     a AS (SELECT order_item_order_id AS order_id, list(order_item_product_id ORDER BY order_item_id) AS p FROM l GROUP BY 1)
+SELECT order_id, list_sort(p) AS sorted, list_reverse(p) AS reversed, p[1:2] AS first_two,
+       list_concat(p[2:], p[1:1]) AS rotated, list_filter(p, lambda x, i: list_position(p, x) = i) AS distinct_in_order
+FROM a
+"""
+
+
 def array_select(spark: SparkSession, root: str) -> DataFrame:
     b = baskets(spark, root)
     first = coll.array_select("quantities", 0)
