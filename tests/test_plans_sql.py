@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from stonefly.plans import baskets, customers, loads, migration, orders, payroll, products, revenue, streams
+from stonefly.plans import baskets, customers, loads, migration, orders, payroll, products, revenue, scripts, streams
 from tests.oracle import assert_same, duck
 
 CASES = [
@@ -58,6 +58,28 @@ CASES = [
     (orders.date_truncate, orders.DATE_TRUNCATE_SQL),
     (products.numeric_exprs, products.NUMERIC_EXPRS_SQL),
     (customers.flatten_nested, customers.FLATTEN_NESTED_SQL),
+    (products.check_constraints, products.CHECK_CONSTRAINTS_SQL),
+    (products.word_count, products.WORD_COUNT_SQL),
+    (products.word_frequency, products.WORD_FREQUENCY_SQL),
+    (customers.char_frequency, customers.CHAR_FREQUENCY_SQL),
+    (customers.email_names, customers.EMAIL_NAMES_SQL),
+    (customers.mask_phone, customers.MASK_PHONE_SQL),
+    (customers.phone_country, customers.PHONE_COUNTRY_SQL),
+    (migration.forward_fill, migration.FORWARD_FILL_SQL),
+    (migration.workflow_targets, migration.WORKFLOW_TARGETS_SQL),
+    (migration.lookup_with_fallback, migration.LOOKUP_WITH_FALLBACK_SQL),
+    (baskets.explode_array, baskets.EXPLODE_ARRAY_SQL),
+    (loads.customer_upsert, loads.CUSTOMER_UPSERT_SQL),
+    (loads.table_diff, loads.TABLE_DIFF_SQL),
+    (loads.validate_migration, loads.VALIDATE_MIGRATION_SQL),
+    (scripts.strip_sql_comments, scripts.STRIP_SQL_COMMENTS_SQL),
+    (scripts.bulk_replace, scripts.BULK_REPLACE_SQL),
+    (scripts.strip_type_length, scripts.STRIP_TYPE_LENGTH_SQL),
+    (scripts.regex_search, scripts.REGEX_SEARCH_SQL),
+    (scripts.regex_tokens, scripts.REGEX_TOKENS_SQL),
+    (baskets.array_select, baskets.ARRAY_SELECT_SQL),
+    (baskets.array_summary, baskets.ARRAY_SUMMARY_SQL),
+    (baskets.array_arrange, baskets.ARRAY_ARRANGE_SQL),
 ]
 
 
