@@ -155,9 +155,11 @@ def merge_latest(state: DataFrame | None, batch: DataFrame, keys: Sequence[str],
     """New state: per key the row with the greatest ``version`` across state and batch.
 
     A stored row is replaced only by a strictly greater version, so re-applying
-    a batch, or applying batches in any split, yields the same state.
+    a batch, or applying batches in any split, yields the same state. Rows that
+    tie on key and version are copies of one another, so the rank-1 window
+    keeps one of them without a separate de-duplication shuffle.
     """
     from stonefly.operators.aggregates import dedupe_ordered
 
     rows = batch if state is None else state.unionByName(batch)
-    return dedupe_ordered(rows.distinct(), list(keys), [version], keep="last")
+    return dedupe_ordered(rows, list(keys), [version], keep="last")

@@ -181,3 +181,22 @@ def test_status_stream_ignores_stale_versions_and_restarts(spark, tmp_path):
     again = jobs.current_state_stream(spark, src.withColumn("order_status", F.upper(F.trim("order_status"))),
                                       ["order_id"], "updated_at", "order_status", work, ckpt, "orders")
     assert bag(again) == bag(out)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_order_state_merge_resumes_from_a_stored_state(spark, data_dir, tmp_path, scale):
+    import os
+
+    from stonefly.operators.relational import normalized
+    from stonefly.plans import loads
+
+    root = os.path.join(data_dir, scale)
+    once = loads.order_state_merge(spark, root, out_path=str(tmp_path / "once"))
+    feed = spark.read.parquet(f"{root}/shop_orders.parquet").withColumn("order_status", normalized("order_status"))
+    cut = feed.agg(F.percentile_approx("updated_at", 0.5)).first()[0]
+    older = tables.merge_latest(None, feed.filter(F.col("updated_at") < cut), ["order_id"], "updated_at")
+    older.write.parquet(str(tmp_path / "older"))
+    resumed = loads.order_state_merge(spark, root, state_path=str(tmp_path / "older"), out_path=str(tmp_path / "resumed"))
+    replayed = loads.order_state_merge(spark, root, state_path=str(tmp_path / "once"), out_path=str(tmp_path / "replayed"))
+    assert bag(once) == bag(resumed) == bag(replayed)
+    assert once.count() == feed.select("order_id").distinct().count()
