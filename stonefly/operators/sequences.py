@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stonefly.functions.util import as_col
+from stonefly.session import cut_lineage
 
 _ROWS_PER_BUCKET = 1_000_000
 
@@ -205,6 +206,28 @@ def global_row_numbers(df: DataFrame, order: str, name: str = "pos", rows_per_bu
     return out.withColumn(name, (F.col("__off") + F.col("__local")).cast("long")).drop("__bucket", "__local", "__off")
 
 
+def ordered_row_numbers(df: DataFrame, order: Sequence[str | Column], name: str = "pos",
+                        partitions: int | None = None) -> DataFrame:
+    """Number all rows 1..N by any sortable columns, without gathering them in one task.
+
+    Rows are range-partitioned on the order, so equal keys share a partition
+    and every key of a partition precedes those of the next; the partition of
+    each row is written once so that it stays fixed. Each partition is then
+    numbered on its own, and a table with one row per partition (its size is
+    the partition count) supplies the rows before it. Rows tied on the whole
+    order are numbered in an arbitrary order among themselves.
+    """
+    cols = _order(order)
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tagged = cut_lineage(df.repartitionByRange(n, *cols).withColumn("__part", F.spark_partition_id()), "ordered-rows")
+    local = tagged.withColumn("__local", F.row_number().over(Window.partitionBy("__part").orderBy(*cols)))
+    sizes = tagged.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
+    before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("__part", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__off"))
+    out = local.join(F.broadcast(offsets), "__part")
+    return out.withColumn(name, (F.col("__off") + F.col("__local")).cast("long")).drop("__part", "__local", "__off")
+
+
 def swap_pairs(df: DataFrame, order: str, col: str, name: str = "swapped") -> DataFrame:
     """Positions 1..N by ``order``: odd positions take the next row's value, even the
     previous; a last odd position keeps its own."""
