@@ -101,17 +101,22 @@ def keyed_update(queue: DataFrame, done: DataFrame, keys: Sequence[str], flag: s
     return j.withColumn(flag, F.coalesce(F.col("__hit"), F.lit(False))).drop("__hit")
 
 
-def stored_bytes(df: DataFrame) -> int:
-    """Total size of the files behind a file-based DataFrame, summed on the cluster."""
-    files = df.select(F.col("_metadata.file_path").alias("p"), F.col("_metadata.file_size").alias("s")).distinct()
-    total = files.agg(F.sum("s")).first()[0]
+def stored_bytes(spark: SparkSession, path: str, pattern: str = "*.parquet") -> int:
+    """Total size of the data files under ``path``, from the file listing alone.
+
+    The binary-file source reads a file's content only when its ``content``
+    column is selected, so summing ``length`` lists the files (in parallel when
+    there are many) without reading a single row.
+    """
+    listing = spark.read.format("binaryFile").options(recursiveFileLookup="true", pathGlobFilter=pattern).load(path)
+    total = listing.agg(F.sum("length")).first()[0]
     return int(total or 0)
 
 
 def compact_files(spark: SparkSession, src: str, dst: str, target_size: int) -> DataFrame:
     """Rewrite the Parquet data at ``src`` into about ``total / target_size`` files at ``dst``."""
     df = spark.read.parquet(src)
-    n = max(1, math.ceil(stored_bytes(df) / target_size))
+    n = max(1, math.ceil(stored_bytes(spark, src) / target_size))
     df.repartition(n).write.mode("errorifexists").parquet(dst)
     return spark.read.parquet(dst)
 
