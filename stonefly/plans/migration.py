@@ -88,6 +88,15 @@ def parse_qualified_name(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+PATH_TO_URL_SQL = r"""
+WITH s AS (SELECT row_no, replace(trim(target_table), '\', '/') AS p FROM wf_sheet_rows WHERE contains(trim(target_table), '/')),
+     a AS (SELECT row_no, CASE WHEN starts_with(p, '/') THEN substr(p, 2) ELSE p END AS p FROM s),
+     b AS (SELECT row_no, CASE WHEN regexp_matches(p, '(^|/)archive(/|$)') THEN 'archive/README' ELSE p END AS p FROM a),
+     c AS (SELECT row_no, CASE WHEN ends_with(p, '.dat') THEN p ELSE p || '.dat' END AS p FROM b)
+SELECT row_no, 'https://git.example.com/etl/blob/main/' || regexp_replace(p, '^/+', '') AS url FROM c
+"""
+
+
 def path_to_url(spark: SparkSession, root: str, base: str = "https://git.example.com/etl/blob/main",
                 prefix: str = "/", extension: str = ".dat",
                 aliases: Sequence[tuple[str, str]] = (("archive", "archive/README"),)) -> DataFrame:

@@ -80,6 +80,7 @@ CASES = [
     (baskets.array_select, baskets.ARRAY_SELECT_SQL),
     (baskets.array_summary, baskets.ARRAY_SUMMARY_SQL),
     (baskets.array_arrange, baskets.ARRAY_ARRANGE_SQL),
+    (migration.path_to_url, migration.PATH_TO_URL_SQL),
 ]
 
 
