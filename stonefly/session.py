@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 _WORK_SUBDIR = "stonefly-work"
 
@@ -48,6 +49,20 @@ def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def cut_lineage_observed(df: DataFrame, name: str, metrics: Mapping[str, Column]) -> tuple[DataFrame, dict]:
+    """``cut_lineage`` that also returns aggregate ``metrics`` of the written rows.
+
+    The metrics are computed by the write job itself (``DataFrame.observe``),
+    so a loop can test, say, whether a round produced any rows without running
+    a second job over what it just wrote.
+    """
+    spark = df.sparkSession
+    path = work_dir(spark, f"lineage-{name}")
+    obs = Observation(f"{name}-{uuid.uuid4().hex[:12]}")
+    df.observe(obs, *[c.alias(k) for k, c in metrics.items()]).write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path), obs.get
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` stored as ``<root>/<name>.parquet``."""
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
