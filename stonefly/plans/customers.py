@@ -150,6 +150,12 @@ def profiles(spark: SparkSession, root: str) -> DataFrame:
     return c.select(F.col("customer_id").alias("id"), coll.to_json_keep_nulls(doc).alias("profile"))
 
 
+JSON_EXTRACT_SQL = """
+SELECT DISTINCT customer_id AS id, customer_city AS city, customer_zipcode AS zip, customer_phone AS first_phone
+FROM shop_customers WHERE customer_state = 'AQ'
+"""
+
+
 def json_extract(spark: SparkSession, root: str, state: str = "AQ") -> DataFrame:
     """Nested fields of profiles in ``state``: city, zip and first phone."""
     p = profiles(spark, root).select(F.from_json("profile", PROFILE_SCHEMA).alias("p"))

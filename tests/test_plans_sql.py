@@ -81,6 +81,7 @@ CASES = [
     (baskets.array_summary, baskets.ARRAY_SUMMARY_SQL),
     (baskets.array_arrange, baskets.ARRAY_ARRANGE_SQL),
     (migration.path_to_url, migration.PATH_TO_URL_SQL),
+    (customers.json_extract, customers.JSON_EXTRACT_SQL),
 ]
 
 
