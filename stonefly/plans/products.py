@@ -128,6 +128,12 @@ def explode_delimited(spark: SparkSession, root: str, outer: bool = False) -> Da
     return _products(spark, root).select("product_id", fn(pieces).alias("piece"))
 
 
+COLUMNS_TO_MAP_SQL = """
+SELECT order_item_id, MAP {'price': order_item_product_price, 'subtotal': order_item_subtotal} AS amounts
+FROM shop_order_items
+"""
+
+
 def columns_to_map(spark: SparkSession, root: str) -> DataFrame:
     items = table(spark, root, "shop_order_items")
     amounts = map_of({"price": "order_item_product_price", "subtotal": "order_item_subtotal"})

@@ -82,6 +82,7 @@ CASES = [
     (baskets.array_arrange, baskets.ARRAY_ARRANGE_SQL),
     (migration.path_to_url, migration.PATH_TO_URL_SQL),
     (customers.json_extract, customers.JSON_EXTRACT_SQL),
+    (products.columns_to_map, products.COLUMNS_TO_MAP_SQL),
 ]
 
 
