@@ -84,3 +84,20 @@ def test_upsert_applied_twice_changes_nothing(spark):
     assert _bag(once) == _bag(twice.select(*once.columns)) == [
         (1, "a@x", "Oslo", None), (2, "b@x", "Rome", "gold"), (3, "c@x", None, None), (4, None, "Lima", None),
     ]
+
+
+def test_ordered_row_numbers_do_not_depend_on_partitioning(history):
+    results = []
+    for d in _layouts(history):
+        out = sequences.ordered_row_numbers(d, ["status", "day", "id"], "pos", partitions=5)
+        results.append(_bag(out.select("id", "pos")))
+    assert results[0] == results[1] == results[2]
+
+
+def test_observed_lineage_cut_counts_what_it_wrote(spark, history):
+    from stonefly.session import cut_lineage_observed
+
+    out, seen = cut_lineage_observed(history.filter(F.col("k") == 0), "test-observed",
+                                     {"rows": F.count(F.lit(1)), "open": F.count_if(F.col("status") == "OPEN")})
+    assert seen["rows"] == out.count() == history.filter(F.col("k") == 0).count()
+    assert seen["open"] == out.filter(F.col("status") == "OPEN").count()
