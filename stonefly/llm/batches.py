@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import io
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
+from pyarrow import fs
 
 #: Text handled at once, so that memory depends neither on the batch size setting nor on long texts.
 SLICE_BYTES = 8 << 20
@@ -35,3 +38,22 @@ def texts(batch: pa.RecordBatch, column: str) -> Iterator[str]:
 def encoded(batch: pa.RecordBatch, column: str) -> list[bytes]:
     """The texts of a column as UTF-8 bytes, NULL as no bytes."""
     return [value or b"" for value in batch.column(column).cast(pa.binary()).to_pylist()]
+
+
+def store_arrays(path: str, **arrays: np.ndarray) -> None:
+    """Write arrays to a file in a folder that all executors share."""
+    data = io.BytesIO()
+    np.savez(data, **arrays)
+    store, name = fs.FileSystem.from_uri(path)
+    store.create_dir(name.rpartition("/")[0])
+    with store.open_output_stream(name) as file:
+        file.write(zstandard.ZstdCompressor(level=1).compress(data.getbuffer()))
+
+
+def load_arrays(path: str) -> dict[str, np.ndarray]:
+    """The arrays of a file written by ``store_arrays``."""
+    store, name = fs.FileSystem.from_uri(path)
+    with store.open_input_stream(name) as file:
+        data = zstandard.ZstdDecompressor().decompress(file.read())
+    with np.load(io.BytesIO(data)) as arrays:
+        return dict(arrays)
