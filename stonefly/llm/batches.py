@@ -40,6 +40,23 @@ def encoded(batch: pa.RecordBatch, column: str) -> list[bytes]:
     return [value or b"" for value in batch.column(column).cast(pa.binary()).to_pylist()]
 
 
+def groups(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.Table]]:
+    """The rows of each value of the first column, an integer by which the batches are sorted."""
+    held: list[pa.RecordBatch] = []
+    value = None
+    for batch in batches:
+        ids = batch.column(0).to_numpy()
+        starts = np.flatnonzero(np.concatenate([[True], ids[1:] != ids[:-1]])) if len(ids) else []
+        for start, end in zip(starts, [*starts[1:], len(ids)]):
+            if held and ids[start] != value:
+                yield value, pa.Table.from_batches(held)
+                held = []
+            value = int(ids[start])
+            held.append(batch.slice(start, end - start))
+    if held:
+        yield value, pa.Table.from_batches(held)
+
+
 def store_arrays(path: str, **arrays: np.ndarray) -> None:
     """Write arrays to a file in a folder that all executors share."""
     data = io.BytesIO()

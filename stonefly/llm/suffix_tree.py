@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stonefly.llm.batches import encoded, load_arrays, slices, store_arrays
+from stonefly.llm.batches import encoded, groups, load_arrays, slices, store_arrays
 from stonefly.session import cut_lineage, read_table, work_dir
 
 #: Bytes of text in a block.
@@ -155,20 +155,10 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: st
 
     def answered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Store the counts of each block's words."""
-        held: list[pa.RecordBatch] = []
-        for batch in chain(batches, [None]):
-            block = held[0].column(0)[0].as_py() if held else None
-            ids = batch.column(0).to_numpy() if batch is not None else np.empty(0, np.int64)
-            start = 0
-            for cut in (*(np.flatnonzero(ids[1:] != ids[:-1]) + 1), len(ids)):
-                if held and (batch is None or ids[start] != block):
-                    table = pa.Table.from_batches(held)
-                    store_arrays(f"{folder}/{block}-counts", counts=table["count"].to_numpy(), known=_find(words, table["word"].to_numpy()))
-                    yield pa.RecordBatch.from_pydict({"block": [block]})
-                    held = []
-                if batch is not None:
-                    held.append(batch.slice(start, cut - start))
-                    block, start = ids[start], cut
+        for block, rows in groups(batches):
+            known = _find(words, rows["word"].to_numpy())
+            store_arrays(f"{folder}/{block}-counts", counts=rows["count"].to_numpy(), known=known)
+            yield pa.RecordBatch.from_pydict({"block": [block]})
 
     found = asked.join(counts, "word", "left").select("block", "number", F.coalesce("count", F.lit(0)).alias("count"), "word")
     blocks = cut_lineage(found.repartition("block").sortWithinPartitions("block", "number").mapInArrow(answered, "block long"), "blocks")
@@ -205,8 +195,8 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: st
                 before = np.concatenate([[-1], state[:-1]])
                 before[first] = -1
                 state = _find(lower.keys, _follow(state, word, first))
-                longer = np.where(state >= 0, lower.probability[state] if len(lower.keys) else 0, upper.rest[before] * chance if len(upper.keys) else 0)
-                if len(upper.keys):
+                if len(lower.keys):  # else no context is kept
+                    longer = np.where(state >= 0, lower.probability[state], upper.rest[before] * chance)
                     chance = np.where((before >= 0) & upper.kept[before], longer, chance)
             base = np.log10((count + 1) / (tokens + distinct + 1))
             per_text = [np.add.reduceat(x, first) for x in (count > 0, base, np.log10(chance))]
