@@ -4,10 +4,10 @@ A passage counts from ``LENGTH`` bytes on. Comparing a digest of every window of
 that length between all documents would move many times the corpus, so windows
 are first told apart by something coarser. The least digest of the short strings
 in a window is the same wherever the window occurs, and it changes only every
-few bytes. Three questions follow, each asked only where the one before leaves
+few bytes. Four questions follow, each asked only where the one before leaves
 it open: which of these least digests occur in several documents; which whole
-runs of windows with one least digest occur in an earlier document; and which
-single windows of the other runs do.
+runs of windows with one least digest occur in an earlier document; which least
+digests have different runs; and which single windows of those do.
 
 The texts lie in blocks in the shared folder. A block asks about each digest once,
 so a passage in very many documents makes few rows.
@@ -93,7 +93,7 @@ class Windows:
 
 
 def _known(answers: dict[str, np.ndarray], digests: np.ndarray) -> np.ndarray:
-    """The smallest document key that goes with each digest, the largest integer if none was answered."""
+    """The smallest value that goes with each digest, the largest integer if none was answered."""
     keys, first = answers["digests"], answers["first"]
     if not len(keys):
         return np.full(len(digests), np.iinfo(np.int64).max)
@@ -141,26 +141,31 @@ def find_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     blocks = cut_lineage(rows.mapInArrow(blocks_of, "block long"), "text-blocks")
     blocks = blocks.repartition(max(1, blocks.count()), "block")
 
+    def asks(windows: Windows) -> list[tuple[np.ndarray, np.ndarray]]:
+        """The digests of each question, and the values of which a digest must have several to be answered."""
+        runs = windows.digest.view(np.int64)
+        return [(windows.least, windows.key), (windows.digest, windows.key), (windows.least, runs), (windows.whole, windows.key)]
+
     def load(block: int, questions: int) -> tuple[dict[str, np.ndarray], Windows, np.ndarray, np.ndarray]:
         """A block, its windows, which of them are still open and which are removable."""
         texts = load_arrays(f"{folder}/{block}-texts")
         windows = Windows(texts["data"], texts["sizes"], texts["keys"])
         open_, removable = np.ones(len(windows.at), bool), np.zeros(len(windows.at), bool)
-        for n, digests in enumerate((windows.least, windows.digest, windows.whole)[:questions]):
+        for n, (digests, values) in enumerate(asks(windows)[:questions]):
             first = _known(load_arrays(f"{folder}/{block}-{n}"), digests)
-            if n:
+            if values is windows.key and n:
                 removable |= open_ & (first < windows.key)
                 open_ &= ~removable
             else:
                 open_ &= first < np.iinfo(np.int64).max
         return texts, windows, open_, removable
 
-    for question in range(3):
+    for question in range(4):
 
         def asked(batches: Iterator[pa.RecordBatch], question: int = question) -> Iterator[pa.RecordBatch]:
             for block in chain.from_iterable(x.column(0).to_pylist() for x in batches):
                 _, windows, open_, _ = load(block, question)
-                digests, keys = (windows.least, windows.digest, windows.whole)[question][open_], windows.key[open_]
+                digests, keys = (x[open_] for x in asks(windows)[question])
                 new = np.flatnonzero(np.concatenate([[True], (digests[1:] != digests[:-1]) | (keys[1:] != keys[:-1])])[: len(digests)])
                 digests, keys = digests[new], keys[new]
                 order = np.lexsort((keys, digests))
@@ -172,7 +177,7 @@ def find_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
                      pa.array(keys[end])], ["digest", "block", "low", "high"])
 
         def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            """Answer all who ask about a digest that several documents have."""
+            """Answer all who ask about a digest that goes with several values."""
             held = None
             for batch in chain(batches, [None]):
                 table = pa.Table.from_batches([x for x in (held, batch) if x is not None]).combine_chunks()
@@ -207,7 +212,7 @@ def find_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
 
     def spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in chain.from_iterable(x.column(0).to_pylist() for x in batches):
-            texts, windows, _, removable = load(block, 3)
+            texts, windows, _, removable = load(block, 4)
             data, sizes = texts["data"].tobytes(), texts["sizes"]
             at, text = windows.at[removable], windows.text[removable]
             new = np.concatenate([[True], (at[1:] > at[:-1] + LENGTH) | (text[1:] != text[:-1])])[: len(at)]

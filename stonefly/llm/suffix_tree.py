@@ -83,7 +83,7 @@ def _tree(levels: list[tuple[np.ndarray, np.ndarray]], tokens: int) -> list[Leve
         size = len(upper.keys)
         left = 1 - np.bincount(context, probability, size)
         rest = left / np.maximum(1 - np.bincount(context, shorter, size), 1e-9)
-        gain = np.bincount(context, counts * np.log(probability / shorter), size)
+        gain = np.bincount(context, counts * np.log(probability / shorter), size).astype(float)
         other = levels[len(tree) - 1][1] - np.bincount(context, counts, size)
         gain += other * np.log(np.maximum(rest, 1e-300))
         tree[-1] = upper._replace(rest=rest, kept=(gain > GAIN) & (left > 0))

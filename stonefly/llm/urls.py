@@ -58,8 +58,8 @@ def _changes(rules: DataFrame) -> DataFrame:
     stacks = hosts.join(known.select(F.col("at").alias("parent"), "path", "rule", "verdict"), "parent").groupBy("at").agg(
         F.sort_array(F.collect_list(order), asc=False).alias("stack"))
     left = F.filter("stack", lambda rule: rule["parent"] != F.col("at"))
-    closed = stacks.select(F.concat(F.expr("left(at, length(at) - 1)"), F.lit("/")).alias("at"), left.alias("stack"))
-    return stacks.union(closed)
+    closed = stacks.withColumn("left", left)
+    return stacks.union(closed.select(F.concat(F.expr("left(at, length(at) - 1)"), F.lit("/")), "left"))
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: str = ALLOW) -> DataFrame:
