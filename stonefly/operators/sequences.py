@@ -2,13 +2,12 @@
 
 Every ordered operator takes an explicit order that the caller makes total.
 Operators over one global order (no key) never use an unpartitioned window:
-rows are bucketed by ranges of the order column, numbered or filled inside
-each bucket, and a one-row-per-bucket table supplies the carry-in.
+rows are split into ranges of the order column, numbered or filled inside
+each range, and a one-row-per-range table supplies the carry-in.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,8 +16,6 @@ from pyspark.sql import functions as F
 from stonefly.functions.util import as_col
 from stonefly.session import cut_lineage
 
-_ROWS_PER_BUCKET = 1_000_000
-
 
 def _order(order: Sequence[str | Column]) -> list[Column]:
     return [as_col(o) for o in order]
@@ -177,33 +174,19 @@ def status_ranges(df: DataFrame, keys: Sequence[str], order: str, status: str |
     ).drop("__run")
 
 
-def _buckets(df: DataFrame, order: str, rows_per_bucket: int) -> tuple[DataFrame, int] | tuple[None, int]:
-    """Tag rows with an equal-width range bucket of the numeric ``order`` column."""
-    stats = df.agg(F.min(order).alias("lo"), F.max(order).alias("hi"), F.count(F.lit(1)).alias("n")).first()
-    if stats["n"] == 0 or stats["lo"] is None:
-        return None, 0
-    lo, hi, n = int(stats["lo"]), int(stats["hi"]), int(stats["n"])
-    n_buckets = max(1, math.ceil(n / rows_per_bucket))
-    width = max(1, math.ceil((hi - lo + 1) / n_buckets))
-    tagged = df.withColumn("__bucket", F.floor((F.col(order) - F.lit(lo)) / F.lit(width)).cast("long"))
-    return tagged, (hi - lo) // width + 1
+def _ranges(df: DataFrame, cols: Sequence[Column], partitions: int | None) -> DataFrame:
+    """Tag rows with the number of their range in the order of ``cols``.
 
+    The limits follow the data, so outliers don't matter. The rows are written
+    once, which fixes the range of each.
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return cut_lineage(df.repartitionByRange(n, *cols).withColumn("__part", F.spark_partition_id()), "ordered-rows")
 
-def global_row_numbers(df: DataFrame, order: str, name: str = "pos", rows_per_bucket: int = _ROWS_PER_BUCKET) -> DataFrame:
-    """Number all rows 1..N by a numeric column without collecting them in one partition.
 
-    Each range bucket is numbered on its own; a table with one row per bucket
-    (its size is fixed by the bucket count) gives every bucket its offset.
-    """
-    tagged, n_buckets = _buckets(df, order, rows_per_bucket)
-    if tagged is None:
-        return df.withColumn(name, F.lit(None).cast("long")).limit(0)
-    local = tagged.withColumn("__local", F.row_number().over(Window.partitionBy("__bucket").orderBy(order)))
-    sizes = tagged.groupBy("__bucket").agg(F.count(F.lit(1)).alias("__n"))
-    before = Window.orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("__bucket", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__off"))
-    out = local.join(F.broadcast(offsets), "__bucket") if n_buckets <= 100_000 else local.join(offsets, "__bucket")
-    return out.withColumn(name, (F.col("__off") + F.col("__local")).cast("long")).drop("__bucket", "__local", "__off")
+def global_row_numbers(df: DataFrame, order: str, name: str = "pos", partitions: int | None = None) -> DataFrame:
+    """Number all rows 1..N by a column, rows without a value last, without collecting them in one partition."""
+    return ordered_row_numbers(df, [F.col(order).asc_nulls_last()], name, partitions)
 
 
 def ordered_row_numbers(df: DataFrame, order: Sequence[str | Column], name: str = "pos",
@@ -218,8 +201,7 @@ def ordered_row_numbers(df: DataFrame, order: Sequence[str | Column], name: str
     order are numbered in an arbitrary order among themselves.
     """
     cols = _order(order)
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tagged = cut_lineage(df.repartitionByRange(n, *cols).withColumn("__part", F.spark_partition_id()), "ordered-rows")
+    tagged = _ranges(df, cols, partitions)
     local = tagged.withColumn("__local", F.row_number().over(Window.partitionBy("__part").orderBy(*cols)))
     sizes = tagged.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
     before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
@@ -241,31 +223,29 @@ def swap_pairs(df: DataFrame, order: str, col: str, name: str = "swapped") -> Da
 
 
 def forward_fill(df: DataFrame, cols: Sequence[str], order: str, keys: Sequence[str] = (),
-                 rows_per_bucket: int = _ROWS_PER_BUCKET) -> DataFrame:
+                 partitions: int | None = None) -> DataFrame:
     """Carry the last non-NULL value of each column down in ``order``; leading NULLs stay.
 
     With keys the fill restarts per key. Without keys the order is global: each
-    range bucket is filled locally and the last value of all earlier buckets,
-    from a one-row-per-bucket table, fills what remains.
+    range is filled locally and the last value of all earlier ranges, from a
+    one-row-per-range table, fills what remains.
     """
     upto = Window.unboundedPreceding, Window.currentRow
     if keys:
         w = Window.partitionBy(*keys).orderBy(order).rowsBetween(*upto)
         return df.withColumns({c: F.last(c, ignorenulls=True).over(w) for c in cols})
-    tagged, n_buckets = _buckets(df, order, rows_per_bucket)
-    if tagged is None:
-        return df
-    w = Window.partitionBy("__bucket").orderBy(order).rowsBetween(*upto)
+    at = F.col(order).asc_nulls_first()
+    tagged = _ranges(df, [at], partitions)
+    w = Window.partitionBy("__part").orderBy(at).rowsBetween(*upto)
     local = tagged.withColumns({c: F.last(c, ignorenulls=True).over(w) for c in cols})
-    tails = tagged.groupBy("__bucket").agg(
-        *[F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.col(order))).alias(f"__tail_{c}") for c in cols]
+    tails = tagged.groupBy("__part").agg(
+        *[F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.struct(order))).alias(f"__tail_{c}") for c in cols]
     )
-    before = Window.orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
     carry = tails.select(
-        "__bucket", *[F.last(f"__tail_{c}", ignorenulls=True).over(before).alias(f"__carry_{c}") for c in cols]
+        "__part", *[F.last(f"__tail_{c}", ignorenulls=True).over(before).alias(f"__carry_{c}") for c in cols]
     )
-    carry = F.broadcast(carry) if n_buckets <= 100_000 else carry
-    out = local.join(carry, "__bucket", "left")
+    out = local.join(F.broadcast(carry), "__part", "left")
     return out.withColumns({c: F.coalesce(F.col(c), F.col(f"__carry_{c}")) for c in cols}).drop(
-        "__bucket", *[f"__carry_{c}" for c in cols]
+        "__part", *[f"__carry_{c}" for c in cols]
     )

@@ -12,7 +12,7 @@ from stonefly.operators import joins, sequences
 from stonefly.operators import workflows as wf
 from stonefly.operators.relational import blank_to_null
 from stonefly.plans.common import table
-from stonefly.session import cut_lineage
+from stonefly.session import cut_lineage, work_dir
 
 
 def _sheet(spark: SparkSession, root: str) -> DataFrame:
@@ -149,8 +149,12 @@ def parsed_docs(spark: SparkSession, root: str) -> DataFrame:
     return cut_lineage(wf.parse_documents(_docs(spark, root)), "parsed-exports")
 
 
-def xml_sources(spark: SparkSession, root: str) -> DataFrame:
-    return wf.xml_sources(parsed_docs(spark, root))
+def xml_sources(spark: SparkSession, root: str, unparsed_path: str | None = None) -> DataFrame:
+    """The resolved readers of every session. Documents that don't parse are listed in
+    ``unparsed_path``, by default a new work folder."""
+    parsed = parsed_docs(spark, root)
+    wf.unparseable(parsed).write.mode("errorifexists").parquet(unparsed_path or work_dir(spark, "unparsed-exports"))
+    return wf.xml_sources(parsed)
 
 
 def unparseable_docs(spark: SparkSession, root: str) -> DataFrame:
@@ -174,33 +178,32 @@ def session_status(spark: SparkSession, root: str) -> DataFrame:
 
 
 def workflow_catalog(spark: SparkSession, root: str) -> DataFrame:
-    """One row per sheet workflow: matched export, schedule, severity, source kind,
-    distinct sources and targets, and its first parameter-file paths.
+    """One row per sheet workflow: when it runs, how grave a failure is, where its data
+    comes from, and its targets and parameter files in order of first appearance.
 
-    Schedule comes from nothing in the exports, so it is NULL; severity
-    defaults to 'Low'. Source kind is 'file' when every resolved source is a
-    flat file, 'database' when none is, else 'mixed'.
+    A workflow without a row in the schedule table counts as of low severity.
+    Sources are those of all exports found for the name; its kind is 'Table' as
+    soon as one of them is not a flat file.
     """
     sheet = filled_sheet(spark, root).filter(F.col("workflow_name").isNotNull())
-    per_wf = sheet.groupBy("workflow_name").agg(
-        F.array_sort(F.collect_set(F.when(~F.col("target").contains("/"), F.col("target")))).alias("targets"),
-        F.transform(F.array_sort(F.collect_list(F.when(F.col("target").contains("/"), F.struct("row_no", "target")))),
-                    lambda s: s["target"]).alias("config_paths"),
-    )
-    found = lookup_with_fallback(spark, root).withColumnRenamed("name", "workflow_name")
-    srcs = xml_sources(spark, root).select("doc_id", "source", "db_type")
-    src_wf = found.join(srcs, "doc_id").groupBy("workflow_name").agg(
-        F.array_sort(F.collect_set("source")).alias("sources"),
-        F.bool_and(F.col("db_type") == "Flat File").alias("__all_file"),
-        F.bool_or(F.col("db_type") == "Flat File").alias("__any_file"),
-    )
-    docs = found.groupBy("workflow_name").agg(F.array_sort(F.collect_set("doc_id")).alias("doc_ids"))
-    kind = F.when(F.col("__all_file"), "file").when(F.col("__any_file"), "mixed").when(F.col("sources").isNotNull(), "database")
-    out = per_wf.join(docs, "workflow_name", "left").join(src_wf, "workflow_name", "left")
+    first = sheet.groupBy("workflow_name", "target").agg(F.min("row_no").alias("row_no"))
+    item = F.struct("row_no", "target")
+    listed = lambda chosen: F.transform(F.array_sort(F.collect_list(F.when(chosen, item))), lambda x: x["target"])
+    path = F.col("target").contains("/")
+    per_workflow = first.groupBy("workflow_name").agg(listed(~path).alias("targets"), listed(path).alias("config_paths"))
+
+    found = lookup_with_fallback(spark, root).select(F.col("name").alias("workflow_name"), "doc_id").distinct()
+    kinds = wf.source_definitions(parsed_docs(spark, root))
+    sources = found.join(kinds, "doc_id").groupBy("workflow_name").agg(
+        F.array_sort(F.collect_set("source")).alias("sources"), F.bool_or(F.col("db_type") != "Flat File").alias("tables"))
+    schedules = table(spark, root, "wf_schedules").select(
+        "workflow_name", F.coalesce("schedule", F.lit("N/A")).alias("schedule"), "severity")
+    out = per_workflow.join(schedules, "workflow_name", "left").join(sources, "workflow_name", "left")
     return out.select(
-        "workflow_name", "doc_ids", F.lit(None).cast("string").alias("schedule"), F.lit("Low").alias("severity"),
-        kind.alias("source_kind"), F.coalesce("sources", F.array().cast("array<string>")).alias("sources"),
-        "targets", F.slice("config_paths", 1, 2).alias("first_config_paths"),
+        "workflow_name", F.coalesce("schedule", F.lit("Not found in schedule file")).alias("schedule"),
+        F.coalesce("severity", F.lit("Low")).alias("severity"),
+        F.when(F.col("tables"), "Table").when(F.col("sources").isNotNull(), "File").otherwise("Unknown").alias("source_kind"),
+        F.coalesce("sources", F.array().cast("array<string>")).alias("sources"), "targets", "config_paths",
     )
 
 

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from datetime import datetime
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stonefly.functions.dates import date_parts as date_part_cols
@@ -12,6 +15,11 @@ from stonefly.operators import joins, sequences, sets
 from stonefly.operators.relational import normalized
 from stonefly.plans.common import ORDER_STATUSES, current_orders, order_lines, product_revenue, table, with_status
 
+
+def _in_year(year: int) -> Column:
+    """Whether the order date lies in a year, as a range that file statistics can answer."""
+    return (F.col("order_date") >= F.lit(datetime(year, 1, 1))) & (F.col("order_date") < F.lit(datetime(year + 1, 1, 1)))
+
 # Status lists in priority order for labelling customers.
 MEMBERSHIP_LISTS: tuple[tuple[str, tuple[str, ...]], ...] = (
     ("fraud", ("SUSPECTED_FRAUD",)),
@@ -156,7 +164,7 @@ SELECT order_customer_id FROM shop_orders WHERE year(order_date) = 2024
 
 def except_distinct(spark: SparkSession, root: str, left_year: int = 2023, right_year: int = 2024) -> DataFrame:
     o = _orders(spark, root)
-    pick = lambda y: o.filter(F.year("order_date") == y).select(F.col("order_customer_id").alias("customer_id"))
+    pick = lambda y: o.filter(_in_year(y)).select(F.col("order_customer_id").alias("customer_id"))
     return sets.except_distinct(pick(left_year), pick(right_year))
 
 
@@ -244,7 +252,7 @@ SELECT a.customer_id, a.n AS orders FROM c a JOIN c b ON a.customer_id = b.custo
 
 def equal_across(spark: SparkSession, root: str, years: tuple[int, int] = (2023, 2024)) -> DataFrame:
     """Customers with the same number of distinct orders in both years."""
-    o = _orders(spark, root).filter(F.year("order_date").isin(*years))
+    o = _orders(spark, root).filter(reduce(Column.__or__, map(_in_year, years)))
     counts = o.groupBy(F.col("order_customer_id").alias("customer_id"), F.year("order_date").alias("year")).agg(
         F.count_distinct("order_id").alias("orders")
     )

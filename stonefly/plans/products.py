@@ -10,6 +10,7 @@ from stonefly.functions.collections import columns_to_map as map_of
 from stonefly.operators import aggregates as agg
 from stonefly.operators import sequences
 from stonefly.plans.common import ORDER_STATUSES, order_lines, table
+from stonefly.session import work_dir
 
 
 def _products(spark: SparkSession, root: str) -> DataFrame:
@@ -167,8 +168,10 @@ UNION ALL SELECT 'orders_date_not_null', count(*) FILTER (WHERE order_date IS NU
 """
 
 
-def check_constraints(spark: SparkSession, root: str, fail: bool = False) -> DataFrame:
-    """Violation counts of the declared rules on order lines and orders."""
+def check_constraints(spark: SparkSession, root: str, fail: bool = False,
+                      out_path: str | None = None) -> DataFrame:
+    """Violation counts of the declared rules on order lines and orders, written to
+    ``out_path``, by default a new work folder, and read back."""
     from stonefly.operators import quality as q
 
     items = table(spark, root, "shop_order_items")
@@ -190,6 +193,9 @@ def check_constraints(spark: SparkSession, root: str, fail: bool = False) -> Dat
             "orders_date_not_null": F.col("order_date").isNull(),
         }),
     ])
+    path = out_path or work_dir(spark, "violations")
+    report.coalesce(1).write.mode("errorifexists").parquet(path)
+    report = spark.read.parquet(path)
     if fail:
         q.raise_on_violations(report)
     return report

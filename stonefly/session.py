@@ -2,8 +2,8 @@
 
 Jobs that write intermediate or final files put them under the folder the
 cluster names in ``spark.checkpoint.dir`` (a shared file system on a real
-cluster). Only when no such folder is configured, as in local tests, is a
-fresh temporary folder created and registered.
+cluster). Only a local session may leave it unset; it then gets a fresh
+temporary folder.
 """
 
 from __future__ import annotations
@@ -18,13 +18,18 @@ _WORK_SUBDIR = "stonefly-work"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder, set to a fresh temporary folder only when unset."""
+    """The session's checkpoint folder; a local session without one gets a fresh temporary folder.
+
+    On a cluster the executors don't share the driver's disk, so there an unset folder is an error.
+    """
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
     if root:
         return root.rstrip("/")
     root = sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="stonefly-ckpt-")
     sc.setCheckpointDir(root)
     return sc.getCheckpointDir().rstrip("/")

@@ -62,9 +62,14 @@ def registry_schema(registry: Registry, table: str, typed: bool = False) -> Stru
 
 
 def csv_scan_registry(spark: SparkSession, path: str, registry: Registry, table: str, typed: bool = False,
-                      header: bool = False) -> DataFrame:
-    """Headerless files named by the registry entry of ``table`` (looked up by name)."""
-    return csv_scan_typed(spark, path, registry_schema(registry, table, typed), header=header)
+                      header: bool = False, **options) -> DataFrame:
+    """Headerless files named by the registry entry of ``table`` (looked up by name).
+
+    A doubled quote stands for a quote, and quoted values may hold line breaks;
+    ``options`` are passed to the reader.
+    """
+    return csv_scan_typed(spark, path, registry_schema(registry, table, typed), header=header,
+                          **{"escape": '"', "multiLine": True} | options)
 
 
 def csv_scan_delimited(spark: SparkSession, path: str, sep: str, schema: StructType | str | None = None,
@@ -143,7 +148,7 @@ def file_inventory(spark: SparkSession, root: str, pattern: str = "*.csv") -> Da
     """One row per file under ``root`` matching ``pattern``, at any depth: parent folder
     as table name, file stem, data rows (header excluded) and header field count."""
     opts = {"recursiveFileLookup": "true", "pathGlobFilter": pattern}
-    files = spark.read.format("binaryFile").options(**opts).load(root).select(F.col("path").alias("file_path"))
+    files = spark.read.format("binaryFile").options(**opts).load(root).select("path", F.col("_metadata.file_path").alias("file_path"))
     rows = (
         spark.read.schema("c0 string").options(multiLine=True, header=False, mode="PERMISSIVE", **opts).csv(root)
         .groupBy(F.col("_metadata.file_path").alias("file_path")).agg(F.count(F.lit(1)).alias("__lines"))
@@ -155,7 +160,7 @@ def file_inventory(spark: SparkSession, root: str, pattern: str = "*.csv") -> Da
     heads = lines.filter(F.col("__start") == 0).groupBy("file_path").agg(F.min_by("value", "__seq").alias("__header"))
     fields = F.regexp_count(F.col("__header"), F.lit(r',(?=(?:[^"]*"[^"]*")*[^"]*$)')) + 1
     out = files.join(rows, "file_path", "left").join(heads, "file_path", "left")
-    parts = F.split(F.col("file_path"), "/")
+    parts = F.split(F.col("path"), "/")
     return out.select(
         F.element_at(parts, -2).alias("table_name"),
         F.regexp_extract(F.element_at(parts, -1), r"^(.+?)(\.[^.]*)?$", 1).alias("file_stem"),
@@ -226,7 +231,7 @@ def convert_dataset(spark: SparkSession, root: str, registry: Registry, out: str
     results = []
     for t in folders:
         schema = registry_schema(registry, t, typed)
-        df = spark.read.schema(schema).options(header=False).csv(f"{root.rstrip('/')}/{t}")
+        df = csv_scan_registry(spark, f"{root.rstrip('/')}/{t}", registry, t, typed)
         dst = f"{out.rstrip('/')}/{t}"
         df.write.mode("errorifexists").format(fmt).save(dst)
         written = spark.read.format(fmt).load(dst).count()

@@ -89,9 +89,12 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], update: Se
 
 def append_evolve(df: DataFrame, path: str) -> DataFrame:
     """Append rows that may carry extra columns, without rewriting existing files;
-    read back with merged schema so older rows show NULL for new columns."""
+    read back with merged schema so older rows show NULL for
+    the columns that this load adds, which come last."""
+    old = df.sparkSession.read.option("mergeSchema", "true").parquet(path).columns
     df.write.mode("append").parquet(path)
-    return df.sparkSession.read.option("mergeSchema", "true").parquet(path)
+    merged = df.sparkSession.read.option("mergeSchema", "true").parquet(path)
+    return merged.select(*old, *[c for c in df.columns if c not in old])
 
 
 def keyed_update(queue: DataFrame, done: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
@@ -139,9 +142,11 @@ def _interleave(cols: Sequence[str], lows: Sequence[float], highs: Sequence[floa
 
 def cluster_files(df: DataFrame, dst: str, cols: Sequence[str], n_files: int) -> DataFrame:
     """Rewrite so that close values share files: range-partitioned and sorted by one
-    column, or by the interleaved (Z-order) value of several."""
+    column, or by the interleaved (Z-order) value of several. A digest of the row
+    comes second in the order, so a value that many rows share fills several files."""
+    rest = F.xxhash64(*df.columns)
     if len(cols) == 1:
-        laid = df.repartitionByRange(n_files, F.col(cols[0]).asc_nulls_first()).sortWithinPartitions(cols[0])
+        laid = df.repartitionByRange(n_files, F.col(cols[0]).asc_nulls_first(), rest).sortWithinPartitions(cols[0])
     else:
         types = dict(df.dtypes)
         numeric = [to_epoch_seconds(c).cast("double") if types[c].startswith(("timestamp", "date")) else F.col(c).cast("double") for c in cols]
@@ -151,7 +156,7 @@ def cluster_files(df: DataFrame, dst: str, cols: Sequence[str], n_files: int) ->
         lows = [float(b[i] or 0) for i in range(len(names))]
         highs = [float(b[len(names) + i] or 0) for i in range(len(names))]
         zed = staged.withColumn("__z", F.when(F.greatest(*[F.col(n).isNull() for n in names]), F.lit(None)).otherwise(_interleave(names, lows, highs)))
-        laid = zed.repartitionByRange(n_files, F.col("__z").asc_nulls_first()).sortWithinPartitions("__z", *cols).drop("__z", *names)
+        laid = zed.repartitionByRange(n_files, F.col("__z").asc_nulls_first(), rest).sortWithinPartitions("__z", *cols).drop("__z", *names)
     laid.write.mode("errorifexists").parquet(dst)
     return df.sparkSession.read.parquet(dst)
 

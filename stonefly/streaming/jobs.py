@@ -8,6 +8,8 @@ batch never counts twice.
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -16,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stonefly.operators.relational import normalized
+from stonefly.session import cut_lineage
 from stonefly.sources.tables import merge_latest
 
 
@@ -56,10 +59,9 @@ def incremental_load(spark: SparkSession, landing: str, schema: StructType, targ
 
 def _read_pointer(spark: SparkSession, pointer: str):
     try:
-        rows = spark.read.parquet(pointer).collect()
+        return spark.read.parquet(pointer).orderBy(F.desc("batch"), F.desc("written")).first()
     except AnalysisException:
         return None
-    return rows[0] if rows else None
 
 
 def current_state_stream(spark: SparkSession, feed: DataFrame, keys: Sequence[str], version: str, group: str,
@@ -68,19 +70,23 @@ def current_state_stream(spark: SparkSession, feed: DataFrame, keys: Sequence[st
     row counts per ``group`` over the current versions.
 
     A version replaces the stored one only when strictly newer, so out-of-order
-    or replayed batches leave the result unchanged.
+    or replayed batches leave the result unchanged. Every attempt at a batch writes
+    to new folders and then adds a pointer to them; nothing is deleted or replaced,
+    so a stop at any moment leaves the newest complete state in place.
     """
     pointer = f"{work}/current"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         last = _read_pointer(spark, pointer)
         prev = spark.read.parquet(last["state"]) if last is not None else None
-        state_path, counts_path = f"{work}/state/b={batch_id}", f"{work}/counts/b={batch_id}"
-        merge_latest(prev, batch, keys, version).write.mode("overwrite").parquet(state_path)
+        attempt = f"{batch_id}-{uuid.uuid4().hex[:12]}"
+        state_path, counts_path = f"{work}/state/{attempt}", f"{work}/counts/{attempt}"
+        merge_latest(prev, batch, keys, version).write.parquet(state_path)
         state = spark.read.parquet(state_path)
-        state.groupBy(group).agg(F.count(F.lit(1)).alias(count_name)).write.mode("overwrite").parquet(counts_path)
-        spark.createDataFrame([(batch_id, state_path, counts_path)], "batch long, state string, counts string") \
-            .coalesce(1).write.mode("overwrite").parquet(pointer)
+        state.groupBy(group).agg(F.count(F.lit(1)).alias(count_name)).write.parquet(counts_path)
+        row = [(batch_id, time.time_ns(), state_path, counts_path)]
+        spark.createDataFrame(row, "batch long, written long, state string, counts string") \
+            .coalesce(1).write.mode("append").parquet(pointer)
 
     q = feed.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     _run(q)
@@ -110,7 +116,7 @@ def late_order_quarantine(spark: SparkSession, orders_path: str, schema: StructT
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         limit = F.timestamp_add("DAY", F.lit(lateness_days), F.col("order_date"))
         bad = F.col("order_date").isNull() | (F.col("updated_at") > limit)
-        tagged = batch.withColumn("__bad", bad)
+        tagged = cut_lineage(batch.withColumn("__bad", bad), "order-batch")  # read by three writes
         on_time = tagged.filter(~F.col("__bad")).drop("__bad").withColumn("day", F.to_date("order_date"))
         # Rebalancing on the day lets adaptive execution size the files of each
         # day folder and split a hot day across tasks, instead of every task

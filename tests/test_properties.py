@@ -42,8 +42,8 @@ def _layouts(df):
         lambda d: sequences.rolling(d, ["k"], ["id"], "v", 3),
         lambda d: sequences.status_ranges(d, ["k"], "id", "status"),
         lambda d: sequences.date_streaks(d, ["k"], "day", 1),
-        lambda d: sequences.global_row_numbers(d, "id", "pos", rows_per_bucket=50),
-        lambda d: sequences.forward_fill(d, ["status"], "id", rows_per_bucket=40),
+        lambda d: sequences.global_row_numbers(d, "id", "pos", partitions=7),
+        lambda d: sequences.forward_fill(d, ["status"], "id", partitions=7),
         lambda d: sequences.swap_pairs(d, "id", "status"),
         lambda d: aggregates.dedupe_ordered(d, ["k"], ["day", "id"], "last"),
         lambda d: aggregates.collect_values(d, ["k"], "status", "id"),
