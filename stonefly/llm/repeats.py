@@ -58,38 +58,55 @@ def _digests(data: np.ndarray, *lengths: int) -> list[np.ndarray]:
                 part = step[done[k] : done[k] + n]
                 found[k] = part.copy() if found[k] is None else found[k] * _power(size) + part
                 done[k] += size
-        step = step[:-size] * _power(size) + step[size:] if len(step) > size else step[:0]
+        if 2 * size <= max(lengths):
+            step = step[:-size] * _power(size) + step[size:] if len(step) > size else step[:0]
         size *= 2
     return [_mix(x) for x in found]
 
 
+def _changes(*columns: np.ndarray) -> np.ndarray:
+    """Where a row differs from the one before it in any column; the first row does."""
+    new = np.ones(len(columns[0]), bool)
+    if len(new):
+        new[1:] = columns[0][1:] != columns[0][:-1]
+        for column in columns[1:]:
+            new[1:] |= column[1:] != column[:-1]
+    return np.flatnonzero(new)
+
+
 class Windows:
-    """The windows of a block's texts that lie in one text, and the runs they form."""
+    """The windows of a block's texts that lie in one text, and the runs they form.
 
-    def __init__(self, data: np.ndarray, sizes: np.ndarray, keys: np.ndarray):
+    ``runs=False`` leaves out the runs and the digests of whole windows.
+    """
+
+    def __init__(self, data: np.ndarray, sizes: np.ndarray, keys: np.ndarray, runs: bool = True):
         ends = np.cumsum(sizes)
         starts, windows = ends - sizes, np.maximum(sizes - LENGTH + 1, 0)
         skipped = np.repeat(starts - (np.cumsum(windows) - windows), windows)
         self.at = np.arange(windows.sum()) + skipped
         self.text = np.repeat(np.arange(len(sizes)), windows)
         self.key = keys[self.text]
+        self.least = self.whole = self.digest = np.empty(0, np.uint64)
         if not len(self.at):
-            self.least = self.whole = self.digest = np.empty(0, np.uint64)
-            self.run = self.at
             return
-        short, whole = _digests(data, SHORT, LENGTH)
+        short, *whole = _digests(data, SHORT, *[LENGTH] * runs)
         span, least, size = LENGTH - SHORT + 1, short, 1
         while 2 * size <= span:
             least, size = np.minimum(least[:-size], least[size:]), 2 * size
-        least = np.minimum(least[: len(whole)], least[span - size : span - size + len(whole)])
-        self.least, self.whole = least[self.at], whole[self.at]
-        new = np.concatenate([[True], (self.least[1:] != self.least[:-1]) | (self.text[1:] != self.text[:-1])])
-        first = np.flatnonzero(new)
-        since = np.arange(len(new)) - np.repeat(first, np.diff(np.append(first, len(new))))
-        first = np.flatnonzero(since % LENGTH == 0)  # so that its first and last window cover a run
-        last = np.append(first[1:], len(new)) - 1
-        self.run = np.repeat(np.arange(len(first)), last - first + 1)
-        self.digest = _mix(self.whole[first] * FACTOR + self.whole[last] + (last - first).astype(np.uint64))[self.run]
+        number = len(data) - LENGTH + 1
+        self.least = np.minimum(least[:number], least[span - size : span - size + number])[self.at]
+        if not runs:
+            return
+        self.whole = whole[0][self.at]
+        first = _changes(self.least, self.text)
+        lengths = np.diff(np.append(first, len(self.at)))
+        parts = -(-lengths // LENGTH)  # so that its first and last window cover a run
+        part = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
+        first = np.repeat(first, parts) + part * LENGTH
+        lengths = np.diff(np.append(first, len(self.at)))
+        last = first + lengths - 1
+        self.digest = np.repeat(_mix(self.whole[first] * FACTOR + self.whole[last] + (last - first).astype(np.uint64)), lengths)
 
 
 def _known(answers: dict[str, np.ndarray], digests: np.ndarray) -> np.ndarray:
@@ -97,8 +114,11 @@ def _known(answers: dict[str, np.ndarray], digests: np.ndarray) -> np.ndarray:
     keys, first = answers["digests"], answers["first"]
     if not len(keys):
         return np.full(len(digests), np.iinfo(np.int64).max)
-    at = np.minimum(np.searchsorted(keys, digests), len(keys) - 1)
-    return np.where(keys[at] == digests, first[at], np.iinfo(np.int64).max)
+    new = _changes(digests)  # neighbours often share a digest
+    asked = digests[new]
+    at = np.minimum(np.searchsorted(keys, asked), len(keys) - 1)
+    found = np.where(keys[at] == asked, first[at], np.iinfo(np.int64).max)
+    return np.repeat(found, np.diff(np.append(new, len(digests))))
 
 
 def find_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -149,15 +169,16 @@ def find_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     def load(block: int, questions: int) -> tuple[dict[str, np.ndarray], Windows, np.ndarray, np.ndarray]:
         """A block, its windows, which of them are still open and which are removable."""
         texts = load_arrays(f"{folder}/{block}-texts")
-        windows = Windows(texts["data"], texts["sizes"], texts["keys"])
-        open_, removable = np.ones(len(windows.at), bool), np.zeros(len(windows.at), bool)
+        windows = Windows(texts["data"], texts["sizes"], texts["keys"], runs=questions > 0)
+        open_, removable = np.arange(len(windows.at)), np.zeros(len(windows.at), bool)
         for n, (digests, values) in enumerate(asks(windows)[:questions]):
-            first = _known(load_arrays(f"{folder}/{block}-{n}"), digests)
+            first = _known(load_arrays(f"{folder}/{block}-{n}"), digests[open_])
             if values is windows.key and n:
-                removable |= open_ & (first < windows.key)
-                open_ &= ~removable
+                earlier = first < windows.key[open_]
+                removable[open_[earlier]] = True
+                open_ = open_[~earlier]
             else:
-                open_ &= first < np.iinfo(np.int64).max
+                open_ = open_[first < np.iinfo(np.int64).max]
         return texts, windows, open_, removable
 
     for question in range(4):
@@ -166,11 +187,11 @@ def find_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
             for block in chain.from_iterable(x.column(0).to_pylist() for x in batches):
                 _, windows, open_, _ = load(block, question)
                 digests, keys = (x[open_] for x in asks(windows)[question])
-                new = np.flatnonzero(np.concatenate([[True], (digests[1:] != digests[:-1]) | (keys[1:] != keys[:-1])])[: len(digests)])
+                new = _changes(digests, keys)
                 digests, keys = digests[new], keys[new]
                 order = np.lexsort((keys, digests))
                 digests, keys = digests[order], keys[order]
-                start = np.flatnonzero(np.concatenate([[True], digests[1:] != digests[:-1]])[: len(digests)])
+                start = _changes(digests)
                 end = np.append(start[1:], len(digests))[: len(start)] - 1
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(digests[start].view(np.int64)), pa.array(np.full(len(start), block)), pa.array(keys[start]),
@@ -184,7 +205,7 @@ def find_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
                 if not table.num_rows:
                     continue
                 digest, block, low, high = (x.to_numpy() for x in table.columns)
-                start = np.flatnonzero(np.concatenate([[True], digest[1:] != digest[:-1]]))
+                start = _changes(digest)
                 done = len(digest) if batch is None else start[-1]  # the last digest may go on
                 held = table.slice(done).combine_chunks().to_batches()[0] if done < len(digest) else None
                 start = start[start < done]
