@@ -4,13 +4,15 @@ A passage counts from ``LENGTH`` bytes on. Comparing a digest of every window of
 that length between all documents would move many times the corpus, so windows
 are first told apart by something coarser. The least digest of the short strings
 in a window is the same wherever the window occurs, and it changes only every
-few bytes. Four questions follow, each asked only where the one before leaves
+few bytes. Four questions follow, each asked only where the ones before leave
 it open: which of these least digests occur in several documents; which whole
 runs of windows with one least digest occur in an earlier document; which least
-digests have different runs; and which single windows of those do.
+digests of longer strings occur in several documents; and which single windows
+occur in an earlier one.
 
-The texts lie in blocks in the shared folder. A block asks about each digest once,
-so a passage in very many documents makes few rows.
+The texts lie in blocks in the shared folder, and beside them what is known of their
+windows after each question. A block asks about each digest once, so a passage in
+very many documents makes few rows.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ from __future__ import annotations
 import hashlib
 import uuid
 from collections.abc import Iterator
+from functools import cached_property
 from itertools import chain
 
 import numpy as np
@@ -28,10 +31,12 @@ from pyspark.sql import functions as F
 from stonefly.llm.batches import encoded, groups, load_arrays, slices, store_arrays
 from stonefly.session import cut_lineage, read_table, work_dir
 
-#: Bytes of a passage, and of the short strings whose least digest tells windows apart.
-LENGTH, SHORT = 50, 16
-#: Bytes of text in a block.
-BLOCK_BYTES = 4 << 20
+#: Bytes of a passage, and of the shorter strings whose least digest tells windows apart.
+LENGTH, SHORT, LONGER = 50, 16, 32
+#: The digests of windows that each question is about, and whether a yes means that an earlier document has the window.
+QUESTIONS = [("least", False), ("runs", True), ("least_longer", False), ("whole", True)]
+#: Bytes of text in a block, and bytes whose digests are computed at once, few enough for a processor's cache.
+BLOCK_BYTES, TILE_BYTES = 2 << 20, 1 << 14
 
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 #: A random number for each byte value, the same in every run.
@@ -47,21 +52,19 @@ def _power(n: int) -> np.uint64:
     return np.uint64(pow(int(FACTOR), n, 1 << 64))
 
 
-def _digests(data: np.ndarray, *lengths: int) -> list[np.ndarray]:
-    """A 64-bit digest of the string of each length that starts at each byte."""
-    step, size, found = BYTES[data], 1, [None] * len(lengths)
-    done = [0] * len(lengths)
-    while size <= max(lengths):
-        for k, length in enumerate(lengths):
-            if length & size:  # the string is put together from parts whose lengths are powers of two
-                n = len(data) - length + 1
-                part = step[done[k] : done[k] + n]
-                found[k] = part.copy() if found[k] is None else found[k] * _power(size) + part
-                done[k] += size
-        if 2 * size <= max(lengths):
-            step = step[:-size] * _power(size) + step[size:] if len(step) > size else step[:0]
+def _digests(data: np.ndarray, length: int) -> np.ndarray:
+    """A 64-bit digest of the string of ``length`` bytes that starts at each byte."""
+    step, size, done, found = BYTES[data], 1, 0, None
+    number = len(data) - length + 1
+    while size <= length:
+        if length & size:  # the string is put together from parts whose lengths are powers of two
+            part = step[done : done + number]
+            found = part if found is None else found * _power(size) + part
+            done += size
+        if 2 * size <= length:
+            step = step[:-size] * _power(size) + step[size:]
         size *= 2
-    return [_mix(x) for x in found]
+    return _mix(found)
 
 
 def _changes(*columns: np.ndarray) -> np.ndarray:
@@ -75,30 +78,46 @@ def _changes(*columns: np.ndarray) -> np.ndarray:
 
 
 class Windows:
-    """The windows of a block's texts that lie in one text, and the runs they form.
+    """The windows of a block's texts that lie in one text, and their digests."""
 
-    ``runs=False`` leaves out the runs and the digests of whole windows.
-    """
-
-    def __init__(self, data: np.ndarray, sizes: np.ndarray, keys: np.ndarray, runs: bool = True):
+    def __init__(self, data: np.ndarray, sizes: np.ndarray, keys: np.ndarray):
         ends = np.cumsum(sizes)
         starts, windows = ends - sizes, np.maximum(sizes - LENGTH + 1, 0)
         skipped = np.repeat(starts - (np.cumsum(windows) - windows), windows)
+        self.data = data
         self.at = np.arange(windows.sum()) + skipped
         self.text = np.repeat(np.arange(len(sizes)), windows)
         self.key = keys[self.text]
-        self.least = self.whole = self.digest = np.empty(0, np.uint64)
+
+    def _least(self, length: int) -> np.ndarray:
+        """The least digest of the strings of ``length`` bytes in each window."""
+        found = np.empty(max(0, len(self.data) - LENGTH + 1), np.uint64)
+        for start in range(0, len(found), TILE_BYTES):
+            least = _digests(self.data[start : start + TILE_BYTES + LENGTH - 1], length)
+            span, size = LENGTH - length + 1, 1
+            while 2 * size <= span:
+                least, size = np.minimum(least[:-size], least[size:]), 2 * size
+            number = min(TILE_BYTES, len(found) - start)
+            np.minimum(least[:number], least[span - size : span - size + number], out=found[start : start + number])
+        return found[self.at]
+
+    @cached_property
+    def least(self) -> np.ndarray:
+        return self._least(SHORT)
+
+    @cached_property
+    def least_longer(self) -> np.ndarray:
+        return self._least(LONGER)
+
+    @cached_property
+    def whole(self) -> np.ndarray:
+        return self._least(LENGTH)
+
+    @cached_property
+    def runs(self) -> np.ndarray:
+        """For each window the digest of the run of neighbours that share its least digest."""
         if not len(self.at):
-            return
-        short, *whole = _digests(data, SHORT, *[LENGTH] * runs)
-        span, least, size = LENGTH - SHORT + 1, short, 1
-        while 2 * size <= span:
-            least, size = np.minimum(least[:-size], least[size:]), 2 * size
-        number = len(data) - LENGTH + 1
-        self.least = np.minimum(least[:number], least[span - size : span - size + number])[self.at]
-        if not runs:
-            return
-        self.whole = whole[0][self.at]
+            return np.empty(0, np.uint64)
         first = _changes(self.least, self.text)
         lengths = np.diff(np.append(first, len(self.at)))
         parts = -(-lengths // LENGTH)  # so that its first and last window cover a run
@@ -106,11 +125,11 @@ class Windows:
         first = np.repeat(first, parts) + part * LENGTH
         lengths = np.diff(np.append(first, len(self.at)))
         last = first + lengths - 1
-        self.digest = np.repeat(_mix(self.whole[first] * FACTOR + self.whole[last] + (last - first).astype(np.uint64)), lengths)
+        return np.repeat(_mix(self.whole[first] * FACTOR + self.whole[last] + (last - first).astype(np.uint64)), lengths)
 
 
 def _known(answers: dict[str, np.ndarray], digests: np.ndarray) -> np.ndarray:
-    """The smallest value that goes with each digest, the largest integer if none was answered."""
+    """The answer for each digest, the largest integer if there is none."""
     keys, first = answers["digests"], answers["first"]
     if not len(keys):
         return np.full(len(digests), np.iinfo(np.int64).max)
@@ -161,19 +180,20 @@ def find_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     blocks = cut_lineage(rows.mapInArrow(blocks_of, "block long"), "text-blocks")
     blocks = blocks.repartition(max(1, blocks.count()), "block")
 
-    def asks(windows: Windows) -> list[tuple[np.ndarray, np.ndarray]]:
-        """The digests of each question, and the values of which a digest must have several to be answered."""
-        runs = windows.digest.view(np.int64)
-        return [(windows.least, windows.key), (windows.digest, windows.key), (windows.least, runs), (windows.whole, windows.key)]
-
-    def load(block: int, questions: int) -> tuple[dict[str, np.ndarray], Windows, np.ndarray, np.ndarray]:
-        """A block, its windows, which of them are still open and which are removable."""
+    def load(block: int, question: int) -> tuple[dict[str, np.ndarray], Windows, np.ndarray, np.ndarray]:
+        """A block, its windows, and which are open and which removable once the questions before this one are answered."""
         texts = load_arrays(f"{folder}/{block}-texts")
-        windows = Windows(texts["data"], texts["sizes"], texts["keys"], runs=questions > 0)
-        open_, removable = np.arange(len(windows.at)), np.zeros(len(windows.at), bool)
-        for n, (digests, values) in enumerate(asks(windows)[:questions]):
-            first = _known(load_arrays(f"{folder}/{block}-{n}"), digests[open_])
-            if values is windows.key and n:
+        windows = Windows(texts["data"], texts["sizes"], texts["keys"])
+        number = len(windows.at)
+        open_, removable = np.arange(number), np.zeros(number, bool)
+        if question > 1:
+            state = load_arrays(f"{folder}/{block}-state-{question - 1}")
+            open_ = np.flatnonzero(np.unpackbits(state["open"], count=number))
+            removable = np.unpackbits(state["removable"], count=number).astype(bool)
+        if question:
+            name, removes = QUESTIONS[question - 1]
+            first = _known(load_arrays(f"{folder}/{block}-{question - 1}"), getattr(windows, name)[open_])
+            if removes:
                 earlier = first < windows.key[open_]
                 removable[open_[earlier]] = True
                 open_ = open_[~earlier]
@@ -181,12 +201,16 @@ def find_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
                 open_ = open_[first < np.iinfo(np.int64).max]
         return texts, windows, open_, removable
 
-    for question in range(4):
+    for question, (name, removes) in enumerate(QUESTIONS):
 
-        def asked(batches: Iterator[pa.RecordBatch], question: int = question) -> Iterator[pa.RecordBatch]:
+        def asked(batches: Iterator[pa.RecordBatch], question: int = question, name: str = name) -> Iterator[pa.RecordBatch]:
             for block in chain.from_iterable(x.column(0).to_pylist() for x in batches):
-                _, windows, open_, _ = load(block, question)
-                digests, keys = (x[open_] for x in asks(windows)[question])
+                _, windows, open_, removable = load(block, question)
+                if question:
+                    still = np.zeros(len(removable), bool)
+                    still[open_] = True
+                    store_arrays(f"{folder}/{block}-state-{question}", open=np.packbits(still), removable=np.packbits(removable))
+                digests, keys = getattr(windows, name)[open_], windows.key[open_]
                 new = _changes(digests, keys)
                 digests, keys = digests[new], keys[new]
                 order = np.lexsort((keys, digests))
@@ -197,8 +221,8 @@ def find_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
                     [pa.array(digests[start].view(np.int64)), pa.array(np.full(len(start), block)), pa.array(keys[start]),
                      pa.array(keys[end])], ["digest", "block", "low", "high"])
 
-        def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            """Answer all who ask about a digest that goes with several values."""
+        def shared(batches: Iterator[pa.RecordBatch], removes: bool = removes) -> Iterator[pa.RecordBatch]:
+            """Answer all who ask about a digest that several documents have, with the first of them if it matters."""
             held = None
             for batch in chain(batches, [None]):
                 table = pa.Table.from_batches([x for x in (held, batch) if x is not None]).combine_chunks()
@@ -214,6 +238,7 @@ def find_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
                 sizes = np.diff(np.append(start, done))
                 first = np.repeat(np.minimum.reduceat(low[:done], start), sizes)
                 several = first < np.repeat(np.maximum.reduceat(high[:done], start), sizes)
+                first = first if removes else np.zeros_like(first)
                 yield pa.RecordBatch.from_arrays([pa.array(x[:done][several]) for x in (block, digest, first)],
                                                  ["block", "digest", "first"])
 
@@ -233,7 +258,7 @@ def find_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
 
     def spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in chain.from_iterable(x.column(0).to_pylist() for x in batches):
-            texts, windows, _, removable = load(block, 4)
+            texts, windows, _, removable = load(block, len(QUESTIONS))
             data, sizes = texts["data"].tobytes(), texts["sizes"]
             at, text = windows.at[removable], windows.text[removable]
             new = np.concatenate([[True], (at[1:] > at[:-1] + LENGTH) | (text[1:] != text[:-1])])[: len(at)]
