@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stonefly.functions import collections as coll
 from stonefly.operators import aggregates as agg
 from stonefly.plans.common import baskets, order_lines, table
+from stonefly.session import cut_lineage
 
 
 # Baskets: per distinct order, line quantities ascending (ties by line id) with
@@ -106,3 +107,33 @@ def collect_distinct(spark: SparkSession, root: str) -> DataFrame:
     lines = table(spark, root, "shop_order_items").select("order_item_order_id", "order_item_product_id")
     joined = lines.join(orders, "order_item_order_id")
     return agg.collect_distinct(joined, ["customer_id"], "order_item_product_id", "products")
+
+
+BASKET_PAIRS_SQL = """
+WITH b AS (SELECT DISTINCT order_item_order_id AS o, order_item_product_id AS p FROM shop_order_items),
+     n AS (SELECT count(DISTINCT o) AS n FROM b),
+     c AS (SELECT p, count(*) AS c FROM b GROUP BY 1),
+     x AS (SELECT a.p AS product_a, b.p AS product_b, count(*) AS orders FROM b AS a JOIN b ON a.o = b.o AND a.p < b.p GROUP BY 1, 2)
+SELECT product_a, product_b, orders, orders / n AS support, (orders / n) / ((ca.c / n) * (cb.c / n)) AS lift
+FROM x JOIN c AS ca ON ca.p = product_a JOIN c AS cb ON cb.p = product_b, n
+"""
+
+
+def basket_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """How often two products are in one order, and how much more often than by chance.
+
+    The baskets are written once, and all counts are taken from that copy.
+    """
+    held = table(spark, root, "shop_order_items").select(
+        F.col("order_item_order_id").alias("order_id"), F.col("order_item_product_id").alias("product")).distinct()
+    held = cut_lineage(held, "baskets")
+    total = F.lit(held.select("order_id").distinct().count())
+    other = held.select("order_id", F.col("product").alias("product_b"))
+    pairs = held.withColumnRenamed("product", "product_a").join(other, "order_id").filter("product_a < product_b").groupBy(
+        "product_a", "product_b").agg(F.count(F.lit(1)).alias("orders"))
+    sizes = held.groupBy("product").agg((F.count(F.lit(1)) / total).alias("share"))
+    for side in ("a", "b"):
+        pairs = pairs.join(sizes.select(F.col("product").alias(f"product_{side}"), F.col("share").alias(f"share_{side}")), f"product_{side}")
+    support = F.col("orders") / total
+    return pairs.select("product_a", "product_b", "orders", support.alias("support"),
+                        (support / (F.col("share_a") * F.col("share_b"))).alias("lift"))

@@ -472,3 +472,30 @@ def date_truncate(spark: SparkSession, root: str) -> DataFrame:
         "order_id", cut("order_date", "month").alias("month_start"), cut("order_date", "quarter").alias("quarter_start"),
         cut("order_date", "week").alias("week_start"), cut("updated_at", "hour").alias("update_hour"),
     )
+
+
+MONTH_END_STATUS_SQL = """
+WITH m AS (SELECT CAST(unnest(generate_series(date_trunc('month', min(updated_at)), date_trunc('month', max(updated_at)),
+                                             INTERVAL 1 MONTH)) AS TIMESTAMP) AS month FROM shop_orders),
+     s AS (SELECT month, order_status FROM m JOIN (SELECT DISTINCT * FROM shop_orders) ON updated_at < month + INTERVAL 1 MONTH
+           QUALIFY row_number() OVER (PARTITION BY month, order_id ORDER BY updated_at DESC) = 1)
+SELECT strftime(month, '%Y-%m') AS month, upper(trim(order_status)) AS status, count(*) AS orders FROM s GROUP BY 1, 2
+"""
+
+
+def month_end_status(spark: SparkSession, root: str) -> DataFrame:
+    """Orders in each status when each month ends.
+
+    A version counts from the end of its month until the end of the month of the next
+    version. Only these changes, summed by month and status, are spread over later months.
+    """
+    versions = with_status(table(spark, root, "shop_orders")).dropDuplicates(["order_id", "updated_at"])
+    following = F.lead("updated_at").over(Window.partitionBy("order_id").orderBy("updated_at"))
+    change = lambda at, n: F.struct(F.trunc(at, "month").alias("since"), F.lit(n).alias("n"))
+    changes = versions.withColumn("following", following).select(
+        "status", F.inline(F.array(change("updated_at", 1), change("following", -1))))
+    changes = changes.filter("since IS NOT NULL").groupBy("since", "status").agg(F.sum("n").alias("n"))
+    last = F.lit(table(spark, root, "shop_orders").agg(F.trunc(F.max("updated_at"), "month")).first()[0]).cast("date")
+    spread = changes.select("status", "n", F.explode(F.sequence("since", last, F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    return spread.groupBy(F.date_format("month", "yyyy-MM").alias("month"), "status").agg(
+        F.sum("n").alias("orders")).filter("orders > 0")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stonefly.functions import text
@@ -149,3 +149,22 @@ FROM p a CROSS JOIN n LEFT JOIN p b ON b.pos = a.pos + 1 LEFT JOIN p c ON c.pos
 def swap_pairs(spark: SparkSession, root: str) -> DataFrame:
     e = _employees(spark, root).select("emp_id", "emp_name")
     return sequences.swap_pairs(e, "emp_id", "emp_name", "swapped_name").select("emp_id", "swapped_name")
+
+
+PAY_ANOMALIES_SQL = """
+WITH p AS (SELECT emp_id, salary, coalesce(try_strptime(salary_dt, '%Y-%m-%d'), try_strptime(salary_dt, '%d-%m-%Y')) AS d FROM hr_pay_rows),
+     m AS (SELECT emp_id, strftime(d, '%Y-%m') AS month, CAST(sum(salary) AS BIGINT) AS total_pay FROM p WHERE d IS NOT NULL GROUP BY 1, 2),
+     t AS (SELECT *, CAST(median(total_pay) OVER (PARTITION BY emp_id ORDER BY month ROWS BETWEEN 6 PRECEDING AND 1 PRECEDING) AS DOUBLE)
+             AS median_pay FROM m)
+SELECT * FROM t WHERE total_pay > 1.5 * median_pay OR 1.5 * total_pay < median_pay
+"""
+
+
+def pay_anomalies(spark: SparkSession, root: str, n: int = 6, factor: float = 1.5) -> DataFrame:
+    """Months in which an employee's pay is off the median of their ``n`` months before by more than ``factor``."""
+    paid = _pay(spark, root).select("emp_id", "salary", F.date_format(parse("salary_dt", PAY_DATE_FORMATS), "yyyy-MM").alias("month"))
+    months = paid.filter("month IS NOT NULL").groupBy("emp_id", "month").agg(F.sum("salary").alias("total_pay"))
+    before = Window.partitionBy("emp_id").orderBy("month").rowsBetween(-n, -1)
+    total, median = F.col("total_pay"), F.col("median_pay")
+    return months.withColumn("median_pay", F.percentile("total_pay", 0.5).over(before)).filter(
+        (total > factor * median) | (factor * total < median))

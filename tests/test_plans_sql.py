@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from stonefly.plans import baskets, customers, loads, migration, orders, payroll, products, revenue, scripts, streams
+from stonefly.plans import baskets, customers, loads, migration, orders, payroll, products, revenue, sales, scripts, streams
 from tests.oracle import assert_same, duck
 
 CASES = [
@@ -83,6 +83,11 @@ CASES = [
     (migration.path_to_url, migration.PATH_TO_URL_SQL),
     (customers.json_extract, customers.JSON_EXTRACT_SQL),
     (products.columns_to_map, products.COLUMNS_TO_MAP_SQL),
+    (sales.customer_ltv, sales.CUSTOMER_LTV_SQL),
+    (sales.cohort_retention, sales.COHORT_RETENTION_SQL),
+    (baskets.basket_pairs, baskets.BASKET_PAIRS_SQL),
+    (orders.month_end_status, orders.MONTH_END_STATUS_SQL),
+    (payroll.pay_anomalies, payroll.PAY_ANOMALIES_SQL),
 ]
 
 
