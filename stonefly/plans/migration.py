@@ -177,6 +177,12 @@ def session_status(spark: SparkSession, root: str) -> DataFrame:
     return wf.session_status(parsed_docs(spark, root))
 
 
+def export_audit(spark: SparkSession, root: str) -> DataFrame:
+    """The faults of all exports, to be mended before they are migrated."""
+    names = _docs(spark, root).select("doc_id", "file_name")
+    return wf.faults(parsed_docs(spark, root)).join(names, "doc_id").select("doc_id", "file_name", "fault", "subject")
+
+
 def workflow_catalog(spark: SparkSession, root: str) -> DataFrame:
     """One row per sheet workflow: when it runs, how grave a failure is, where its data
     comes from, and its targets and parameter files in order of first appearance.

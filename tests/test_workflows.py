@@ -256,3 +256,28 @@ def test_last_writer_follows_document_order_across_workflows(spark):
     assert [r.doc_id for r in workflows.unparseable(parsed).collect()] == [2]
     assert [tuple(r) for r in workflows.xml_targets(parsed).collect()] == [(1, "T1", "s_c", "$c_c", "Oracle")]
     assert _targets(ET.fromstring(TWO_WORKFLOWS)) == {"T1": ("s_c", "$c_c", "Oracle")}
+
+
+def test_faults_match_a_walk_of_each_document(spark, root):
+    expect = set()
+    for row in _docs(spark, root).collect():
+        doc, key = _parse(row["xml"]), row["doc_id"]
+        if doc is None:
+            expect.add((key, "unparseable", None))
+            continue
+        mappings = {m.get("NAME"): {i.get("NAME") for i in m.iter("INSTANCE")} for m in doc.iter("MAPPING")}
+        tasks = {t.get("NAME") for t in doc.iter("TASKINSTANCE")}
+        used = {i.get("TRANSFORMATION_NAME") for i in doc.iter("INSTANCE") if i.get("TYPE") == "SOURCE"}
+        expect |= {(key, "unused_source", s.get("NAME")) for s in doc.iter("SOURCE") if s.get("NAME") not in used}
+        expect |= {(key, "unknown_task", link.get(end)) for link in doc.iter("WORKFLOWLINK") for end in ("FROMTASK", "TOTASK")
+                   if link.get(end) not in tasks}
+        for session in doc.iter("SESSION"):
+            inside = mappings.get(session.get("MAPPINGNAME"))
+            if inside is None:
+                expect.add((key, "missing_mapping", session.get("NAME")))
+            elif any(e.get("TYPE") == "READER" and e.get("SINSTANCENAME") not in inside for e in session.iter("SESSIONEXTENSION")):
+                expect.add((key, "unresolved_reader", session.get("NAME")))
+    found = [tuple(r) for r in workflows.faults(workflows.parse_documents(_docs(spark, root))).collect()]
+    assert len(found) == len(set(found))
+    assert set(found) == expect
+    assert len({fault for _, fault, _ in found}) > 2
