@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stonefly.operators import aggregates as agg
@@ -183,6 +184,36 @@ def export_audit(spark: SparkSession, root: str) -> DataFrame:
     return wf.faults(parsed_docs(spark, root)).join(names, "doc_id").select("doc_id", "file_name", "fault", "subject")
 
 
+def _last_part(name: str) -> Column:
+    """The text after the last dot in lower case, or all of it where nothing follows a dot."""
+    whole = F.lower(F.trim(name))
+    part = F.trim(F.substring_index(whole, ".", -1))
+    return F.when(part == "", whole).otherwise(part)
+
+
+def sheet_vs_exports(spark: SparkSession, root: str) -> DataFrame:
+    """Where the sheet and the exports disagree: workflows that only one of them has, and targets of the others.
+
+    The targets of a workflow without an export that parses are unknown and not compared.
+    """
+    sheet = filled_sheet(spark, root).filter("workflow_name IS NOT NULL").select(
+        _last_part("workflow_name").alias("workflow"), "target")
+    exports = _stems(_docs(spark, root)).select("doc_id", F.lower(F.trim("stem")).alias("workflow"))
+    parsed = parsed_docs(spark, root)
+    good = exports.join(parsed.filter("x IS NOT NULL").select("doc_id"), "doc_id")
+    planned = sheet.filter(~F.col("target").contains("/")).select("workflow", _last_part("target").alias("target"))
+    exported = good.join(wf.target_definitions(parsed), "doc_id").select("workflow", _last_part("target").alias("target"))
+    nothing = F.lit(None).cast("string").alias("target")
+    differences = [
+        ("no_export", sheet.join(exports, "workflow", "left_anti").select("workflow", nothing)),
+        ("not_in_sheet", exports.join(sheet, "workflow", "left_anti").select("workflow", nothing)),
+        ("target_only_in_sheet", planned.join(good, "workflow", "left_semi").join(exported, ["workflow", "target"], "left_anti")),
+        ("target_only_in_export", exported.join(sheet, "workflow", "left_semi").join(planned, ["workflow", "target"], "left_anti")),
+    ]
+    return reduce(DataFrame.union, [
+        rows.select(F.lit(kind).alias("kind"), "workflow", "target") for kind, rows in differences]).distinct()
+
+
 def workflow_catalog(spark: SparkSession, root: str) -> DataFrame:
     """One row per sheet workflow: when it runs, how grave a failure is, where its data
     comes from, and its targets and parameter files in order of first appearance.

@@ -8,6 +8,7 @@ import xml.etree.ElementTree as ET
 import pytest
 
 from stonefly.operators import workflows
+from stonefly.plans import migration
 from stonefly.session import read_table
 
 
@@ -281,3 +282,31 @@ def test_faults_match_a_walk_of_each_document(spark, root):
     assert len(found) == len(set(found))
     assert set(found) == expect
     assert len({fault for _, fault, _ in found}) > 2
+
+
+def test_differences_of_sheet_and_exports(spark, root):
+    def part(name):
+        name = name.strip(" ").lower()
+        return name.rpartition(".")[2].strip(" ") or name
+
+    sheet, name = {}, None
+    for row in sorted(read_table(spark, root, "wf_sheet_rows").collect(), key=lambda r: r.row_no):
+        name = (row.workflow_name or "").strip(" ") or name
+        if name:
+            targets, target = sheet.setdefault(part(name), set()), (row.target_table or "").strip(" ")
+            targets |= {part(target)} if target and "/" not in target else set()
+    exports, known = {}, set()
+    for row in _docs(spark, root).collect():
+        stem, doc = row.file_name.rpartition("/")[2].rpartition(".")[0].strip(" ").lower(), _parse(row.xml)
+        exports.setdefault(stem, set())
+        if doc is not None:
+            known.add(stem)
+            exports[stem] |= {part(t.get("NAME")) for t in doc.iter("TARGET")}
+    expect = {("no_export", w, None) for w in sheet.keys() - exports.keys()}
+    expect |= {("not_in_sheet", w, None) for w in exports.keys() - sheet.keys()}
+    for w in known & sheet.keys():
+        expect |= {("target_only_in_sheet", w, t) for t in sheet[w] - exports[w]}
+        expect |= {("target_only_in_export", w, t) for t in exports[w] - sheet[w]}
+    found = [tuple(r) for r in migration.sheet_vs_exports(spark, root).collect()]
+    assert len(found) == len(set(found))
+    assert set(found) == expect
