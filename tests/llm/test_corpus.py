@@ -114,6 +114,18 @@ def test_main_text_of_pages(spark):
     assert found == {**{k: f"{prose(k, 50)} x & yz" for k in range(5)}, 9: "Title One two three", 10: ""}
 
 
+def test_main_text_of_pages_with_own_ids_and_layouts(spark):
+    own = '<body class="postid-{0}"><div>Same words</div><article id="post-{0}"><h1>Title {0}</h1><p>{1}</p></article></body>'
+    plain = '<body><div>Same words</div><div id="text-{0}"><p>{1}</p><p>{2}</p></div></body>'
+    other = '<body><div>Same words</div><section><p>{}</p></section></body>'
+    table = [(k, "http://a.com/", own.format(k, prose(k, 50))) for k in range(3)]
+    table += [(k, "http://a.com/", plain.format(k, prose(k, 50), prose(k + 50, 50))) for k in range(3, 9)]
+    table += [(9, "http://a.com/", other.format(prose(9, 50)))]
+    found = {r.page_id: r.text for r in wrappers.main_text(spark.createDataFrame(table, "page_id long, url string, html string")).collect()}
+    assert found == {**{k: f"Title {k} {prose(k, 50)}" for k in range(3)}, 9: prose(9, 50),
+                     **{k: f"{prose(k, 50)} {prose(k + 50, 50)}" for k in range(3, 9)}}
+
+
 def test_archives_round_trip(spark):
     same = prose(5, 300)
     table = [(1, "http://a/", same), (2, "http://b/ü\r\n", same), (3, None, "tiny"), (4, "u", "tiny"), (5, "u", None), (None, "u", same)]
