@@ -126,6 +126,17 @@ def test_main_text_of_pages_with_own_ids_and_layouts(spark):
                      **{k: f"{prose(k, 50)} {prose(k + 50, 50)}" for k in range(3, 9)}}
 
 
+def test_main_text_keeps_headings_and_lists_beside_paragraphs(spark):
+    page = ('<body><div>Same words</div><div class="text"><h1>Title {0}</h1><p>{1}</p><ul><li>First {0}</li><li>Second {0}</li></ul>'
+            '<table><tr><td>Cell {0}</td></tr></table><blockquote>Quoted {0}</blockquote></div><div>Page {0}</div></body>')
+    apart = '<body><div>Teaser {0}</div><div><div><h1>Title {0}</h1></div><div><p>{1}</p></div></div></body>'
+    table = [(k, "http://a.com/", page.format(k, prose(k, 90))) for k in range(4)]
+    table += [(k, "http://b.com/", apart.format(k, prose(k, 90))) for k in range(4, 8)]
+    found = {r.page_id: r.text for r in wrappers.main_text(spark.createDataFrame(table, "page_id long, url string, html string")).collect()}
+    assert found == {k: f"Title {k} {prose(k, 90)} First {k} Second {k} Cell {k} Quoted {k}" for k in range(4)} | {
+        k: f"Title {k} {prose(k, 90)}" for k in range(4, 8)}
+
+
 def test_archives_round_trip(spark):
     same = prose(5, 300)
     table = [(1, "http://a/", same), (2, "http://b/ü\r\n", same), (3, None, "tiny"), (4, "u", "tiny"), (5, "u", None), (None, "u", same)]
