@@ -85,7 +85,7 @@ def template_windows(docs: list[str], codes: _Codes) -> tuple[np.ndarray, np.nda
 
 
 def _windows(texts_: DataFrame, key: str, text: str, bits: np.ndarray | None = None) -> DataFrame:
-    """``key``, ``digest`` and the ``words`` of each distinct window that may be in the filter ``bits``."""
+    """``key``, ``digest`` and ``words`` of the windows that may be in the filter ``bits``, once for all different words."""
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes = _Codes()
@@ -95,11 +95,12 @@ def _windows(texts_: DataFrame, key: str, text: str, bits: np.ndarray | None = N
                 place = digest % np.uint64(FILTER_BITS)
                 passed = bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1 > 0
                 owner, at, digest = owner[passed], at[passed], digest[passed]
-            _, first = np.unique(np.stack([owner.astype(np.uint64), digest]), axis=1, return_index=True)
-            lists = [[x.strip(MARKS).lower() for x in words[k : k + WINDOW]] for k in at[first].tolist()]
+            lists = (tuple(x.strip(MARKS).lower() for x in words[k : k + WINDOW]) for k in at.tolist())
+            rows = list(dict.fromkeys(zip(owner.tolist(), digest.view(np.int64).tolist(), lists)))
+            owners, digests, values = zip(*rows) if rows else ((), (), ())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("key").take(pa.array(owner[first])), pa.array(digest[first].view(np.int64)),
-                 pa.array(lists, pa.list_(pa.string()))], ["key", "digest", "words"])
+                [batch.column("key").take(pa.array(owners, pa.int64())), pa.array(digests, pa.int64()),
+                 pa.array(values, pa.list_(pa.string()))], ["key", "digest", "words"])
 
     kind = texts_.schema[key].dataType.simpleString()
     rows = texts_.select(F.col(key).alias("key"), F.col(text).alias("text"))
@@ -123,24 +124,29 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", tex
 
     ``share`` is the part of the question's windows that the document has, and
     ``agreeing`` the part of the replaced names, numbers and units that always give
-    way to the same value, 1 if nothing is replaced; both must reach 0.8. A passing quotation of a few
+    way to the same value, 1 if nothing is replaced; both must reach 0.8. Where a document has a window
+    several times with different values, those that agree best count. A passing quotation of a few
     words is no leak. Questions of fewer than five words can't be found. NULL
     texts hold nothing; rows without a key, of either table, are left out, and
     repeated ones count once.
     """
-    asked = cut_lineage(_windows(benchmark.where(F.col(item).isNotNull()), item, question).dropDuplicates(["key", "digest"]),
-                        "questions")
+    asked = _windows(benchmark.where(F.col(item).isNotNull()), item, question)
+    asked = cut_lineage(asked.groupBy("key", "digest").agg(F.min("words").alias("words")), "questions")
     sizes = asked.groupBy(F.col("key").alias("item")).agg(F.count(F.lit(1)).alias("windows"))
     seen = _windows(docs.where(F.col(key).isNotNull()), key, text, _filter(asked)).withColumnRenamed("words", "found")
-    pairs = seen.join(asked.withColumnRenamed("key", "item"), "digest").dropDuplicates(["key", "item", "digest"])
+    pairs = seen.join(asked.withColumnRenamed("key", "item"), "digest").dropDuplicates(["key", "item", "digest", "found"])
     pairs = cut_lineage(pairs, "shared-windows")
-    held = pairs.groupBy("key", "item").agg(F.count(F.lit(1)).alias("n")).join(sizes, "item")
+    held = pairs.groupBy("key", "item").agg(F.count_distinct("digest").alias("n")).join(sizes, "item")
     held = held.select("key", "item", (F.col("n") / F.col("windows")).alias("share")).where(F.col("share") >= SHARE)
 
-    values = pairs.join(held, ["key", "item"]).select("key", "item", "share", F.explode(F.arrays_zip("words", "found")).alias("v"))
-    values = values.groupBy("key", "item", "share", "v.words", "v.found").agg(F.count(F.lit(1)).alias("n"))
+    values = pairs.join(held, ["key", "item"]).select(
+        "key", "item", "share", "digest", F.posexplode(F.arrays_zip("words", "found")).alias("slot", "v"))
+    values = values.groupBy("key", "item", "share", "digest", "slot", "v.words").agg(F.collect_set("v.found").alias("choices"))
+    values = values.select("key", "item", "share", "words", F.posexplode("choices").alias("nth", "found"))
+    values = values.groupBy("key", "item", "share", "words", "found").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("nth") == 0).alias("slots"))
     values = values.groupBy("key", "item", "share", "words").agg(
-        F.max("n").alias("most"), F.sum("n").alias("all"), F.bool_or(~F.col("words").eqNullSafe(F.col("found"))).alias("other"))
+        F.max("n").alias("most"), F.sum("slots").alias("all"), F.bool_or(~F.col("words").eqNullSafe(F.col("found"))).alias("other"))
     replaced = [F.sum(F.when(F.col("other"), F.col(c))) for c in ("most", "all")]
     agreeing = values.groupBy("key", "item", "share").agg(F.coalesce(replaced[0] / replaced[1], F.lit(1.0)).alias("agreeing"))
     return agreeing.where(F.col("agreeing") >= AGREEING).select(

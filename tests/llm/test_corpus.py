@@ -177,3 +177,11 @@ def test_questions_with_other_values_are_found(spark):
         (3, None), (None, ask.format("Maria", 30, "Klaus", "Maria"))], "doc_id long, text string")
     assert [(r.doc_id, r.item_id) for r in templates.contaminated(docs, benchmark).collect()] == [(1, 7)]
     assert {r.doc_id for r in templates.drop_contaminated(docs, benchmark).collect()} == {2, 3, None}
+
+
+def test_questions_are_found_behind_similar_phrases(spark):
+    ask = "On a farm there were {} brown hens in the yard and nobody knew where they slept at night."
+    benchmark = spark.createDataFrame([(7, ask.format(30))], "item_id int, text string")
+    text = "We saw that there were 12 brown hens in the barn. There were 14 brown hens in the yard too. " + ask.format(30)
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    assert [(r.doc_id, r.share, r.agreeing) for r in templates.contaminated(docs, benchmark).collect()] == [(1, 1.0, 1.0)]
