@@ -37,7 +37,7 @@ UNITS = frozenset("% mm cm m km in ft yd mi mg g kg t lb oz ml cl l s sec min h
                   "second seconds minute minutes hour hours day days week weeks month months year years "
                   "degree degrees percent dollar dollars euro euros cent cents".split())
 #: Flags in the low bits of a word's code.
-ENDS, NAME, NUMERIC, UNIT = 1, 2, 4, 8
+ENDS, NAME, NUMERIC, UNIT, MARKED = 1, 2, 4, 8, 16
 SLOTS = {NAME: np.uint64(1 << 8), NUMERIC: np.uint64(2 << 8), UNIT: np.uint64(3 << 8)}
 
 
@@ -48,16 +48,19 @@ class _Codes(dict):
         plain = word.strip(MARKS)
         low = plain.lower() or word
         flags = ENDS * (word[-1] in ".!?:") | NAME * plain.istitle() | UNIT * (low in UNITS)
-        flags |= NUMERIC * bool(NUMBER.fullmatch(low))
+        flags |= NUMERIC * bool(NUMBER.fullmatch(low)) | MARKED * (word[-1] in MARKS)
         self[word] = code = xxhash.xxh3_64_intdigest(low) & ~0xFFF | flags
         return code
 
 
-def template_windows(docs: list[str], codes: _Codes) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[str]]:
-    """The document number, first word and digest of every window, and all words one after another.
+def template_windows(docs: list[str], codes: _Codes, begins: bool = True) -> tuple[list[str], list[tuple[np.ndarray, ...]]]:
+    """All words one after another, and the windows with each word on its own and with the words of a name as one.
 
-    A capitalised word is a name unless it starts a sentence; a unit counts as
-    one only behind a number. Windows with fewer than two other words are left out.
+    For both there are the text number, place and digest of every window and the
+    first word at each place. A capitalised word is a name unless it starts a
+    sentence, which the first word of a text does if it ``begins`` there; a unit
+    counts as one only behind a number. Windows with fewer than two other words
+    are left out.
     """
     split = [x.split() for x in docs]
     words = [word for x in split for word in x]
@@ -66,45 +69,68 @@ def template_windows(docs: list[str], codes: _Codes) -> tuple[np.ndarray, np.nda
     if len(codes) > REMEMBERED_WORDS:
         codes.clear()
     if len(words) < WINDOW:
-        return owner[:0], owner[:0], code[:0], words
-    flags, slot = code & np.uint64(15), np.zeros(len(words), bool)
-    starts = np.concatenate([[True], (flags[:-1] & ENDS > 0) | (owner[1:] != owner[:-1])])
+        return words, []
+    flags, slot = code & np.uint64(31), np.zeros(len(words), bool)
+    new = np.concatenate([[True], owner[1:] != owner[:-1]])
+    starts = np.where(new, begins, np.concatenate([[False], flags[:-1] & ENDS > 0]))
     behind = np.concatenate([[False], flags[:-1] & NUMERIC > 0])
-    template = code & ~np.uint64(15)
+    template = code & ~np.uint64(31)
     for kind, chosen in ((NAME, ~starts), (UNIT, behind), (NUMERIC, True)):
         chosen = (flags & kind > 0) & chosen
         template[chosen], slot = SLOTS[kind], slot | chosen
-    n = len(words) - WINDOW + 1
-    digest, plain = np.zeros(n, np.uint64), np.zeros(n, np.int8)
-    for k in range(WINDOW):
-        digest = (digest ^ template[k : k + n]) * np.uint64(0x9E3779B97F4A7C15)
-        digest ^= digest >> np.uint64(29)
-        plain += ~slot[k : k + n]
-    whole = np.flatnonzero((owner[:n] == owner[WINDOW - 1 :]) & (plain >= PLAIN))
-    return owner[whole], whole, digest[whole], words
+    name = template == SLOTS[NAME]
+    further = np.concatenate([[False], name[1:] & name[:-1] & ~new[1:] & (flags[:-1] & MARKED == 0)])
+    found = []
+    for first in (np.arange(len(words)), np.flatnonzero(~further)):
+        of, at, filled = owner[first], template[first], slot[first]
+        n = max(0, len(first) - WINDOW + 1)
+        digest, plain = np.zeros(n, np.uint64), np.zeros(n, np.int8)
+        for k in range(WINDOW):
+            digest = (digest ^ at[k : k + n]) * np.uint64(0x9E3779B97F4A7C15)
+            digest ^= digest >> np.uint64(29)
+            plain += ~filled[k : k + n]
+        whole = np.flatnonzero((of[:n] == of[WINDOW - 1 :]) & (plain >= PLAIN))
+        found.append((of[whole], whole, digest[whole], np.append(first, len(words))))
+    return words, found
 
 
 def _windows(texts_: DataFrame, key: str, text: str, bits: np.ndarray | None = None) -> DataFrame:
-    """``key``, ``digest`` and ``words`` of the windows that may be in the filter ``bits``, once for all different words."""
+    """``key``, ``form``, ``digest`` and ``words`` of windows, once for all different words.
+
+    With a filter ``bits``, these are the windows that may be in it, all of one
+    form. Without, a text has a form for each way to read it: with the words of a
+    name apart or as one, and with its first word starting a sentence or not.
+    """
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes = _Codes()
         for batch in slices(batches, "text", 4 << 20):
-            owner, at, digest, words = template_windows(list(texts(batch, "text")), codes)
-            if bits is not None:
-                place = digest % np.uint64(FILTER_BITS)
-                passed = bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1 > 0
-                owner, at, digest = owner[passed], at[passed], digest[passed]
-            lists = (tuple(x.strip(MARKS).lower() for x in words[k : k + WINDOW]) for k in at.tolist())
-            rows = list(dict.fromkeys(zip(owner.tolist(), digest.view(np.int64).tolist(), lists)))
-            owners, digests, values = zip(*rows) if rows else ((), (), ())
+            docs, rows, known = list(texts(batch, "text")), {}, set()
+            for begins in (True, False) if bits is None else (True,):
+                words, readings = template_windows(docs, codes, begins)
+                for joined, (owner, at, digest, first) in enumerate(readings):
+                    if bits is not None:
+                        place = digest % np.uint64(FILTER_BITS)
+                        passed = bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1 > 0
+                        if joined:  # the others are the same as before
+                            passed &= first[at + WINDOW] - first[at] > WINDOW
+                        owner, at, digest = owner[passed], at[passed], digest[passed]
+                    form = 0 if bits is not None else 2 * (not begins) + joined
+                    plain = lambda k: " ".join(x.strip(MARKS).lower() for x in words[first[k] : first[k + 1]])
+                    lists = (tuple(map(plain, range(k, k + WINDOW))) for k in at.tolist())
+                    for n, mark, values in zip(owner.tolist(), digest.view(np.int64).tolist(), lists):
+                        rows.setdefault((n, form), {})[mark, values] = None
+            if bits is None:  # most texts read the same in several ways
+                rows = {k: x for k, x in rows.items() if (y := (k[0], frozenset(x))) not in known and not known.add(y)}
+            flat = [(n, form, *x) for (n, form), windows in rows.items() for x in windows]
+            owners, forms, digests, values = zip(*flat) if flat else ((), (), (), ())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("key").take(pa.array(owners, pa.int64())), pa.array(digests, pa.int64()),
-                 pa.array(values, pa.list_(pa.string()))], ["key", "digest", "words"])
+                [batch.column("key").take(pa.array(owners, pa.int64())), pa.array(forms, pa.int32()), pa.array(digests, pa.int64()),
+                 pa.array(values, pa.list_(pa.string()))], ["key", "form", "digest", "words"])
 
     kind = texts_.schema[key].dataType.simpleString()
     rows = texts_.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    return rows.mapInArrow(found, f"key {kind}, digest long, words array<string>")
+    return rows.mapInArrow(found, f"key {kind}, form int, digest long, words array<string>")
 
 
 def _filter(windows: DataFrame) -> np.ndarray:
@@ -131,26 +157,26 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", tex
     repeated ones count once.
     """
     asked = _windows(benchmark.where(F.col(item).isNotNull()), item, question)
-    asked = cut_lineage(asked.groupBy("key", "digest").agg(F.min("words").alias("words")), "questions")
-    sizes = asked.groupBy(F.col("key").alias("item")).agg(F.count(F.lit(1)).alias("windows"))
-    seen = _windows(docs.where(F.col(key).isNotNull()), key, text, _filter(asked)).withColumnRenamed("words", "found")
-    pairs = seen.join(asked.withColumnRenamed("key", "item"), "digest").dropDuplicates(["key", "item", "digest", "found"])
+    asked = cut_lineage(asked.groupBy("key", "form", "digest").agg(F.min("words").alias("words")), "questions")
+    sizes = asked.groupBy(F.col("key").alias("item"), "form").agg(F.count(F.lit(1)).alias("windows"))
+    seen = _windows(docs.where(F.col(key).isNotNull()), key, text, _filter(asked)).select("key", "digest", F.col("words").alias("found"))
+    pairs = seen.join(asked.withColumnRenamed("key", "item"), "digest").dropDuplicates(["key", "item", "form", "digest", "found"])
     pairs = cut_lineage(pairs, "shared-windows")
-    held = pairs.groupBy("key", "item").agg(F.count_distinct("digest").alias("n")).join(sizes, "item")
-    held = held.select("key", "item", (F.col("n") / F.col("windows")).alias("share")).where(F.col("share") >= SHARE)
-
-    values = pairs.join(held, ["key", "item"]).select(
-        "key", "item", "share", "digest", F.posexplode(F.arrays_zip("words", "found")).alias("slot", "v"))
-    values = values.groupBy("key", "item", "share", "digest", "slot", "v.words").agg(F.collect_set("v.found").alias("choices"))
-    values = values.select("key", "item", "share", "words", F.posexplode("choices").alias("nth", "found"))
-    values = values.groupBy("key", "item", "share", "words", "found").agg(
+    held = pairs.groupBy("key", "item", "form").agg(F.count_distinct("digest").alias("n")).join(sizes, ["item", "form"])
+    held = held.select("key", "item", "form", (F.col("n") / F.col("windows")).alias("share")).where(F.col("share") >= SHARE)
+
+    values = pairs.join(held, ["key", "item", "form"]).select(
+        "key", "item", "form", "share", "digest", F.posexplode(F.arrays_zip("words", "found")).alias("slot", "v"))
+    values = values.groupBy("key", "item", "form", "share", "digest", "slot", "v.words").agg(F.collect_set("v.found").alias("choices"))
+    values = values.select("key", "item", "form", "share", "words", F.posexplode("choices").alias("nth", "found"))
+    values = values.groupBy("key", "item", "form", "share", "words", "found").agg(
         F.count(F.lit(1)).alias("n"), F.count_if(F.col("nth") == 0).alias("slots"))
-    values = values.groupBy("key", "item", "share", "words").agg(
+    values = values.groupBy("key", "item", "form", "share", "words").agg(
         F.max("n").alias("most"), F.sum("slots").alias("all"), F.bool_or(~F.col("words").eqNullSafe(F.col("found"))).alias("other"))
     replaced = [F.sum(F.when(F.col("other"), F.col(c))) for c in ("most", "all")]
-    agreeing = values.groupBy("key", "item", "share").agg(F.coalesce(replaced[0] / replaced[1], F.lit(1.0)).alias("agreeing"))
-    return agreeing.where(F.col("agreeing") >= AGREEING).select(
-        F.col("key").alias(key), F.col("item").alias(item), "share", "agreeing")
+    agreeing = values.groupBy("key", "item", "form", "share").agg(F.coalesce(replaced[0] / replaced[1], F.lit(1.0)).alias("agreeing"))
+    best = agreeing.where(F.col("agreeing") >= AGREEING).groupBy("key", "item").agg(F.max(F.struct("share", "agreeing")).alias("best"))
+    return best.select(F.col("key").alias(key), F.col("item").alias(item), "best.share", "best.agreeing")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

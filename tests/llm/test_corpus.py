@@ -185,3 +185,11 @@ def test_questions_are_found_behind_similar_phrases(spark):
     text = "We saw that there were 12 brown hens in the barn. There were 14 brown hens in the yard too. " + ask.format(30)
     docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
     assert [(r.doc_id, r.share, r.agreeing) for r in templates.contaminated(docs, benchmark).collect()] == [(1, 1.0, 1.0)]
+
+
+def test_questions_are_found_with_longer_names_and_behind_headings(spark):
+    ask = "How many apples did {0} buy when the shop had only nine left and {0} was hungry?"
+    benchmark = spark.createDataFrame([(7, ask.format("Maria")), (8, "Which river flows through the old town?")], "item_id int, text string")
+    docs = spark.createDataFrame([(1, ask.format("Anna Lena")), (2, "Exercise two\nWhich river flows through the old town?")],
+                                 "doc_id long, text string")
+    assert {(r.doc_id, r.item_id, r.share) for r in templates.contaminated(docs, benchmark).collect()} == {(1, 7, 1.0), (2, 8, 1.0)}
