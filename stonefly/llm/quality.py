@@ -26,6 +26,8 @@ TRAINING_DOCUMENTS = 8_000
 QUANTILE, MARGIN = 0.99, 0.5
 #: Trusted documents that a language needs for a threshold of its own.
 LEAST_TRUSTED = 30
+#: Bytes of text turned into n-grams at once; longer texts are read in parts.
+PART_BYTES = 1 << 20
 #: Bytes of typical text added to each document, so that few bytes alone never condemn one.
 TYPICAL_BYTES = 200
 
@@ -74,25 +76,33 @@ def bits(model: list[Grams], keys: np.ndarray) -> np.ndarray:
     return -np.log2(chance)
 
 
-def _grams(batch: pa.RecordBatch, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """The n-gram that ends at each byte and the length of each text; texts start behind line feeds."""
+def _grams(batch: pa.RecordBatch, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The n-gram that ends at each byte, and how many of them each text has, part by part.
+
+    Only a text longer than a part, which has a batch of its own, gives several
+    parts. Texts start behind line feeds, later parts behind the bytes before them.
+    """
     values = encoded(batch, "text")
-    data = np.frombuffer((b"\n" * (order - 1)).join([b"", *values]), np.uint8).astype(np.uint64)
-    keys = np.zeros(len(data), np.uint64)
-    for k in range(order):
-        keys[k:] |= data[: len(data) - k] << np.uint64(8 * k)
-    sizes = np.array([len(x) for x in values])
-    text = np.repeat(np.arange(1, len(sizes) + 1) * (order - 1), sizes)
-    return keys[np.arange(len(text)) + text], sizes
+    for start in range(0, max(1, *map(len, values)), PART_BYTES):
+        before = [b"\n" * (order - 1) if not start else value[start - order + 1 : start] for value in values]
+        found = [head + value[start : start + PART_BYTES] for head, value in zip(before, values)]
+        data = np.frombuffer(b"".join(found), np.uint8).astype(np.uint64)
+        keys = np.zeros(len(data), np.uint64)
+        for k in range(order):
+            keys[k:] |= data[: len(data) - k] << np.uint64(8 * k)
+        sizes = np.array([len(value) - order + 1 for value in found])
+        text = np.repeat(np.arange(1, len(sizes) + 1) * (order - 1), sizes)
+        yield keys[np.arange(len(text)) + text], sizes
 
 
 def train(docs: DataFrame, text: str = "text", order: int = ORDER) -> list[Grams] | None:
     """Train on all texts of ``docs``, which should be a bounded sample; None if they have no bytes."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            keys, number = np.unique(_grams(batch, order)[0], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(number)], ["gram", "n"])
+        for batch in slices(batches, "text", PART_BYTES):
+            for found, _ in _grams(batch, order):
+                keys, number = np.unique(found, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(number)], ["gram", "n"])
 
     counts = docs.select(F.col(text).alias("text")).mapInArrow(counted, "gram long, n long")
     found = counts.groupBy("gram").agg(F.sum("n").alias("n")).toArrow()
@@ -107,13 +117,15 @@ def surprise(docs: DataFrame, model: list[Grams], keep: list[str], text: str = "
     """The columns ``keep`` with each text's ``bytes`` and the ``bits`` that the model needs for it."""
 
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            keys, sizes = _grams(batch, len(model))
-            known, place = np.unique(keys, return_inverse=True)  # the same n-grams come again and again
-            total = np.concatenate([[0.0], np.cumsum(bits(model, known)[place])])
-            ends = np.cumsum(sizes)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("row"), pa.array(sizes), pa.array(total[ends] - total[ends - sizes])], ["row", "bytes", "bits"])
+        for batch in slices(batches, "text", PART_BYTES):
+            length, needed = np.zeros(batch.num_rows, np.int64), np.zeros(batch.num_rows)
+            for keys, sizes in _grams(batch, len(model)):
+                known, place = np.unique(keys, return_inverse=True)  # the same n-grams come again and again
+                total = np.concatenate([[0.0], np.cumsum(bits(model, known)[place])])
+                ends = np.cumsum(sizes)
+                length += sizes
+                needed += total[ends] - total[ends - sizes]
+            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(length), pa.array(needed)], ["row", "bytes", "bits"])
 
     rows = docs.select(F.struct(*keep).alias("row"), F.col(text).alias("text"))
     kind = rows.schema["row"].dataType.simpleString()
