@@ -17,9 +17,11 @@ import hashlib
 import os
 import re
 import uuid
+from array import array
+from bisect import bisect_left
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import accumulate, chain
 from typing import NamedTuple
 
 import numpy as np
@@ -34,7 +36,7 @@ BYTE_TOKENIZER, PIECE_TOKENIZER = "byte_bpe_50k.json", "piece_bpe_32k.model"
 #: Bytes of a long text that one task row describes; shorter texts stay whole.
 STRETCH_BYTES = 1 << 15
 #: Text whose links are counted together, neighbouring fragments joined in one step, and units a worker remembers.
-BLOCK_BYTES, FAN, REMEMBERED = 8 << 20, 16, 150_000
+BLOCK_BYTES, FAN, REMEMBERED = 8 << 20, 16, 300_000
 
 _TOKENS = "struct<start_a: long, a: array<int>, start_b: long, b: array<int>>"
 _STRETCH = f"text_id string, place long, prefix {_TOKENS}, suffix {_TOKENS}, closed array<{_TOKENS}>"
@@ -65,25 +67,24 @@ class Fragment(NamedTuple):
 class Sizes(NamedTuple):
     """The bytes of every token id of both tokenizers."""
 
-    a: np.ndarray
-    b: np.ndarray
+    a: list[int]
+    b: list[int]
 
-    def ends(self, tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
-        return (tokens.start_a + np.cumsum(self.a[np.array(tokens.a, np.int64)]),
-                tokens.start_b + np.cumsum(self.b[np.array(tokens.b, np.int64)]))
+    def places(self, tokens: Tokens) -> tuple[list[int], list[int]]:
+        """Where the tokens start, and where the last one ends."""
+        return (list(accumulate(map(self.a.__getitem__, tokens.a), initial=tokens.start_a)),
+                list(accumulate(map(self.b.__getitem__, tokens.b), initial=tokens.start_b)))
 
     def split(self, tokens: Tokens) -> tuple[Tokens, Tokens | None, Tokens | None]:
         """The tokens before the first common end, between it and the last one, and behind that; None, None without any."""
-        ends_a, ends_b = self.ends(tokens)
-        common = np.intersect1d(np.append(ends_a, tokens.start_a), np.append(ends_b, tokens.start_b))
-        if not len(common):
+        a, b = self.places(tokens)
+        common = set(a) & set(b)
+        if not common:
             return tokens, None, None
-        low, high = common[0], common[-1]
-        a = [0 if x == tokens.start_a else int(np.searchsorted(ends_a, x)) + 1 for x in (low, high)]
-        b = [0 if x == tokens.start_b else int(np.searchsorted(ends_b, x)) + 1 for x in (low, high)]
-        return (Tokens(tokens.start_a, tokens.a[: a[0]], tokens.start_b, tokens.b[: b[0]]),
-                Tokens(int(low), tokens.a[a[0] : a[1]], int(low), tokens.b[b[0] : b[1]]),
-                Tokens(int(high), tokens.a[a[1] :], int(high), tokens.b[b[1] :]))
+        low, high = min(common), max(common)
+        i, j, k, m = bisect_left(a, low), bisect_left(a, high), bisect_left(b, low), bisect_left(b, high)
+        return (Tokens(tokens.start_a, tokens.a[:i], tokens.start_b, tokens.b[:k]), Tokens(low, tokens.a[i:j], low, tokens.b[k:m]),
+                Tokens(high, tokens.a[j:], high, tokens.b[m:]))
 
     def describe(self, tokens: Tokens) -> tuple[Fragment, Tokens | None]:
         """A stretch's fragment and its closed part."""
@@ -97,34 +98,36 @@ class Sizes(NamedTuple):
         before, closed, after = self.split(middle)
         return Fragment(left.prefix if left.suffix else before, right.suffix or after), closed
 
-    def groups(self, tokens: Tokens) -> tuple[str, list[tuple[int, int]], int]:
-        """The groups of a closed part as text, the pairs of linked ids with repeats, and the number of groups."""
-        (ends_a, ends_b), written, links = (x.tolist() for x in self.ends(tokens)), [], []
-        i = j = first_a = first_b = 0
-        while i < len(ends_a):
-            links.append((tokens.a[i], tokens.b[j]))
-            end_a, end_b = ends_a[i], ends_b[j]
-            i += end_a <= end_b
-            j += end_b <= end_a
-            if end_a == end_b:
-                written.append(f"{','.join(map(str, tokens.a[first_a:i]))}|{','.join(map(str, tokens.b[first_b:j]))}")
+    def align(self, a: list[int], b: list[int]) -> Unit:
+        """Groups and links of tokens that start and end together."""
+        size_a, size_b = self.a, self.b
+        written, links = [], array("q")
+        i = j = first_a = first_b = ahead = 0  # ahead: bytes by which the tokens of A are longer so far
+        while i < len(a):
+            links.append(a[i] << 32 | b[j])
+            rest = ahead + size_a[a[i]] - size_b[b[j]]
+            if rest <= 0:
+                i, ahead = i + 1, ahead + size_a[a[i]]
+            if rest >= 0:
+                ahead, j = ahead - size_b[b[j]], j + 1
+            if not rest:
+                written.append(f"{','.join(map(str, a[first_a:i]))}|{','.join(map(str, b[first_b:j]))}")
                 first_a, first_b = i, j
-        return ";".join(written), links, len(written)
+        return Unit(len(a), len(b), len(written), links.tobytes(), ";".join(written))
 
 
 class Unit(NamedTuple):
-    """The token ids of a unit, its groups as text, their number, and its pairs of linked ids, A's in the upper half."""
+    """Aligned tokens: how many, their groups, the pairs of linked ids as 64-bit integers with A's above, and the groups as text."""
 
-    a: list[int]
-    b: list[int]
-    written: str
+    a: int
+    b: int
     groups: int
-    links: np.ndarray
-    sound: bool
+    links: bytes
+    written: str | None
 
 
-def _codes(links: list[tuple[int, int]]) -> np.ndarray:
-    return np.array([a << 32 | b for a, b in links], np.int64)
+#: Stands for a text that a tokenizer doesn't give back.
+_UNSOUND = Unit(0, 0, 0, b"", None)
 
 
 class Units(dict):
@@ -144,17 +147,20 @@ class Units(dict):
         self.bytes_a = [bytes(map(letters.__getitem__, name)) if set(name) <= letters.keys() else name.encode() for name, _ in names]
         pieces = [self.second.id_to_piece(k) for k in range(self.second.get_piece_size())]
         self.bytes_b = [bytes([int(p[1:-1], 16)]) if self.second.is_byte(k) else p.replace("▁", " ").encode() for k, p in enumerate(pieces)]
-        self.sizes = Sizes(np.array([len(x) for x in self.bytes_a]), np.array([len(x) for x in self.bytes_b]))
+        self.sizes = Sizes([len(x) for x in self.bytes_a], [len(x) for x in self.bytes_b])
+
+    def encode(self, units: list[str]) -> Iterator[tuple[list[int], list[int], bool]]:
+        """The ids of each unit behind a space in both tokenizers, and whether both give its bytes back."""
+        first = self.first.encode_batch([" " + unit for unit in units], add_special_tokens=False)
+        for unit, found, b in zip(units, first, self.second.encode(units, num_threads=1)):
+            a = found.ids
+            yield a, b, b"".join([self.bytes_a[k] for k in a]) == b" " + unit.encode() == b"".join([self.bytes_b[k] for k in b])
 
     def learn(self, units: set[str]) -> None:
-        """Tokenize units behind a space and align them."""
+        """Align the units that aren't known yet."""
         new = [unit for unit in units if unit not in self]
-        for unit, first, b in zip(new, self.first.encode_batch([" " + u for u in new], add_special_tokens=False),
-                                  self.second.encode(new, num_threads=1)):
-            a, whole = first.ids, b" " + unit.encode()
-            sound = b"".join([self.bytes_a[k] for k in a]) == whole == b"".join([self.bytes_b[k] for k in b])
-            written, links, number = self.sizes.groups(Tokens(0, a, 0, b)) if sound else ("", [], 0)
-            self[unit] = Unit(a, b, written, number, _codes(links), sound)
+        for unit, (a, b, sound) in zip(new, self.encode(new)):
+            self[unit] = self.sizes.align(a, b) if sound else _UNSOUND
 
 
 @lru_cache(maxsize=1)
@@ -209,17 +215,17 @@ class Block:
 
     def stored(self) -> pa.RecordBatch:
         """Write the rows to the shared folder and ask for the counts of their pairs; pair -1 only names the block."""
-        sizes, links = np.array([len(x) for x in self.rows]), [u.links for u in self.units]
+        sizes, links = np.array([len(x) for x in self.rows]), np.frombuffer(b"".join([u.links for u in self.units]), np.int64)
         numbers = np.concatenate([*self.rows, np.zeros(0, np.int32)])
         often = np.bincount(numbers, np.repeat(self.weights, sizes), len(self.units)).astype(np.int64)
-        lengths = np.array([len(x) for x in links], np.int64)
-        pairs, place = np.unique(np.concatenate([*links, np.zeros(0, np.int64)]), return_inverse=True)
+        lengths = np.array([len(u.links) // 8 for u in self.units], np.int64)
+        pairs, place = np.unique(links, return_inverse=True)
         counts = np.bincount(place, np.repeat(often, lengths), len(pairs)).astype(np.int64)
         keys, sink = pa.Table.from_batches(self.keys).combine_chunks(), pa.BufferOutputStream()
         with pa.ipc.new_stream(sink, keys.schema) as stream:
             stream.write_table(keys)
         store_arrays(f"{self.folder}/{self.number}", sizes=sizes, numbers=numbers.astype(np.int32), place=place.astype(np.int32), lengths=lengths,
-                     pairs=pairs, known=np.array([[len(u.a), len(u.b), u.groups] for u in self.units], np.int64).reshape(-1, 3),
+                     pairs=pairs, known=np.array([u[:3] for u in self.units], np.int64).reshape(-1, 3),
                      keys=np.frombuffer(sink.getvalue(), np.uint8))
         return pa.RecordBatch.from_arrays(
             [pa.array(np.full(len(pairs) + 1, self.number)), pa.array(np.append(pairs, -1)), pa.array(np.append(counts, 0))], ["block", "pair", "n"])
@@ -279,12 +285,13 @@ def align(docs: DataFrame, byte_tokenizer: str | None = None, piece_tokenizer: s
                 units.learn(set(chain.from_iterable(parts)))
                 digests = []
                 for part in parts:
-                    if not all(units[u].sound for u in part):
+                    written = [units[u].written for u in part]
+                    if None in written:
                         part = []
                     new = [u for u in dict.fromkeys(part) if u not in block.known]
                     block.known.update(zip(new, range(len(block.units), len(block.units) + len(new))))
                     block.add([units[u] for u in new], np.fromiter(map(block.known.__getitem__, part), np.int32, len(part)), 1)
-                    digests.append(hashlib.sha256(";".join([units[u].written for u in part]).encode()).hexdigest() if part else "")
+                    digests.append(hashlib.sha256(";".join(written).encode()).hexdigest() if part else "")
                 block.keys.append(pa.RecordBatch.from_arrays([batch.column("key"), pa.array(digests, pa.string())], ["key", "groups"]))
                 size += batch.nbytes
             if block.keys and (batch is None or size >= BLOCK_BYTES):
@@ -301,9 +308,9 @@ def align(docs: DataFrame, byte_tokenizer: str | None = None, piece_tokenizer: s
             if batch is not None:
                 written = []
                 for run, copies in zip(batch.column("run").to_pylist(), batch.column("copies").to_pylist()):
-                    text, links, number = sizes.groups(Tokens(**run))
-                    written.append(text)
-                    block.add([Unit(run["a"], run["b"], "", number, _codes(links), True)], np.array([len(block.units)], np.int32), copies)
+                    unit = sizes.align(run["a"], run["b"])
+                    written.append(unit.written)
+                    block.add([unit._replace(written="")], np.array([len(block.units)], np.int32), copies)
                 block.keys.append(pa.RecordBatch.from_arrays(
                     [batch.column("text_id"), batch.column("start"), pa.array(written, pa.string())], ["text_id", "start", "groups"]))
                 size += batch.nbytes
@@ -350,16 +357,14 @@ def _long_runs(rows: DataFrame, kind: str, first: str, second: bytes, size: int)
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         units = _units(first, second)
         for row in chain.from_iterable(b.slice(k, 16).to_pylist() for b in batches for k in range(0, b.num_rows, 16)):
-            parts = units_of(row["part"][1:].decode())
-            if len(units) > REMEMBERED:
-                units.clear()
-            units.learn(set(parts))
+            encoded = list(units.encode(units_of(row["part"][1:].decode())))
             chosen = []
-            for ids, size in (([x for u in parts for x in units[u].a], units.sizes.a), ([x for u in parts for x in units[u].b], units.sizes.b)):
-                starts = row["start"] + np.concatenate([[0], np.cumsum(size[np.array(ids, np.int64)])])
-                low, high = np.searchsorted(starts, [row["low"], row["high"]])
-                chosen += [int(starts[min(low, len(ids))]), ids[low:high]]
-            sound = all(units[u].sound for u in parts)
+            for side, size in enumerate(units.sizes):
+                ids = [x for unit in encoded for x in unit[side]]
+                starts = list(accumulate(map(size.__getitem__, ids), initial=row["start"]))
+                low, high = bisect_left(starts, row["low"]), bisect_left(starts, row["high"])
+                chosen += [starts[min(low, len(ids))], ids[low:high]]
+            sound = all(unit[2] for unit in encoded)
             fragment, closed = units.sizes.describe(Tokens(*chosen)) if sound else (Fragment(Tokens(0, [], 0, []), None), None)
             yield _rows([(row["text_id"], row["place"], fragment, [closed] if closed else [])], sound)
 

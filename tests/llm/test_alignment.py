@@ -74,7 +74,7 @@ def test_alignment_equals_comparing_whole_texts(spark, tokenizers):
 
 def test_fragments_join_in_any_order():
     rng = random.Random(5)
-    sizes = alignment.Sizes(np.array([1, 2, 3, 5, 8]), np.array([1, 2, 4, 7]))
+    sizes = alignment.Sizes([1, 2, 3, 5, 8], [1, 2, 4, 7])
     for _ in range(200):
         total = rng.randint(1, 60)
         starts, ids = [], []
@@ -84,7 +84,7 @@ def test_fragments_join_in_any_order():
                 k = rng.choice([k for k, s in enumerate(size) if place + s <= total])
                 at.append(place)
                 chosen.append(k)
-                place += int(size[k])
+                place += size[k]
             starts.append(at + [total])
             ids.append(chosen)
         cuts = [0, *sorted(rng.choices(range(total + 1), k=5)), total]
@@ -100,5 +100,5 @@ def test_fragments_join_in_any_order():
             k = rng.randrange(len(parts) - 1)
             fragment, closed = sizes.join(parts[k][0], parts[k + 1][0])
             parts[k : k + 2] = [(fragment, parts[k][1] + ([closed] if closed else []) + parts[k + 1][1])]
-        runs = [sizes.groups(t)[0] for t in sorted(parts[0][1], key=lambda t: t.start_a) if t.a]
-        assert ";".join(runs) == sizes.groups(alignment.Tokens(0, ids[0], 0, ids[1]))[0]
+        runs = [sizes.align(t.a, t.b).written for t in sorted(parts[0][1], key=lambda t: t.start_a) if t.a]
+        assert ";".join(runs) == sizes.align(*ids).written
