@@ -19,9 +19,10 @@ import re
 import uuid
 from array import array
 from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate, chain
+from itertools import accumulate, chain, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -34,7 +35,7 @@ from stonefly.session import cut_lineage, cut_lineage_observed, read_table, work
 
 BYTE_TOKENIZER, PIECE_TOKENIZER = "byte_bpe_50k.json", "piece_bpe_32k.model"
 #: Bytes of a long text that one task row describes; shorter texts stay whole.
-STRETCH_BYTES = 1 << 15
+STRETCH_BYTES = 1 << 17
 #: Text whose links are counted together, neighbouring fragments joined in one step, and units a worker remembers.
 BLOCK_BYTES, FAN, REMEMBERED = 8 << 20, 16, 300_000
 
@@ -102,16 +103,21 @@ class Sizes(NamedTuple):
         """Groups and links of tokens that start and end together."""
         size_a, size_b = self.a, self.b
         written, links = [], array("q")
-        i = j = first_a = first_b = ahead = 0  # ahead: bytes by which the tokens of A are longer so far
+        i = j = first_a = first_b = 0
+        rest_a = rest_b = 0  # what is left of the current tokens
         while i < len(a):
+            rest_a, rest_b = rest_a or size_a[a[i]], rest_b or size_b[b[j]]
             links.append(a[i] << 32 | b[j])
-            rest = ahead + size_a[a[i]] - size_b[b[j]]
-            if rest <= 0:
-                i, ahead = i + 1, ahead + size_a[a[i]]
-            if rest >= 0:
-                ahead, j = ahead - size_b[b[j]], j + 1
-            if not rest:
-                written.append(f"{','.join(map(str, a[first_a:i]))}|{','.join(map(str, b[first_b:j]))}")
+            if rest_a < rest_b:
+                i, rest_a, rest_b = i + 1, 0, rest_b - rest_a
+            elif rest_a > rest_b:
+                j, rest_a, rest_b = j + 1, rest_a - rest_b, 0
+            else:
+                i, j, rest_a, rest_b = i + 1, j + 1, 0, 0
+                if i - first_a == j - first_b == 1:
+                    written.append(f"{a[first_a]}|{b[first_b]}")
+                else:
+                    written.append(f"{','.join(map(str, a[first_a:i]))}|{','.join(map(str, b[first_b:j]))}")
                 first_a, first_b = i, j
         return Unit(len(a), len(b), len(written), links.tobytes(), ";".join(written))
 
@@ -141,20 +147,16 @@ class Units(dict):
         self.first = Tokenizer.from_str(byte_tokenizer)
         self.first.encode_special_tokens = True  # their names in texts are plain text
         self.second = sentencepiece.SentencePieceProcessor(model_proto=piece_tokenizer)
-        printed = [*range(33, 127), *range(161, 173), *range(174, 256)]  # bytes that stand for themselves in tokens
-        letters = {chr(b): b for b in printed} | {chr(256 + k): b for k, b in enumerate(b for b in range(256) if b not in printed)}
-        names = sorted(self.first.get_vocab().items(), key=lambda x: x[1])
-        self.bytes_a = [bytes(map(letters.__getitem__, name)) if set(name) <= letters.keys() else name.encode() for name, _ in names]
+        letters = sorted(self.first.get_vocab(), key=self.first.get_vocab().get)  # each stands for one byte
         pieces = [self.second.id_to_piece(k) for k in range(self.second.get_piece_size())]
         self.bytes_b = [bytes([int(p[1:-1], 16)]) if self.second.is_byte(k) else p.replace("▁", " ").encode() for k, p in enumerate(pieces)]
-        self.sizes = Sizes([len(x) for x in self.bytes_a], [len(x) for x in self.bytes_b])
+        self.sizes = Sizes([len(x) for x in letters], [len(x) for x in self.bytes_b])
 
     def encode(self, units: list[str]) -> Iterator[tuple[list[int], list[int], bool]]:
-        """The ids of each unit behind a space in both tokenizers, and whether both give its bytes back."""
+        """The ids of each unit behind a space in both tokenizers, and whether the second gives its bytes back, as the first always does."""
         first = self.first.encode_batch([" " + unit for unit in units], add_special_tokens=False)
         for unit, found, b in zip(units, first, self.second.encode(units, num_threads=1)):
-            a = found.ids
-            yield a, b, b"".join([self.bytes_a[k] for k in a]) == b" " + unit.encode() == b"".join([self.bytes_b[k] for k in b])
+            yield found.ids, b, b"".join([self.bytes_b[k] for k in b]) == b" " + unit.encode()
 
     def learn(self, units: set[str]) -> None:
         """Align the units that aren't known yet."""
@@ -202,7 +204,8 @@ class Block:
 
     def __init__(self, folder: str):
         self.folder, self.number = folder, uuid.uuid4().int >> 65
-        self.known: dict[str, int] = {}
+        self.known: dict[str, int] = defaultdict()
+        self.known.default_factory = self.known.__len__
         self.units: list[Unit] = []
         self.rows: list[np.ndarray] = []
         self.keys: list[pa.RecordBatch] = []
@@ -283,15 +286,14 @@ def align(docs: DataFrame, byte_tokenizer: str | None = None, piece_tokenizer: s
                 if len(units) > REMEMBERED:
                     units.clear()
                 units.learn(set(chain.from_iterable(parts)))
+                numbers = [list(map(block.known.__getitem__, part)) for part in parts]
+                block.units += map(units.__getitem__, islice(block.known, len(block.units), None))
                 digests = []
-                for part in parts:
-                    written = [units[u].written for u in part]
-                    if None in written:
-                        part = []
-                    new = [u for u in dict.fromkeys(part) if u not in block.known]
-                    block.known.update(zip(new, range(len(block.units), len(block.units) + len(new))))
-                    block.add([units[u] for u in new], np.fromiter(map(block.known.__getitem__, part), np.int32, len(part)), 1)
-                    digests.append(hashlib.sha256(";".join(written).encode()).hexdigest() if part else "")
+                for row in numbers:
+                    written = [block.units[k].written for k in row]
+                    sound = row and None not in written
+                    block.add([], np.array(row if sound else [], np.int32), 1)
+                    digests.append(hashlib.sha256(";".join(written).encode()).hexdigest() if sound else "")
                 block.keys.append(pa.RecordBatch.from_arrays([batch.column("key"), pa.array(digests, pa.string())], ["key", "groups"]))
                 size += batch.nbytes
             if block.keys and (batch is None or size >= BLOCK_BYTES):
