@@ -8,11 +8,13 @@ one task.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stonefly.functions.util import as_col
+from stonefly.session import cut_lineage
 
 
 def _cols(keys: Sequence[str | Column] | str) -> list[Column]:
@@ -33,7 +35,7 @@ def global_stats(df: DataFrame, col: str, null_cols: Sequence[str] = (), money_s
     ]
     aggs += [F.count_if(F.col(n).isNull()).alias(f"{n}_nulls") for n in null_cols]
     out = df.agg(*aggs)
-    return out.withColumn("mean", (F.col("sum") / F.col("row_count")).cast("double"))
+    return out.withColumn("mean", F.col("sum").cast("double") / F.col("row_count"))
 
 
 def value_counts(df: DataFrame, keys: Sequence[str], name: str = "rows") -> DataFrame:
@@ -200,3 +202,41 @@ def standings(df: DataFrame, side_a: str, side_b: str, winner: str, name: str =
         F.count(F.lit(1)).alias("played"),
         F.count_if(F.col("__w").eqNullSafe(F.col(name))).alias("won"),
     )
+
+
+#: Registers of a sketch as a power of two: the standard error is 0.8 %, so 5 % is never passed in practice.
+SKETCH_PRECISION = 14
+
+
+def daily_sketches(df: DataFrame, day: str, col: str) -> DataFrame:
+    """(day, sketch): a mergeable summary of the different values of ``col`` on each day; rows without a day are left out."""
+    rows = df.select(F.to_date(day).alias("day"), F.col(col).alias("value")).filter("day IS NOT NULL AND value IS NOT NULL")
+    return rows.groupBy("day").agg(F.hll_sketch_agg("value", SKETCH_PRECISION).alias("sketch"))
+
+
+def distinct_between(sketches: DataFrame, first: str, last: str) -> DataFrame:
+    """One row, ``distinct``: how many different values the days from ``first`` to ``last`` have together."""
+    chosen = sketches.filter(F.col("day").between(F.lit(first).cast("date"), F.lit(last).cast("date")))
+    return chosen.agg(F.coalesce(F.hll_sketch_estimate(F.hll_union_agg("sketch")), F.lit(0)).alias("distinct"))
+
+
+def distinct_until(sketches: DataFrame, periods: Sequence[int]) -> DataFrame:
+    """(day, period_days, distinct) for every day from the first to the last: the different values of the days up to it.
+
+    Summaries of 1, 2, 4, ... days are merged from two of half the length. As a
+    value counts once however often it is merged, two of them that overlap make
+    up any period, so each day costs a few merges and not one for each day of the period.
+    """
+    ends = sketches.agg(F.min("day").alias("first"), F.max("day").alias("last")).filter("first IS NOT NULL")
+    days = ends.select(F.explode(F.sequence("first", "last")).alias("day"))
+    merge = lambda rows, later: rows.select(F.explode(F.array("day", F.date_add("day", later))).alias("day"), "sketch").groupBy("day").agg(
+        F.hll_union_agg("sketch").alias("sketch"))
+    found, held, length = [], sketches, 1
+    for period in sorted(periods):
+        while 2 * length <= period:
+            held, length = merge(held, length), 2 * length
+        held = cut_lineage(held, "sketches")
+        whole = merge(held, period - length) if period > length else held
+        found.append(days.join(whole, "day", "left").select(
+            "day", F.lit(period).alias("period_days"), F.coalesce(F.hll_sketch_estimate("sketch"), F.lit(0)).alias("distinct")))
+    return reduce(DataFrame.unionByName, found)

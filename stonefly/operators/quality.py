@@ -9,6 +9,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stonefly.session import cut_lineage
+
 
 @dataclass
 class RowRules:
@@ -68,21 +70,28 @@ def raise_on_violations(report: DataFrame) -> None:
         raise ValueError(f"constraint violations: {detail}")
 
 
-def validate_migration(source: DataFrame, target: DataFrame, condition: Column | str | None = None) -> DataFrame:
-    """(side, row_count, unmatched_rows) comparing shared columns as multisets, NULL equal to NULL."""
+def validate_migration(source: DataFrame, target: DataFrame, condition: Column | str | None = None, buckets: int = 4096) -> DataFrame:
+    """(side, row_count, unmatched_rows) comparing shared columns as multisets, NULL equal to NULL.
+
+    Every row falls in a bucket by its digest, and digests are added up per bucket, for
+    one side with a plus and for the other with a minus, in whatever order rows
+    come. Where the sum isn't 0 the sides differ; only the rows of these buckets are
+    shuffled and compared, again as plus and minus.
+    """
     shared = [c for c in source.columns if c in target.columns]
-    s, t = source.select(*shared), target.select(*shared)
+    s, t = source.select(*shared, F.lit(1).alias("__side")), target.select(*shared, F.lit(-1).alias("__side"))
     if condition is not None:
         s, t = s.filter(condition), t.filter(condition)
-    def side(name: str, a: DataFrame, b: DataFrame) -> DataFrame:
-        # every row counts once towards row_count and, when unmatched, once more towards unmatched_rows
-        marks = a.select(F.lit(1).alias("__n"), F.lit(0).alias("__u")).unionByName(
-            a.exceptAll(b).select(F.lit(0).alias("__n"), F.lit(1).alias("__u"))
-        )
-        totals = marks.agg(F.sum("__n").alias("row_count"), F.sum("__u").alias("unmatched_rows"))
-        return totals.select(
-            F.lit(name).alias("side"),
-            F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count"),
-            F.coalesce("unmatched_rows", F.lit(0)).cast("bigint").alias("unmatched_rows"),
-        )
-    return side("source", s, t).unionByName(side("target", t, s))
+    rows = s.unionByName(t).withColumn("__bucket", F.pmod(F.xxhash64(*shared), F.lit(buckets)))
+    digest = lambda seed: F.sum(F.xxhash64(F.lit(seed), *shared).cast("decimal(20,0)") * F.col("__side")) != 0
+    sums = cut_lineage(rows.groupBy("__bucket").agg(
+        F.count_if(F.col("__side") == 1).alias("source"), F.count_if(F.col("__side") == -1).alias("target"),
+        (digest(1) | digest(2) | (F.sum("__side") != 0)).alias("differs")), "digests")
+    left = rows.join(sums.filter("differs").select("__bucket"), "__bucket", "left_semi").groupBy(*shared).agg(F.sum("__side").alias("__n"))
+    nothing = F.lit(0).cast("bigint")
+    numbers = sums.agg(F.sum("source").alias("source"), F.sum("target").alias("target")).select(
+        F.coalesce("source", nothing).alias("source"), F.coalesce("target", nothing).alias("target"), nothing.alias("s"), nothing.alias("t"))
+    numbers = numbers.unionByName(left.agg(F.sum(F.greatest("__n", nothing)).alias("s"), F.sum(F.greatest(-F.col("__n"), nothing)).alias("t")).select(
+        nothing.alias("source"), nothing.alias("target"), F.coalesce("s", nothing).alias("s"), F.coalesce("t", nothing).alias("t")))
+    pair = lambda side, n, u: F.struct(F.lit(side).alias("side"), F.sum(n).alias("row_count"), F.sum(u).alias("unmatched_rows"))
+    return numbers.agg(F.array(pair("source", "source", "s"), pair("target", "target", "t")).alias("r")).select(F.inline("r"))

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stonefly.operators import aggregates as agg
-from stonefly.operators import joins, sequences
+from stonefly.operators import graphs, joins, sequences
 from stonefly.operators import workflows as wf
 from stonefly.operators.relational import blank_to_null
 from stonefly.plans.common import table
@@ -252,3 +252,65 @@ def work_queue(spark: SparkSession, root: str) -> DataFrame:
     return t.select(F.substring_index("t", ".", 1).alias("dataset_id"),
                     F.substr(F.col("t"), F.instr(F.col("t"), ".") + F.lit(1)).alias("table_name"),
                     F.lit(False).alias("is_converted"))
+
+
+MIGRATION_GROUPS_SQL = _FILLED_SHEET_SQL.replace("WITH", "WITH RECURSIVE", 1) + """
+, p AS (SELECT DISTINCT workflow_name AS w, target AS t FROM f WHERE workflow_name IS NOT NULL AND target IS NOT NULL AND NOT contains(target, '/')),
+n AS (SELECT DISTINCT a.w, b.w AS other FROM p a JOIN p b ON a.t = b.t),
+g AS (SELECT w, other FROM n UNION SELECT g.w, n.other FROM g JOIN n ON n.w = g.other),
+m AS (SELECT w, min(other) AS group_name FROM g GROUP BY 1),
+k AS (SELECT group_name, count(DISTINCT m.w) AS workflows, count(DISTINCT t) AS targets FROM m JOIN p ON p.w = m.w GROUP BY 1)
+SELECT w AS workflow_name, group_name, workflows, targets FROM m JOIN k USING (group_name)
+"""
+
+
+def migration_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Workflows that share target tables, directly or through others, and so move together.
+
+    Workflows and targets are linked with each other, one link for each target of a
+    workflow, so a target that very many workflows share makes no pairs of workflows.
+    """
+    links = filled_sheet(spark, root).filter(
+        F.col("workflow_name").isNotNull() & F.col("target").isNotNull() & ~F.col("target").contains("/")
+    ).select(F.concat(F.lit("w"), "workflow_name").alias("a"), F.concat(F.lit("t"), "target").alias("b")).distinct()
+    nodes = cut_lineage(graphs.connected_components(links), "groups")
+    name = F.when(F.col("node").startswith("w"), F.substring("node", F.lit(2), F.length("node")))
+    groups = nodes.groupBy("component").agg(
+        F.min(name).alias("group_name"), F.count(name).alias("workflows"), F.count_if(name.isNull()).alias("targets"))
+    return nodes.filter(name.isNotNull()).join(groups, "component").select(name.alias("workflow_name"), "group_name", "workflows", "targets")
+
+
+_SEVERITIES = ("Low", "Medium", "High", "Critical")
+
+
+def migration_readiness(spark: SparkSession, root: str) -> DataFrame:
+    """For each group of workflows that move together, how grave a failure is and how many lack a sound export."""
+    groups = cut_lineage(migration_groups(spark, root), "groups")
+    rank = F.coalesce(F.array_position(F.array(*[F.lit(s) for s in _SEVERITIES]), F.col("severity")).cast("int"), F.lit(0))
+    graded = table(spark, root, "wf_schedules").groupBy("workflow_name").agg(F.max(rank).alias("grade"))
+    faulty = export_audit(spark, root).select("doc_id").distinct().withColumn("faulty", F.lit(True))
+    exports = lookup_with_fallback(spark, root).join(faulty, "doc_id", "left").groupBy(F.col("name").alias("workflow_name")).agg(
+        F.coalesce(F.bool_or("faulty"), F.lit(False)).alias("faulty"))
+    rows = groups.join(graded, "workflow_name", "left").join(exports, "workflow_name", "left")
+    found = rows.groupBy("group_name").agg(
+        F.count(F.lit(1)).alias("workflows"), F.greatest(F.coalesce(F.max("grade"), F.lit(1)), F.lit(1)).alias("grade"),
+        F.count_if(F.col("faulty").isNull()).alias("without_export"), F.count_if("faulty").alias("faulty"))
+    return found.select("group_name", "workflows", F.element_at(F.array(*[F.lit(s) for s in _SEVERITIES]), F.col("grade")).alias("severity"),
+                        "without_export", "faulty", (F.col("without_export") + F.col("faulty") == 0).alias("ready"))
+
+
+MISSPELT_WORKFLOWS_SQL = r"""
+WITH f AS (SELECT DISTINCT lower(trim(workflow_name)) AS n FROM wf_sheet_rows WHERE trim(workflow_name) <> ''),
+w AS (SELECT DISTINCT CASE WHEN trim(string_split(n, '.')[-1]) = '' THEN n ELSE trim(string_split(n, '.')[-1]) END AS workflow FROM f),
+x AS (SELECT DISTINCT lower(trim(regexp_extract(string_split(file_name, '/')[-1], '^(.+?)(\.[^.]*)?$', 1))) AS export FROM wf_xml_docs)
+SELECT workflow, export, CAST(levenshtein(workflow, export) AS INTEGER) AS edits FROM w, x
+WHERE workflow NOT IN (SELECT export FROM x) AND levenshtein(workflow, export) <= 2
+"""
+
+
+def misspelt_workflows(spark: SparkSession, root: str, max_edits: int = 2) -> DataFrame:
+    """For sheet workflows without an export, the exported workflows whose names differ by a few characters."""
+    sheet = filled_sheet(spark, root).filter("workflow_name IS NOT NULL").select(_last_part("workflow_name").alias("name")).distinct()
+    exports = _stems(_docs(spark, root)).select(F.lower(F.trim("stem")).alias("name")).distinct()
+    return joins.near_names(sheet.join(exports, "name", "left_anti"), exports, max_edits).select(
+        F.col("left").alias("workflow"), F.col("right").alias("export"), "edits")

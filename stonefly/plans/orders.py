@@ -14,6 +14,7 @@ from stonefly.operators import aggregates as agg
 from stonefly.operators import joins, sequences, sets
 from stonefly.operators.relational import normalized
 from stonefly.plans.common import ORDER_STATUSES, current_orders, order_lines, product_revenue, table, with_status
+from stonefly.session import work_dir
 
 
 def _in_year(year: int) -> Column:
@@ -499,3 +500,13 @@ def month_end_status(spark: SparkSession, root: str) -> DataFrame:
     spread = changes.select("status", "n", F.explode(F.sequence("since", last, F.expr("INTERVAL 1 MONTH"))).alias("month"))
     return spread.groupBy(F.date_format("month", "yyyy-MM").alias("month"), "status").agg(
         F.sum("n").alias("orders")).filter("orders > 0")
+
+
+def active_customers(spark: SparkSession, root: str, periods: tuple[int, ...] = (1, 7, 30, 365)) -> DataFrame:
+    """For every day, about how many different customers ordered in the last day, week, 30 days and year.
+
+    The daily summaries are written to a new folder; other periods can be answered from them alone.
+    """
+    path = f"{work_dir(spark, 'active_customers')}/daily"
+    agg.daily_sketches(table(spark, root, "shop_orders"), "order_date", "order_customer_id").write.parquet(path)
+    return agg.distinct_until(spark.read.parquet(path), periods).withColumnRenamed("distinct", "customers")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stonefly.functions import text
 from stonefly.functions.dates import parse_dates as parse
-from stonefly.operators import joins, sequences
+from stonefly.operators import graphs, joins, sequences
 from stonefly.plans.common import table
 
 # Formats in which pay dates are written.
@@ -168,3 +168,24 @@ def pay_anomalies(spark: SparkSession, root: str, n: int = 6, factor: float = 1.
     total, median = F.col("total_pay"), F.col("median_pay")
     return months.withColumn("median_pay", F.percentile("total_pay", 0.5).over(before)).filter(
         (total > factor * median) | (factor * total < median))
+
+
+TEAM_COST_SQL = """
+WITH RECURSIVE e AS (SELECT emp_id, manager_id FROM hr_employees WHERE manager_id IN (SELECT emp_id FROM hr_employees)),
+b AS (SELECT emp_id, manager_id AS top, 1 AS steps, [emp_id] AS path FROM e WHERE manager_id <> emp_id
+      UNION ALL
+      SELECT b.emp_id, e.manager_id, steps + 1, list_append(path, b.top) FROM b JOIN e ON e.emp_id = b.top
+      WHERE e.manager_id <> b.top AND NOT list_contains(path, e.manager_id))
+SELECT top AS emp_id, m.emp_name, count(*) FILTER (WHERE steps = 1) AS direct_reports, count(*) AS people,
+  CAST(sum(coalesce(p.salary, 0)) AS BIGINT) AS salary_total, CAST(max(steps) AS INTEGER) AS levels
+FROM b JOIN hr_employees m ON m.emp_id = top JOIN hr_employees p ON p.emp_id = b.emp_id GROUP BY 1, 2
+"""
+
+
+def team_cost(spark: SparkSession, root: str) -> DataFrame:
+    """For every manager, how many people are below them at any level, what these earn, and how deep the team goes."""
+    e = _employees(spark, root).distinct()
+    below = graphs.totals_below(e.select(F.col("emp_id").alias("node"), F.col("manager_id").alias("up"), "salary"), ["salary"])
+    direct = e.filter("manager_id <> emp_id").groupBy(F.col("manager_id").alias("emp_id")).agg(F.count(F.lit(1)).alias("direct_reports"))
+    found = below.filter("people > 0").withColumnRenamed("node", "emp_id").join(direct, "emp_id").join(e.select("emp_id", "emp_name"), "emp_id")
+    return found.select("emp_id", "emp_name", "direct_reports", "people", F.col("salary").alias("salary_total"), F.col("levels").cast("int"))

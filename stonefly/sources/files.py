@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
-    BooleanType, DataType, DateType, DoubleType, FloatType, IntegerType, LongType,
+    BooleanType, DataType, DateType, DoubleType, IntegerType, LongType,
     StringType, StructField, StructType, TimestampType,
 )
 
@@ -16,7 +17,7 @@ from pyspark.sql.types import (
 REGISTRY_TYPES: dict[str, DataType] = {
     "": StringType(), "string": StringType(), "varchar": StringType(), "text": StringType(),
     "integer": IntegerType(), "int": IntegerType(), "bigint": LongType(), "long": LongType(),
-    "float": FloatType(), "double": DoubleType(), "boolean": BooleanType(), "bool": BooleanType(),
+    "float": DoubleType(), "double": DoubleType(), "boolean": BooleanType(), "bool": BooleanType(),
     "date": DateType(), "timestamp": TimestampType(),
 }
 
@@ -253,3 +254,54 @@ def staging_load(spark: SparkSession, path: str, columns: Sequence[str], target:
     df = df.withColumn("source_file", F.col("_metadata.file_name"))
     df.write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
+
+
+#: Types from narrow to wide, and the text that a value of the type has.
+_WHOLE = r"^-?(0|[1-9][0-9]*)$"
+FITTING_TYPES = (
+    ("integer", _WHOLE, "int"),
+    ("bigint", _WHOLE, "bigint"),
+    ("float", r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?$", "double"),
+    ("date", r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$", "date"),
+    ("timestamp", r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?)?$", "timestamp_ntz"),
+)
+
+
+def fitting_types(df: DataFrame, table: str) -> DataFrame:
+    """One row per column of ``df``, whose columns are text: the narrowest type that fits every value.
+
+    ``data_type`` is 'string' where no type fits all values or there are none. ``likely_type`` fits
+    more than half of the ``filled`` values, and ``misfits`` are those that keep the column from
+    it. Surrounding spaces don't count, NULL and empty text are no values, and numbers with a plus or a
+    leading zero stay text. All columns are judged in one aggregate over the rows.
+    """
+    def judged(position: int, name: str) -> Column:
+        value = F.trim(F.col(f"`{name}`"))
+        fits = [F.count_if(value.rlike(form) & value.try_cast(kind).isNotNull()) for _, form, kind in FITTING_TYPES]
+        return F.struct(F.lit(position).alias("column_position"), F.lit(name).alias("column_name"),
+                        F.count_if(value != "").alias("filled"), F.array(*fits).alias("fits"))
+
+    rows = df.agg(F.array(*[judged(k, c) for k, c in enumerate(df.columns, 1)]).alias("columns")).select(F.inline("columns"))
+    names = F.array(*[F.lit(name) for name, _, _ in FITTING_TYPES])
+    most = F.array_max("fits")
+    likely = F.when(2 * most > F.col("filled"), F.element_at(names, F.array_position("fits", most).cast("int")))
+    narrowest = F.when((F.col("filled") > 0) & (most == F.col("filled")), likely)
+    return rows.select(
+        F.lit(table).alias("table_name"), "column_position", "column_name", F.coalesce(narrowest, F.lit("string")).alias("data_type"), "filled",
+        F.coalesce(likely, F.lit("string")).alias("likely_type"), F.when(likely.isNotNull(), F.col("filled") - most).otherwise(0).alias("misfits"))
+
+
+def schema_registry(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """Find types for every table folder of CSV with a header under ``root`` and write the registry to ``out``."""
+    found = [fitting_types(spark.read.options(header=True, escape='"', multiLine=True).csv(f"{root.rstrip('/')}/{name}"), name)
+             for name in table_folders(spark, root)]
+    reduce(DataFrame.unionByName, found).write.mode("errorifexists").json(out)
+    return spark.read.schema(found[0].schema).json(out)
+
+
+def load_registry(spark: SparkSession, path: str) -> Registry:
+    """A registry written by ``schema_registry``, as ``convert_dataset`` takes it; it has one row per column of a table."""
+    registry: dict[str, list[dict[str, object]]] = {}
+    for row in spark.read.json(path).select("table_name", "column_name", "data_type", "column_position").collect():
+        registry.setdefault(row["table_name"], []).append(row.asDict())
+    return registry

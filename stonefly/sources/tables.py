@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stonefly.functions.dates import to_epoch_seconds
+from stonefly.session import cut_lineage
 
 
 def table_save(df: DataFrame, name: str) -> DataFrame:
@@ -55,12 +56,60 @@ def latest_per_key(source: DataFrame, keys: Sequence[str], order: str) -> tuple[
     A key whose greatest ``order`` holds two or more differing rows is rejected
     with all of those rows; every other key yields exactly one accepted row.
     """
-    latest = source.join(source.groupBy(*keys).agg(F.max(order).alias(order)), [*keys, order]).distinct()
-    n = F.count(F.lit(1)).over(Window.partitionBy(*keys))
-    tagged = latest.withColumn("__n", n)
+    latest_first = Window.partitionBy(*keys).orderBy(F.desc(order))
+    tagged = source.where(F.col(order).isNotNull()).distinct().withColumns({
+        "__rank": F.rank().over(latest_first), "__n": F.count(F.lit(1)).over(latest_first.rangeBetween(0, 0))}).where("__rank = 1").drop("__rank")
+    tagged = cut_lineage(tagged, "latest")
     return tagged.filter("__n = 1").drop("__n"), tagged.filter("__n > 1").drop("__n")
 
 
+def without_conflicts(changes: DataFrame, keys: Sequence[str], time: str) -> tuple[DataFrame, DataFrame]:
+    """(accepted, rejected): the distinct changes, and those that can't be put in order.
+
+    Differing changes of one key at the same ``time`` are all rejected, as are
+    changes without a key or a time.
+    """
+    placed = F.count(F.lit(1)).over(Window.partitionBy(*keys, time)) == 1
+    for c in (*keys, time):
+        placed &= F.col(c).isNotNull()
+    tagged = cut_lineage(changes.distinct().withColumn("__placed", placed), "changes")
+    return tagged.filter("__placed").drop("__placed"), tagged.filter("NOT __placed").drop("__placed")
+
+
+def first_versions(df: DataFrame, keys: Sequence[str], fields: Sequence[str]) -> DataFrame:
+    """A history that holds only the rows of ``df``, valid since ever; fields that it lacks are NULL."""
+    values = [F.col(c) if c in df.columns else F.lit(None).cast("string").alias(c) for c in fields]
+    return df.select(*keys, *values).distinct().select(
+        "*", F.lit(None).cast("timestamp").alias("valid_from"), F.lit(None).cast("timestamp").alias("valid_to"), F.lit(True).alias("is_current"))
+
+
+def merge_history(history: DataFrame, changes: DataFrame, keys: Sequence[str], fields: Sequence[str], time: str) -> DataFrame:
+    """Add ``changes`` to a history with one row per version of each key: ``valid_from``, ``valid_to`` and ``is_current``.
+
+    Changes apply in the order of ``time``. Their values replace the current ones,
+    NULL leaves them, and a change that alters nothing starts no version. A new key
+    starts with its first change. Closed versions are passed through, so only
+    current ones meet the changes, in a single shuffle. Changes not later than the
+    current version's start count as applied already: the same changes can be merged
+    again, and changes that come in successive periods give the same history as all at once.
+    """
+    start = "valid_from"
+    rows = history.filter("is_current").select(*keys, *fields, start, F.lit(True).alias("__old")).unionByName(
+        changes.select(*keys, *fields, F.col(time).cast(history.schema[start].dataType).alias(start), F.lit(False).alias("__old")))
+    key = Window.partitionBy(*keys)
+    order = key.orderBy(F.desc("__old"), F.asc_nulls_first(start))
+    known = F.first("__old").over(order)
+    since = F.first(start).over(order)
+    rows = rows.withColumn("__new", F.col("__old") | ~known | since.isNull() | (F.col(start) > since)).filter("__new")
+    filled = rows.withColumns({c: F.last(c, ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, 0)) for c in fields})
+    values = F.struct(*fields)
+    before = F.lag(values).over(order)
+    versions = filled.withColumn("__starts", before.isNull() | ~before.eqNullSafe(values)).filter("__starts")
+    later = F.lead(F.struct(start)).over(order)
+    versions = versions.select(*keys, *fields, start, later[start].alias("valid_to"), later.isNull().alias("is_current"))
+    return history.filter("NOT is_current").unionByName(versions)
+
+
 def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], update: Sequence[str],
            add: Sequence[str] = ()) -> DataFrame:
     """Merge one accepted source row per key into ``target``.

@@ -65,27 +65,40 @@ def _read_pointer(spark: SparkSession, pointer: str):
 
 
 def current_state_stream(spark: SparkSession, feed: DataFrame, keys: Sequence[str], version: str, group: str,
-                         work: str, checkpoint: str, count_name: str = "count") -> DataFrame:
+                         work: str, checkpoint: str, count_name: str = "count", buckets: int = 64) -> DataFrame:
     """Keep the current version per key from a stream and, after every batch, a table of
     row counts per ``group`` over the current versions.
 
     A version replaces the stored one only when strictly newer, so out-of-order
-    or replayed batches leave the result unchanged. Every attempt at a batch writes
-    to new folders and then adds a pointer to them; nothing is deleted or replaced,
-    so a stop at any moment leaves the newest complete state in place.
+    or replayed batches leave the result unchanged. The state is split into ``buckets``
+    by key; a batch reads and rewrites only the buckets that its rows fall in, and the
+    counts of the others are carried over. Every attempt at a batch writes
+    to new folders and then adds a pointer to the folder of each bucket; nothing is
+    deleted or replaced, so a stop at any moment leaves the newest complete state in place.
     """
-    pointer = f"{work}/current"
+    pointer, bucket = f"{work}/current", "state_bucket"
+    placed = lambda rows: rows.withColumn(bucket, F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int"))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         last = _read_pointer(spark, pointer)
-        prev = spark.read.parquet(last["state"]) if last is not None else None
+        state = dict(last["state"]) if last is not None else {}
+        rows = cut_lineage(placed(batch), "state-batch")
+        touched = [r[0] for r in rows.select(bucket).distinct().collect()]  # at most one number per bucket
+        if not touched:
+            return
+        stored = [state[b] for b in touched if b in state]
         attempt = f"{batch_id}-{uuid.uuid4().hex[:12]}"
-        state_path, counts_path = f"{work}/state/{attempt}", f"{work}/counts/{attempt}"
-        merge_latest(prev, batch, keys, version).write.parquet(state_path)
-        state = spark.read.parquet(state_path)
-        state.groupBy(group).agg(F.count(F.lit(1)).alias(count_name)).write.parquet(counts_path)
-        row = [(batch_id, time.time_ns(), state_path, counts_path)]
-        spark.createDataFrame(row, "batch long, written long, state string, counts string") \
+        state_path, parts_path, counts_path = (f"{work}/{kind}/{attempt}" for kind in ("state", "parts", "counts"))
+        merged = merge_latest(placed(spark.read.parquet(*stored)) if stored else None, rows, [bucket, *keys], version)
+        merged.hint("rebalance", bucket).write.partitionBy(bucket).parquet(state_path)
+        parts = spark.read.parquet(state_path).groupBy(bucket, group).agg(F.count(F.lit(1)).alias(count_name))
+        if last is not None:
+            parts = parts.unionByName(spark.read.parquet(last["parts"]).filter(~F.col(bucket).isin(touched)))
+        parts.coalesce(1).write.parquet(parts_path)
+        spark.read.parquet(parts_path).groupBy(group).agg(F.sum(count_name).alias(count_name)).write.parquet(counts_path)
+        state |= {b: f"{state_path}/{bucket}={b}" for b in touched}
+        row = [(batch_id, time.time_ns(), state, parts_path, counts_path)]
+        spark.createDataFrame(row, "batch long, written long, state map<int,string>, parts string, counts string") \
             .coalesce(1).write.mode("append").parquet(pointer)
 
     q = feed.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()

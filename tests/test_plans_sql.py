@@ -4,10 +4,15 @@ from __future__ import annotations
 
 import pytest
 
-from stonefly.plans import baskets, customers, loads, migration, orders, payroll, products, revenue, sales, scripts, streams
+from stonefly.plans import baskets, customers, history, loads, migration, orders, payroll, products, revenue, sales, scripts, streams
 from tests.oracle import assert_same, duck
 
 CASES = [
+    (history.customer_history, history.CUSTOMER_HISTORY_SQL),
+    (history.orders_as_of, history.ORDERS_AS_OF_SQL),
+    (payroll.team_cost, payroll.TEAM_COST_SQL),
+    (migration.migration_groups, migration.MIGRATION_GROUPS_SQL),
+    (migration.misspelt_workflows, migration.MISSPELT_WORKFLOWS_SQL),
     (revenue.daily_product_revenue, revenue.DAILY_PRODUCT_REVENUE_SQL),
     (products.order_value, products.ORDER_VALUE_SQL),
     (orders.count_by_period, orders.COUNT_BY_PERIOD_SQL),
