@@ -3,6 +3,10 @@
 An interpolated Kneser-Ney model with three discounts is trained on the bytes of
 trusted documents. A document's perplexity under it is compared with that of
 trusted documents in its own language which the model has not seen.
+
+A second model learns from documents labelled as good but toxic. A few insults hardly change the
+perplexity of a whole text, so texts are also judged by the stretch of a few bytes
+that the second model expects so much more than the first.
 """
 
 from __future__ import annotations
@@ -26,6 +30,8 @@ TRAINING_DOCUMENTS = 8_000
 QUANTILE, MARGIN = 0.99, 0.5
 #: Trusted documents that a language needs for a threshold of its own.
 LEAST_TRUSTED = 30
+#: Bytes of the stretch by which toxic language shows, about a word.
+STRETCH = 8
 #: Bytes of text turned into n-grams at once; longer texts are read in parts.
 PART_BYTES = 1 << 20
 #: Bytes of typical text added to each document, so that few bytes alone never condemn one.
@@ -113,58 +119,74 @@ def train(docs: DataFrame, text: str = "text", order: int = ORDER) -> list[Grams
     return kneser_ney(keys[rank], number[rank], order)
 
 
-def surprise(docs: DataFrame, model: list[Grams], keep: list[str], text: str = "text") -> DataFrame:
-    """The columns ``keep`` with each text's ``bytes`` and the ``bits`` that the model needs for it."""
+def surprise(docs: DataFrame, model: list[Grams], keep: list[str], text: str = "text", toxic: list[Grams] | None = None) -> DataFrame:
+    """The columns ``keep`` with each text's ``bytes``, the ``bits`` that the model needs for it, and its ``alarm``.
+
+    The alarm is how many bits fewer the ``toxic`` model needs for the stretch of
+    the text that speaks most for it, 0 without such a model.
+    """
 
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", PART_BYTES):
-            length, needed = np.zeros(batch.num_rows, np.int64), np.zeros(batch.num_rows)
+            length, needed, alarm = np.zeros(batch.num_rows, np.int64), np.zeros(batch.num_rows), np.zeros(batch.num_rows)
             for keys, sizes in _grams(batch, len(model)):
                 known, place = np.unique(keys, return_inverse=True)  # the same n-grams come again and again
-                total = np.concatenate([[0.0], np.cumsum(bits(model, known)[place])])
+                own = bits(model, known)
+                total = np.concatenate([[0.0], np.cumsum(own[place])])
                 ends = np.cumsum(sizes)
                 length += sizes
                 needed += total[ends] - total[ends - sizes]
-            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(length), pa.array(needed)], ["row", "bytes", "bits"])
+                if toxic and len(keys):
+                    gain = np.concatenate([np.zeros(STRETCH), np.cumsum((own - bits(toxic, known))[place])])
+                    stretch = gain[STRETCH:] - gain[:-STRETCH]
+                    filled = np.flatnonzero(sizes)
+                    alarm[filled] = np.maximum(alarm[filled], np.maximum.reduceat(stretch, (ends - sizes)[filled]))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("row"), pa.array(length), pa.array(needed), pa.array(alarm)], ["row", "bytes", "bits", "alarm"])
 
     rows = docs.select(F.struct(*keep).alias("row"), F.col(text).alias("text"))
     kind = rows.schema["row"].dataType.simpleString()
-    return rows.mapInArrow(measured, f"row {kind}, bytes long, bits double").select("row.*", "bytes", "bits")
+    return rows.mapInArrow(measured, f"row {kind}, bytes long, bits double, alarm double").select("row.*", "bytes", "bits", "alarm")
 
 
 def judge(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang",
           training_documents: int = TRAINING_DOCUMENTS) -> DataFrame:
-    """``key``, ``perplexity`` (per byte), its ``limit`` and whether to ``keep`` each document.
+    """``key``, ``perplexity`` (per byte) and ``alarm`` (toxic language) with their limits, and whether to ``keep`` each document.
 
     ``labels`` has ``key``, ``quality`` and ``toxic``; good documents that are not
     toxic are trusted. Half of them may train the model, up to ``training_documents``
-    drawn by a hash of their key; the other half sets the limits. Languages with
-    few trusted documents, and NULL, share a common limit. Each perplexity counts
+    drawn by a hash of their key; the other half sets the limits. As many documents
+    labelled as good but toxic, of their half, train the second model. Languages with fewer than
+    ``LEAST_TRUSTED`` documents for a limit, and NULL, have none and are kept. Each perplexity counts
     some typical text with the document's own, so short, empty and NULL texts
     pass. Without trusted documents all are kept. Rows with a NULL key are judged
     like others; repeated rows stay.
     """
     good = labels.where("quality = 1 AND coalesce(toxic, 0) = 0").select(F.col(key).alias("id")).where("id IS NOT NULL").distinct()
     half = F.xxhash64("id") % 2 == 0
-    sample = good.where(half).orderBy(F.xxhash64("id", F.lit(1)), "id").limit(training_documents)
-    model = train(docs.join(sample, docs[key] == sample["id"], "left_semi"), text)
+    bad = labels.where("quality = 1 AND toxic = 1").select(F.col(key).alias("id")).where("id IS NOT NULL").distinct()
+
+    def learned(labelled: DataFrame) -> list[Grams] | None:
+        sample = labelled.where(half).orderBy(F.xxhash64("id", F.lit(1)), "id").limit(training_documents)
+        return train(docs.join(sample, docs[key] == sample["id"], "left_semi"), text)
+
+    model, toxic = learned(good), learned(bad)
     if model is None:
-        return docs.select(key, F.lit(None).cast("double").alias("perplexity"), F.lit(None).cast("double").alias("limit"),
-                           F.lit(True).alias("keep"))
+        nothing = F.lit(None).cast("double")
+        return docs.select(key, *[nothing.alias(c) for c in ("perplexity", "limit", "alarm", "alarm_limit")], F.lit(True).alias("keep"))
     rows = docs.select(F.col(key).alias("id"), F.col(lang).alias("lang"), F.col(text).alias("text"))
-    measured = cut_lineage(surprise(rows, model, ["id", "lang"]), "surprise")
+    measured = cut_lineage(surprise(rows, model, ["id", "lang"], toxic=toxic), "surprise")
     trusted = measured.join(good.where(~half), "id", "left_semi")
     typical = trusted.agg(F.sum("bits") / F.sum("bytes")).first()[0] or 8.0
     rate = (F.col("bits") + typical * TYPICAL_BYTES) / (F.col("bytes") + TYPICAL_BYTES)
-    cuts = F.percentile_approx(rate, F.array(F.lit(0.5), F.lit(QUANTILE)), 10_000)
-    limits = trusted.groupBy("lang").agg(cuts.alias("q"), F.count(F.lit(1)).alias("n")).where(F.col("n") >= LEAST_TRUSTED)
-    common = trusted.agg(cuts).first()[0] or [8.0, 8.0]
-    beyond = lambda low, high: high + MARGIN * (high - low)
-    limits = limits.select(F.col("lang").alias("own"), beyond(F.col("q")[0], F.col("q")[1]).alias("own_limit"))
-    limit = F.coalesce("own_limit", F.lit(float(beyond(*common))))
+    cuts = lambda value: F.percentile_approx(value, F.array(F.lit(0.5), F.lit(QUANTILE)), 10_000)
+    beyond = lambda q: F.col(q)[1] + MARGIN * (F.col(q)[1] - F.col(q)[0])
+    limits = trusted.groupBy(F.col("lang").alias("own")).agg(cuts(rate).alias("q"), cuts(F.col("alarm")).alias("a"), F.count(F.lit(1)).alias("n"))
+    limits = limits.where(F.col("n") >= LEAST_TRUSTED).select("own", beyond("q").alias("limit"), beyond("a").alias("alarm_limit"))
+    keep = F.coalesce((rate <= F.col("limit")) & (F.col("alarm") <= F.col("alarm_limit")), F.lit(True))
     return measured.join(limits, F.col("lang") == F.col("own"), "left").select(
-        F.col("id").alias(key), F.pow(F.lit(2.0), rate).alias("perplexity"), F.pow(F.lit(2.0), limit).alias("limit"),
-        (rate <= limit).alias("keep"))
+        F.col("id").alias(key), F.pow(F.lit(2.0), rate).alias("perplexity"), F.pow(F.lit(2.0), "limit").alias("limit"),
+        "alarm", "alarm_limit", keep.alias("keep"))
 
 
 def keep_good(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang") -> DataFrame:
