@@ -17,7 +17,6 @@ very many documents makes few rows.
 
 from __future__ import annotations
 
-import hashlib
 import uuid
 from collections.abc import Iterator
 from functools import cached_property
@@ -140,8 +139,10 @@ def _known(answers: dict[str, np.ndarray], digests: np.ndarray) -> np.ndarray:
     return np.repeat(found, np.diff(np.append(new, len(digests))))
 
 
-def find_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``row``, ``text`` and the removable ``spans`` (start and end byte) of every document.
+def find_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", whole_characters: bool = False) -> DataFrame:
+    """``row``, ``n_bytes``, the removable ``spans`` (start and end byte) and the ``kept`` bytes of every document.
+
+    With ``whole_characters``, a character that is cut in two isn't kept.
 
     A byte is removable if it lies in a string of 50 bytes that also starts in a
     document with a smaller key. Strings are judged on the given texts and never
@@ -178,7 +179,8 @@ def find_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
                 size += batch.nbytes
 
     blocks = cut_lineage(rows.mapInArrow(blocks_of, "block long"), "text-blocks")
-    blocks = blocks.repartition(max(1, blocks.count()), "block")
+    number = blocks.count()
+    blocks = blocks.repartition(number, "block") if number > 1 else blocks
 
     def load(block: int, question: int) -> tuple[dict[str, np.ndarray], Windows, np.ndarray, np.ndarray]:
         """A block, its windows, and which are open and which removable once the questions before this one are answered."""
@@ -271,15 +273,18 @@ def find_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
             with pa.ipc.open_stream(texts["rows"].tobytes()) as stream:
                 rows = pa.concat_arrays(stream.read_all()["row"].chunks)
             yield pa.RecordBatch.from_arrays(
-                [rows, pa.array([data[a : a + n] for a, n in zip(before.tolist(), sizes.tolist())], pa.binary()),
-                 pa.ListArray.from_arrays(pa.array(offsets), pairs)], ["row", "text", "spans"])
-
-    return blocks.mapInArrow(spans, f"row {kind}, text binary, spans array<struct<start: long, end: long>>")
+                [rows, pa.array(sizes, pa.int64()), pa.ListArray.from_arrays(pa.array(offsets), pairs), pa.array(kept(data, before, sizes, offsets, start, end), pa.binary())],
+                ["row", "n_bytes", "spans", "kept"])
 
+    def kept(data: bytes, before: np.ndarray, sizes: np.ndarray, offsets: np.ndarray, start: np.ndarray, end: np.ndarray) -> Iterator[bytes]:
+        """What is left of each text when its spans are cut out."""
+        for text, (low, size) in enumerate(zip(before.tolist(), sizes.tolist())):
+            own = slice(offsets[text], offsets[text + 1])
+            limits = [low, *np.stack([start[own], end[own]], 1).ravel().tolist(), low + size]
+            rest = b"".join([data[a:b] for a, b in zip(limits[::2], limits[1::2])])
+            yield rest.decode("utf-8", "ignore").encode() if whole_characters else rest
 
-def _kept(text: bytes, spans: list[dict[str, int]]) -> bytes:
-    limits = [0, *(x for span in spans for x in (span["start"], span["end"])), len(text)]
-    return b"".join(text[a:b] for a, b in zip(limits[::2], limits[1::2]))
+    return blocks.mapInArrow(spans, f"row {kind}, n_bytes long, spans array<struct<start: long, end: long>>, kept binary")
 
 
 def drop_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -288,23 +293,14 @@ def drop_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     A character that is cut in two goes as a whole.
     """
 
-    @F.udf("string", useArrow=True)
-    def kept(value, spans):
-        return _kept(value, spans).decode("utf-8", "ignore")
-
-    found = find_repeats(docs, key, text)
-    columns = [kept("text", "spans").alias(c) if c == text else F.col("row")[c].alias(c) for c in docs.columns]
-    return found.select(*columns)
+    found = find_repeats(docs, key, text, whole_characters=True)
+    return found.select(*[F.col("kept").cast("string").alias(c) if c == text else F.col("row")[c].alias(c) for c in docs.columns])
 
 
 def deduplicated_documents(spark: SparkSession, root: str) -> DataFrame:
     """How much of every document earlier ones hold, and a checksum of the rest."""
     found = find_repeats(read_table(spark, root, "documents").select("doc_id", "text"))
 
-    @F.udf("string", useArrow=True)
-    def checksum(value, spans):
-        return hashlib.sha256(_kept(value, spans)).hexdigest()
-
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["start"])
-    return found.select("row.doc_id", F.length("text").cast("long").alias("n_bytes"), removed.alias("n_removed"),
-                        F.size("spans").cast("long").alias("n_spans"), checksum("text", "spans").alias("kept_sha256"))
+    return found.select("row.doc_id", "n_bytes", removed.alias("n_removed"),
+                        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
