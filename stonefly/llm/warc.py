@@ -163,8 +163,8 @@ def read_archives(archives: DataFrame, payloads: bool = True) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), kinds)],
                                                  ["key", *(c.split()[0] for c in RECORDS.split(", "))])
 
-    parts = max(1, archives.count())
-    return archives.select("path").repartition(parts).mapInArrow(records, f"key string, {RECORDS}")
+    paths, parts = archives.select("path"), archives.count()
+    return (paths.repartition(parts) if parts > 1 else paths).mapInArrow(records, f"key string, {RECORDS}")
 
 
 def archived_pages(spark: SparkSession, root: str) -> DataFrame:
