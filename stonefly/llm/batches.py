@@ -12,7 +12,7 @@ import zstandard
 from pyarrow import fs
 
 #: Text handled at once, so that memory depends neither on the batch size setting nor on long texts.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 2 << 20
 
 
 def slices(batches: Iterable[pa.RecordBatch], column: str, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
