@@ -182,7 +182,8 @@ def judge(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
     cuts = lambda value: F.percentile_approx(value, F.array(F.lit(0.5), F.lit(QUANTILE)), 10_000)
     beyond = lambda q: F.col(q)[1] + MARGIN * (F.col(q)[1] - F.col(q)[0])
     limits = trusted.groupBy(F.col("lang").alias("own")).agg(cuts(rate).alias("q"), cuts(F.col("alarm")).alias("a"), F.count(F.lit(1)).alias("n"))
-    limits = limits.where(F.col("n") >= LEAST_TRUSTED).select("own", beyond("q").alias("limit"), beyond("a").alias("alarm_limit"))
+    # written first, so that Spark knows its size before it plans the join and needn't deal all documents by language
+    limits = cut_lineage(limits.where(F.col("n") >= LEAST_TRUSTED).select("own", beyond("q").alias("limit"), beyond("a").alias("alarm_limit")), "limits")
     keep = F.coalesce((rate <= F.col("limit")) & (F.col("alarm") <= F.col("alarm_limit")), F.lit(True))
     return measured.join(limits, F.col("lang") == F.col("own"), "left").select(
         F.col("id").alias(key), F.pow(F.lit(2.0), rate).alias("perplexity"), F.pow(F.lit(2.0), "limit").alias("limit"),
