@@ -26,7 +26,7 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 #: Fillings tried by the branch-and-bound search before the best plan so far is taken.
 SEARCH_EFFORT = 20_000
 #: Words whose ids a Python worker remembers; when full it starts afresh.
-REMEMBERED_WORDS = 200_000
+REMEMBERED_WORDS = 150_000
 #: Marks that the tokenizer splits from the letters before them.
 MARKS = ".,;:!?|*$&%#()[]"
 

@@ -27,7 +27,7 @@ SHARE, AGREEING = 0.8, 0.8
 #: Bits of the filter that most windows of documents fail, whatever the size of the benchmark.
 FILTER_BITS = 1 << 24
 #: Words whose codes a task remembers; when full it starts afresh.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 150_000
 
 MARKS = "\"'.,;:!?()[]{}<>|*«»“”„‘’…-–—"
 NUMBER = re.compile(r"[-+$€£]?\d[\d.,:/]*(%|[a-zµ°]{1,4})?")
