@@ -140,7 +140,7 @@ def top_k_frequent(df: DataFrame, col: str, k: int, name: str = "count") -> Data
 def word_count(df: DataFrame, col: str, k: int = 20) -> DataFrame:
     """Split on single spaces (case kept, empties dropped): top k tokens and the token total."""
     tokens = df.select(F.explode(F.split(F.col(col), " ", -1)).alias("token")).filter(F.col("token") != "")
-    counts = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("occurrences"))
+    counts = cut_lineage(tokens.groupBy("token").agg(F.count(F.lit(1)).alias("occurrences")), "word-counts")
     total = counts.agg(F.coalesce(F.sum("occurrences"), F.lit(0))).first()[0]
     top = counts.orderBy(F.col("occurrences").desc(), F.col("token").asc()).limit(k)
     return top.withColumn("total_tokens", F.lit(total).cast("bigint")).orderBy(

@@ -63,6 +63,11 @@ def check_constraints(rules: Sequence[RowRules | PrimaryKey | ForeignKey]) -> Da
     return reduce(lambda a, b: a.unionByName(b), [_counts(r) for r in rules])
 
 
+def broken_rules(rules: Mapping[str, Column]) -> Column:
+    """The names of all rules that a row breaks, in the order given; a rule that gives NULL is kept."""
+    return F.array_compact(F.array(*[F.when(broken, F.lit(name)) for name, broken in rules.items()]))
+
+
 def raise_on_violations(report: DataFrame) -> None:
     bad = report.filter(F.col("violations") > 0).collect()
     if bad:

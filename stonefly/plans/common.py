@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stonefly.operators.aggregates import dedupe_ordered
@@ -35,6 +35,24 @@ def with_status(orders: DataFrame, name: str = "status") -> DataFrame:
     return orders.withColumn(name, normalized("order_status"))
 
 
+def line_rules() -> dict[str, Column]:
+    """What a single order line must not be, by the name of the rule."""
+    return {
+        "items_price_not_null": F.col("order_item_product_price").isNull(),
+        "items_quantity_positive": F.col("order_item_quantity") <= 0,
+        "items_subtotal_non_negative": F.col("order_item_subtotal") < 0,
+    }
+
+
+def order_rules() -> dict[str, Column]:
+    """What a single order must not be, by the name of the rule."""
+    return {
+        "orders_status_allowed": F.col("order_status").isNotNull() & ~normalized("order_status").isin(*ORDER_STATUSES),
+        "orders_status_not_null": F.col("order_status").isNull(),
+        "orders_date_not_null": F.col("order_date").isNull(),
+    }
+
+
 def distinct_lines(items: DataFrame) -> DataFrame:
     """Order lines with repeated ``order_item_id`` rows counted once.
 

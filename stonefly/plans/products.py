@@ -9,7 +9,7 @@ from stonefly.functions import text
 from stonefly.functions.collections import columns_to_map as map_of
 from stonefly.operators import aggregates as agg
 from stonefly.operators import sequences
-from stonefly.plans.common import ORDER_STATUSES, order_lines, table
+from stonefly.plans.common import ORDER_STATUSES, line_rules, order_lines, order_rules, table
 from stonefly.session import work_dir
 
 
@@ -177,21 +177,12 @@ def check_constraints(spark: SparkSession, root: str, fail: bool = False,
     items = table(spark, root, "shop_order_items")
     orders = table(spark, root, "shop_orders")
     products = _products(spark, root)
-    status = F.upper(F.trim(F.col("order_status")))
     report = q.check_constraints([
-        q.RowRules(items, {
-            "items_price_not_null": F.col("order_item_product_price").isNull(),
-            "items_quantity_positive": F.col("order_item_quantity") <= 0,
-            "items_subtotal_non_negative": F.col("order_item_subtotal") < 0,
-        }),
+        q.RowRules(items, line_rules()),
         q.PrimaryKey("items_pk", items, ["order_item_id"]),
         q.ForeignKey("items_order_fk", items, ["order_item_order_id"], orders, ["order_id"]),
         q.ForeignKey("items_product_fk", items, ["order_item_product_id"], products, ["product_id"]),
-        q.RowRules(orders, {
-            "orders_status_allowed": F.col("order_status").isNotNull() & ~status.isin(*ORDER_STATUSES),
-            "orders_status_not_null": F.col("order_status").isNull(),
-            "orders_date_not_null": F.col("order_date").isNull(),
-        }),
+        q.RowRules(orders, order_rules()),
     ])
     path = out_path or work_dir(spark, "violations")
     report.coalesce(1).write.mode("errorifexists").parquet(path)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from stonefly.plans import baskets, customers, history, loads, migration, orders, payroll, products, revenue, sales, scripts, streams
+from stonefly.plans import baskets, customers, history, league, loads, migration, orders, payroll, products, revenue, sales, scripts, streams
 from tests.oracle import assert_same, duck
 
 CASES = [
@@ -90,6 +90,9 @@ CASES = [
     (products.columns_to_map, products.COLUMNS_TO_MAP_SQL),
     (sales.customer_ltv, sales.CUSTOMER_LTV_SQL),
     (sales.cohort_retention, sales.COHORT_RETENTION_SQL),
+    (sales.sales_facts, sales.SALES_FACTS_SQL),
+    (sales.revenue_restatements, sales.REVENUE_RESTATEMENTS_SQL),
+    (league.standings, league.STANDINGS_SQL),
     (baskets.basket_pairs, baskets.BASKET_PAIRS_SQL),
     (orders.month_end_status, orders.MONTH_END_STATUS_SQL),
     (payroll.pay_anomalies, payroll.PAY_ANOMALIES_SQL),
@@ -124,3 +127,12 @@ def test_revenue_report_is_sorted(spark, small):
     rows = revenue.daily_product_revenue(spark, small).collect()
     keys = [(r["order_date"], -r["revenue"]) for r in rows]
     assert keys == sorted(keys)
+
+
+@pytest.mark.parametrize("folder", ["small", "odd"])
+def test_unsound_lines_are_set_aside_with_all_their_reasons(spark, request, tmp_path, folder):
+    root, con = request.getfixturevalue(folder), request.getfixturevalue(f"{folder}_duck")
+    sound = sales.sales_facts(spark, root, f"{tmp_path}/sales").count()
+    aside = spark.read.parquet(f"{tmp_path}/sales").filter("NOT sound").select("order_item_id", "broken").collect()
+    assert_same(aside, con.execute(sales.SALES_QUARANTINE_SQL).fetchall())
+    assert sound + len(aside) == con.execute("SELECT count(DISTINCT order_item_id) FROM shop_order_items").fetchone()[0]
