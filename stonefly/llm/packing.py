@@ -25,6 +25,8 @@ from stonefly.session import cut_lineage, read_table
 TOKENIZER_FILE = "word_bpe_49k.json"
 #: Fillings tried by the branch-and-bound search before the best plan so far is taken.
 SEARCH_EFFORT = 20_000
+#: Ways to fill one sequence that the search tries at most.
+WIDEST = 64
 #: Words whose ids a Python worker remembers; when full it starts afresh.
 REMEMBERED_WORDS = 150_000
 #: Marks that the tokenizer splits from the letters before them.
@@ -155,7 +157,7 @@ def best_fit(counts: np.ndarray, size: int) -> list[tuple[int, dict[int, int]]]:
     return [x for group in open_.values() for x in group]
 
 
-def _completions(counts: np.ndarray, room: int, width: int = 4) -> list[tuple[int, ...]]:
+def _completions(counts: np.ndarray, room: int, width: int) -> list[tuple[int, ...]]:
     """Undominated ways to fill ``room``, least waste and fewest pieces first.
 
     A filling is dominated when one of its pieces could give way to a longer
@@ -193,14 +195,16 @@ def _completions(counts: np.ndarray, room: int, width: int = 4) -> list[tuple[in
     return list(dict.fromkeys(filling for _, filling in found))[:width]
 
 
-def bin_completion(counts: np.ndarray, size: int, effort: int = SEARCH_EFFORT) -> list[tuple[int, dict[int, int]]]:
+def bin_completion(counts: np.ndarray, size: int, effort: int = SEARCH_EFFORT, widest: int = WIDEST) -> list[tuple[int, dict[int, int]]]:
     """Fill sequences around the longest piece left, backtracking while fewer sequences seem possible.
 
     ``counts[l]`` is the number of pieces of length ``l`` (1 to ``size``). The
     best-fit plan is the first incumbent. A branch is cut when the waste it has
     made already rules out a better plan; the search ends at the lower bound, or
-    after ``effort`` fillings with the best plan found.
+    after ``effort`` fillings with the best plan found. At first four ways to fill a
+    sequence are tried; when none is left, twice as many, up to ``widest``.
     """
+    width = min(4, widest)
     counts = counts.astype(np.int64).copy()
     total, least = int((counts * np.arange(size + 1)).sum()), fewest_sequences(counts, size)
     best = best_fit(counts, size)
@@ -210,7 +214,7 @@ def bin_completion(counts: np.ndarray, size: int, effort: int = SEARCH_EFFORT) -
     def options() -> Iterator[tuple[int, dict[int, int]]]:
         longest = int(np.flatnonzero(counts)[-1])
         counts[longest] -= 1
-        ways = _completions(counts, size - longest)
+        ways = _completions(counts, size - longest, width)
         counts[longest] += 1
         for way in ways:
             filling: dict[int, int] = {}
@@ -229,6 +233,9 @@ def bin_completion(counts: np.ndarray, size: int, effort: int = SEARCH_EFFORT) -
             if step is None:
                 if len(branches) > len(plan):
                     branches.pop()
+                if not plan and width < widest:
+                    width = min(2 * width, widest)
+                    break
                 if not plan:
                     return best
                 times, filling = plan.pop()
