@@ -6,6 +6,7 @@ import hashlib
 import math
 import random
 
+import numpy as np
 import pytest
 
 from stonefly.llm import chunks, packing, quality, repeats, simhash, suffix_tree, templates, urls, warc, wrappers
@@ -72,6 +73,34 @@ def test_packing_keeps_every_token(docs, rows):
     assert packing.pack(packing.tokenize(docs.limit(0))).count() == 0
 
 
+def test_packing_search_against_all_ways():
+    def fewest(left: tuple[int, ...], size: int) -> int:
+        """Sequences needed, by trying every piece in every place."""
+        best = len(left)
+
+        def place(k: int, rooms: list[int]) -> None:
+            nonlocal best
+            if len(rooms) >= best:
+                return
+            if k == len(left):
+                best = len(rooms)
+                return
+            for i, room in enumerate(rooms):
+                if room >= left[k]:
+                    place(k + 1, [*rooms[:i], room - left[k], *rooms[i + 1 :]])
+            place(k + 1, [*rooms, size - left[k]])
+
+        place(0, [])
+        return best
+
+    for seed in range(60):
+        lengths = random.Random(seed).choices(range(3, 21), k=9)
+        plan = packing.bin_completion(np.bincount(lengths, minlength=31), 30)
+        placed = [x for times, filling in plan for _ in range(times) for x, n in filling.items() for _ in range(n)]
+        assert sorted(placed) == sorted(lengths) and all(sum(x * n for x, n in f.items()) <= 30 for _, f in plan)
+        assert sum(times for times, _ in plan) == fewest(tuple(sorted(lengths, reverse=True)), 30)
+
+
 def test_suffix_tree_predicts_held_out_text(spark):
     order = ["stone", "river", "cloud", "light", "field"] * 30  # each word tells the next
     docs = spark.createDataFrame([(k, " ".join(order[k % 5 : k % 5 + 100])) for k in range(40)] + [(40, None), (None, "new words")],
@@ -137,6 +166,15 @@ def test_main_text_keeps_headings_and_lists_beside_paragraphs(spark):
         k: f"Title {k} {prose(k, 90)}" for k in range(4, 8)}
 
 
+def test_main_text_in_named_layouts_and_headers(spark):
+    side = '<body><div class="right-sidebar"><article><h1>Title</h1><p>Text</p><div class="share">Share</div></article></div></body>'
+    head = '<body><article><header><h1>The <b>title</b></h1><p>By someone</p></header><p>Text</p></article></body>'
+    talk = '<body><p>Text</p><div class="comments"><article>Nice</article></div></body>'
+    table = [(1, "http://a.com/", side), (2, "http://b.com/", head), (3, "http://c.com/", talk)]
+    found = {r.page_id: r.text for r in wrappers.main_text(spark.createDataFrame(table, "page_id long, url string, html string")).collect()}
+    assert found == {1: "Title Text", 2: "The title Text", 3: "Text"}
+
+
 def test_archives_round_trip(spark):
     same = prose(5, 300)
     table = [(1, "http://a/", same), (2, "http://b/ü\r\n", same), (3, None, "tiny"), (4, "u", "tiny"), (5, "u", None), (None, "u", same)]
@@ -193,3 +231,12 @@ def test_questions_are_found_with_longer_names_and_behind_headings(spark):
     docs = spark.createDataFrame([(1, ask.format("Anna Lena")), (2, "Exercise two\nWhich river flows through the old town?")],
                                  "doc_id long, text string")
     assert {(r.doc_id, r.item_id, r.share) for r in templates.contaminated(docs, benchmark).collect()} == {(1, 7, 1.0), (2, 8, 1.0)}
+
+
+def test_short_questions_and_those_of_numbers_are_found_as_they_stand(spark):
+    asked = ["Who discovered penicillin?", "Sort 12 30 7 9 40 3.", "Is that so?", "Why?", "Name the largest moon."]
+    benchmark = spark.createDataFrame(list(enumerate(asked)), "item_id int, text string")
+    docs = spark.createDataFrame([
+        (1, "Quiz. Who discovered penicillin? Nobody knows."), (2, "Now sort 12 30 7 9 40 3."), (3, "Now sort 12 31 7 9 41 3."),
+        (4, "Who discovered gold?"), (5, "Why? That is so."), (6, "name the largest moon"), (7, "moon")], "doc_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in templates.contaminated(docs, benchmark).collect()} == {(1, 0), (2, 1), (6, 4)}
