@@ -1,27 +1,27 @@
 """Log-probabilities of documents under a probabilistic suffix tree over words.
 
-The tree holds contexts of up to two words. A context stays if it is frequent
-and if what follows it differs enough from what follows its last word alone. The
-longest context that ends a text so far predicts the next word.
-
-Only n-grams that make up at least one in ``most`` training tokens enter the tree,
-so it never has more than ``most`` of each length and may travel to every task.
-Word counts have no such bound. They are summed and looked up by joins, for
-which the texts are first written as blocks of word numbers; each block asks for
-the counts of its own words once.
+A context of one or more words stays in the tree if it occurs twice or more and if
+what follows it differs enough from what follows its shorter form. The longest
+context that ends a text so far predicts the next word.
+
+The tree grows with the training texts and is never in one place. Texts are
+written as blocks of numbered words, and a block only ever holds the part of the
+tree that its own texts touch. Step by step, the blocks hand in what they know of
+their words, then of the pairs, and so on; Spark adds it up by key and sends each
+block the sums of its own keys. Sums are kept in files, so a step that is repeated
+after a lost executor finds the same ones.
 """
 
 from __future__ import annotations
 
-import math
 import uuid
-from collections.abc import Iterator
+from collections.abc import Generator, Iterator
 from itertools import chain
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,66 +32,102 @@ from stonefly.session import cut_lineage, read_table, work_dir
 BLOCK_BYTES = 16 << 20
 #: Contexts are up to this many words long.
 DEPTH = 2
-#: N-grams of each length that the tree may hold.
-MOST = 1 << 19
+#: Contexts that occur less often aren't tested.
+LEAST = 2
 #: Natural log-likelihood that a context must gain over the shorter one to stay.
-GAIN = 10.0
+GAIN = 3.0
 #: Taken from the count of each n-gram in favour of words not seen behind its context.
 DISCOUNT = 0.75
+#: How a block shares a key: another block speaks for it, this one does, or no other block has it.
+OTHER, OWN, ALONE = 0, 1, 2
 
 
-class Level(NamedTuple):
-    """N-grams of one length in order, their probabilities, and for the contexts among them the rest left to shorter ones."""
+def _packed(values: np.ndarray) -> bytes:
+    """Numbers of eight bytes, compressed by planes of bytes."""
+    return zstandard.ZstdCompressor(level=1).compress(np.ascontiguousarray(values.reshape(-1)).view(np.uint8).reshape(-1, 8).T.tobytes())
 
-    keys: np.ndarray
-    probability: np.ndarray
-    rest: np.ndarray
-    kept: np.ndarray
 
+def _unpacked(data: bytes, kind: type) -> np.ndarray:
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, -1).T).reshape(-1).view(kind)
 
-def _find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """The place of each wanted key in the sorted ``keys``, or -1."""
-    if not len(keys):
-        return np.full(len(wanted), -1)
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[at] == wanted, at, -1)
 
+def _joined(context: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """Keys of n-grams from those of their contexts and last words."""
+    key = context * np.uint64(0x9E3779B97F4A7C15) + word
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        key = (key ^ (key >> np.uint64(shift))) * np.uint64(factor)
+    return key ^ (key >> np.uint64(31))
 
-def _follow(states: np.ndarray, words: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """The key of each n-gram made by a word and the state before it, or -1 where either is not in the tree.
 
-    ``first`` marks the words that start a text.
+Sums = Generator[tuple[np.ndarray, np.ndarray], np.ndarray, tuple[np.ndarray, np.ndarray, np.ndarray]]
+
+
+def _estimate(texts: dict[str, np.ndarray], tokens: int, distinct: int, depth: int) -> Sums:
+    """Count, base and model log10 probability of each word in a block.
+
+    Yields keys with rows of values and is sent their sums over all blocks, with a last row
+    that tells how the block shares each key.
     """
-    before = np.concatenate([[-1], states[:-1]])
-    before[first] = -1
-    return np.where((before >= 0) & (words >= 0), (before << 32) + words, -1)
-
-
-def _tree(levels: list[tuple[np.ndarray, np.ndarray]], tokens: int) -> list[Level]:
-    """Probabilities of frequent n-grams, given those of shorter ones, from their counts."""
-    keys, counts = levels[0]
-    tree = [Level(keys, (counts - DISCOUNT) / tokens, np.zeros(len(keys)), np.zeros(len(keys), bool))]
-    for keys, counts in levels[1:]:
-        upper, context, word = tree[-1], keys >> 32, keys & 0xFFFFFFFF
-        seen = np.maximum(levels[len(tree) - 1][1][context], 1)
-        probability = (counts - DISCOUNT) / seen
-        shorter = tree[0].probability[word]
-        if len(tree) > 1:  # the context without its first word
-            tail = levels[1][0][context] & 0xFFFFFFFF
-            at = _find(levels[1][0], (tail << 32) + word)
-            shorter = np.where(tree[0].kept[tail], np.where(at >= 0, tree[1].probability[at], tree[0].rest[tail] * shorter), shorter)
-        size = len(upper.keys)
-        left = 1 - np.bincount(context, probability, size)
-        rest = left / np.maximum(1 - np.bincount(context, shorter, size), 1e-9)
-        gain = np.bincount(context, counts * np.log(probability / shorter), size).astype(float)
-        other = levels[len(tree) - 1][1] - np.bincount(context, counts, size)
-        gain += other * np.log(np.maximum(rest, 1e-300))
-        tree[-1] = upper._replace(rest=rest, kept=(gain > GAIN) & (left > 0))
-        tree.append(Level(keys, probability, np.zeros(len(keys)), np.zeros(len(keys), bool)))
-    return tree
-
-
-def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: str = "text", most: int = MOST) -> DataFrame:
+    words, digests = texts["words"], texts["digests"]
+    training = np.repeat(texts["training"], texts["sizes"])
+    inner = np.ones(len(words), bool)
+    inner[np.cumsum(texts["sizes"]) - texts["sizes"]] = False
+
+    total, share = yield digests, np.bincount(words[training], minlength=len(digests))[None]
+    count, lone_word = total[words], (share == ALONE) | (total == 0)
+    base = np.log10((count + 1) / (tokens + distinct + 1))
+    chance = np.where(count > 0, (count - DISCOUNT) / max(tokens, 1), DISCOUNT * distinct / tokens if tokens else 1.0)
+    keys, state, lone = digests, words, share == ALONE
+    for _ in range(depth):
+        at = np.flatnonzero(inner & (np.roll(total[state], 1) >= LEAST))
+        before = state[at - 1]
+        grams, first, place = np.unique(_joined(keys[before], digests[words[at]]), return_index=True, return_inverse=True)
+        context, shorter = before[first], chance[at[first]]
+        number = np.bincount(place[training[at]], minlength=len(grams)).astype(float)
+        share = np.full(len(grams), ALONE)
+        asked = np.flatnonzero(~(lone[context] | lone_word[words[at[first]]]))
+        number[asked], share[asked] = yield grams[asked], number[None, asked]
+
+        # What follows each context, told once by the block that speaks for the n-gram. The gain leaves each
+        # occurrence out of the counts that predict it, so a follower seen once counts as not seen.
+        told = np.flatnonzero((share != OTHER) & (number > 0))
+        often = told[number[told] > 1]
+        gain = number[often] * np.log((number[often] - 1 - DISCOUNT) / ((total[context[often]] - 1) * shorter[often]))
+        followers = np.stack([np.bincount(context[told], minlength=len(keys)),
+                              np.bincount(context[told], number[told] == 1, len(keys)),
+                              np.bincount(context[often], gain, len(keys)).astype(np.float32)])
+        asked = np.unique(context[~lone[context]])
+        followers[:, asked] = (yield keys[asked], followers[:, asked])[:-1]
+        rest = DISCOUNT * followers[0] / np.maximum(total, 1)
+        kept = followers[2] + followers[1] * np.log(np.maximum(rest, 1e-300)) > GAIN
+
+        longer = np.maximum(number - DISCOUNT, 0) / total[context] + rest[context] * shorter
+        chance[at] = np.where(kept[context], longer, shorter)[place]
+        state = np.full(len(words), len(grams))  # no n-gram in the tree ends here
+        state[at] = place
+        keys, total, lone = np.append(grams, np.uint64(0)), np.append(number, 0), np.append(share == ALONE, True)
+    return count, base, np.log10(chance)
+
+
+def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sum the values of each key over all blocks, and return to each block the sums of its keys."""
+    for bucket, rows in groups(batches):
+        held = [np.cumsum(_unpacked(x, np.uint64), dtype=np.uint64) for x in rows["keys"].to_pylist()]
+        values = np.concatenate([_unpacked(x, float).reshape(-1, len(k)) if len(k) else np.zeros((n, 0))
+                                 for x, k, n in zip(rows["values"].to_pylist(), held, rows["width"].to_pylist())], axis=1)
+        keys, first, place, blocks = np.unique(np.concatenate(held), return_index=True, return_inverse=True, return_counts=True)
+        share = np.zeros(len(place))
+        share[first] = np.where(blocks == 1, ALONE, OWN)
+        sums = np.stack([*(np.bincount(place, x, len(keys))[place] for x in values), share])
+        ends = np.cumsum([len(x) for x in held])
+        yield pa.RecordBatch.from_pydict({
+            "block": rows["block"].combine_chunks(), "bucket": np.full(len(held), bucket),
+            "width": np.full(len(held), len(sums)), "sums": [_packed(sums[:, end - len(x) : end]) for x, end in zip(held, ends)]})
+
+
+def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: str = "text", depth: int = DEPTH,
+                block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Score every text with a tree learned from the rows where ``training`` holds.
 
     Words are split at ASCII white space with A-Z in lower case, and each text ends
@@ -102,30 +138,26 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: st
     as empty, a NULL condition as false. Repeated rows and NULL keys are scored row
     by row. Without any training text, every word is unknown.
     """
-    spark = docs.sparkSession
-    folder = work_dir(spark, "word-blocks")
+    folder = work_dir(docs.sparkSession, "word-blocks")
     kind = docs.schema[key].dataType.simpleString()
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.coalesce(training, F.lit(False)).alias("training"))
 
     def write_block(known: dict[bytes, int], parts: list[np.ndarray], rows: list[pa.RecordBatch]) -> pa.RecordBatch:
-        """Store the texts as numbers and ask for the counts of their words."""
-        block, words, sizes = uuid.uuid4().int >> 65, np.concatenate(parts), np.array([len(x) for x in parts])
+        """Store the texts as numbers of words."""
+        block = uuid.uuid4().int >> 65
         keys = pa.Table.from_batches([x.select(["key"]) for x in rows]).combine_chunks()
         sink = pa.BufferOutputStream()
         with pa.ipc.new_stream(sink, keys.schema) as stream:
             stream.write_table(keys)
-        training = np.concatenate([x.column("training").to_numpy(zero_copy_only=False) for x in rows]).astype(bool)
-        store_arrays(f"{folder}/{block}-texts", words=words, sizes=sizes, training=training,
+        store_arrays(f"{folder}/{block}-texts", words=np.concatenate(parts), sizes=np.array([len(x) for x in parts]),
+                     training=np.concatenate([x.column("training").to_numpy(zero_copy_only=False) for x in rows]).astype(bool),
+                     digests=np.fromiter(map(xxhash.xxh3_64_intdigest, known), np.uint64, len(known)),
                      keys=np.frombuffer(sink.getvalue(), np.uint8))
-        seen = np.bincount(words[np.repeat(training, sizes)], minlength=len(known))
-        digests = np.fromiter(map(xxhash.xxh3_64_intdigest, known), np.uint64, len(known)).view(np.int64)
-        return pa.RecordBatch.from_arrays(
-            [pa.array(np.full(len(known), block)), pa.array(np.arange(len(known), dtype=np.int32)), pa.array(digests),
-             pa.array(seen)], ["block", "number", "word", "seen"])
+        return pa.RecordBatch.from_pydict({"block": [block]})
 
     def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, parts, held, size = {b"": 0}, [], [], 0
-        for batch in chain(slices(batches, "text", BLOCK_BYTES // 4), [None]):
+        for batch in chain(slices(batches, "text", block_bytes // 4), [None]):
             if batch is not None:
                 for value in encoded(batch, "text"):
                     words = value.lower().split()
@@ -133,78 +165,75 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: st
                     parts.append(np.fromiter((known.setdefault(w, len(known)) for w in words), np.int32, len(words)))
                     size += len(value)
                 held.append(batch)
-            if parts and (batch is None or size >= BLOCK_BYTES):
+            if parts and (batch is None or size >= block_bytes):
                 yield write_block(known, parts, held)
                 known, parts, held, size = {b"": 0}, [], [], 0
 
-    asked = cut_lineage(rows.mapInArrow(numbered, "block long, number int, word long, seen long"), "block-words")
-    counts = cut_lineage(asked.where("seen > 0").groupBy("word").agg(F.sum("seen").alias("count")), "word-counts")
-    totals = counts.agg(F.sum("count"), F.count(F.lit(1))).first()
-    tokens, distinct = totals[0] or 0, totals[1]
-    least = max(2, math.ceil(tokens / most))
-
-    def frequent(counted: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-        """At most ``most`` n-grams, since together they are no more than the tokens."""
-        found = counted.where(F.col("count") >= least).toArrow()
-        keys, number = (x.to_numpy() for x in found.columns)
-        order = np.argsort(keys)
-        return keys[order], number[order]
-
-    levels = [frequent(counts)]
-    words = levels[0][0]
-
-    def answered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Store the counts of each block's words."""
-        for block, rows in groups(batches):
-            known = _find(words, rows["word"].to_numpy())
-            store_arrays(f"{folder}/{block}-counts", counts=rows["count"].to_numpy(), known=known)
-            yield pa.RecordBatch.from_pydict({"block": [block]})
-
-    found = asked.join(counts, "word", "left").select("block", "number", F.coalesce("count", F.lit(0)).alias("count"), "word")
-    blocks = cut_lineage(found.repartition("block").sortWithinPartitions("block", "number").mapInArrow(answered, "block long"), "blocks")
-    blocks = blocks.repartition(2 * max(1, blocks.count()), "block")
-
-    def load(block: int) -> tuple[dict[str, np.ndarray], np.ndarray, np.ndarray, np.ndarray]:
-        texts, held = load_arrays(f"{folder}/{block}-texts"), load_arrays(f"{folder}/{block}-counts")
-        first = np.cumsum(texts["sizes"]) - texts["sizes"]
-        return texts, first, held["known"][texts["words"]], held["counts"][texts["words"]]
-
-    for _ in range(DEPTH):
-        above = [x for x, _ in levels[1:]]
-
-        def ngrams(batches: Iterator[pa.RecordBatch], above: list[np.ndarray] = above) -> Iterator[pa.RecordBatch]:
+    blocks = cut_lineage(rows.mapInArrow(numbered, "block long"), "blocks")
+    buckets = max(1, blocks.count())
+    blocks = blocks.repartition(2 * buckets, "block")
+    tokens = distinct = 0
+
+    def resumed(block: int, steps: int) -> tuple[dict[str, np.ndarray], Sums, tuple[np.ndarray, np.ndarray]]:
+        """The estimate of a block after the given number of sums, and what it asks for next."""
+        texts = load_arrays(f"{folder}/{block}-texts")
+        estimate = _estimate(texts, tokens, distinct, depth)
+        asked = next(estimate)
+        for step in range(steps):
+            sums = load_arrays(f"{folder}/{block}-{step}")["sums"]
+            back = np.empty_like(sums)
+            back[:, np.argsort(asked[0])] = sums
+            if step == 2 * depth:
+                return texts, estimate, back
+            asked = estimate.send(back)
+        return texts, estimate, asked
+
+    for step in range(2 * depth + 1):
+
+        def ask(batches: Iterator[pa.RecordBatch], step: int = step) -> Iterator[pa.RecordBatch]:
             for block in chain.from_iterable(x.column(0).to_pylist() for x in batches):
-                texts, first, word, _ = load(block)
-                state = word
-                for keys in above:
-                    state = _find(keys, _follow(state, word, first))
-                found = _follow(state, word, first)
-                keys, number = np.unique(found[np.repeat(texts["training"], texts["sizes"]) & (found >= 0)], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(number)], ["key", "n"])
-
-        levels.append(frequent(blocks.mapInArrow(ngrams, "key long, n long").groupBy("key").agg(F.sum("n").alias("count"))))
-    tree = _tree(levels, max(tokens, 1))
+                keys, values = resumed(block, step)[2]
+                order = np.argsort(keys)
+                keys, values = keys[order], values[:, order].astype(float)
+                bucket = ((keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+                starts = np.flatnonzero(np.diff(bucket, prepend=-1)) if len(keys) else np.zeros(1, int)
+                parts = [slice(a, b) for a, b in zip(starts, [*starts[1:], len(keys)])]
+                yield pa.RecordBatch.from_pydict({
+                    "bucket": bucket[starts] if len(keys) else [0], "block": np.full(len(parts), block),
+                    "width": np.full(len(parts), len(values)),
+                    "keys": [_packed(np.diff(keys[x], prepend=np.uint64(0))) for x in parts],
+                    "values": [_packed(values[:, x]) for x in parts]})
+
+        def answer(batches: Iterator[pa.RecordBatch], step: int = step) -> Iterator[pa.RecordBatch]:
+            for block, rows in groups(batches):
+                sums = np.concatenate([_unpacked(x, float).reshape(n, -1) for x, n in
+                                       zip(rows["sums"].to_pylist(), rows["width"].to_pylist())], axis=1)
+                store_arrays(f"{folder}/{block}-{step}", sums=sums)
+                own = sums[0, sums[-1] != OTHER]
+                yield pa.RecordBatch.from_pydict({"total": [int(own.sum())], "keys": [int(np.count_nonzero(own))]})
+
+        asked = blocks.mapInArrow(ask, "bucket long, block long, width long, keys binary, values binary")
+        sums = asked.repartition(buckets, "bucket").sortWithinPartitions("bucket", "block").mapInArrow(
+            _add_up, "block long, bucket long, width long, sums binary")
+        told = sums.repartition(buckets, "block").sortWithinPartitions("block", "bucket").mapInArrow(answer, "total long, keys long")
+        found = told.agg(F.sum("total"), F.sum("keys")).first()
+        if step == 0:
+            tokens, distinct = found[0] or 0, found[1] or 0
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in chain.from_iterable(x.column(0).to_pylist() for x in batches):
-            texts, first, word, count = load(block)
-            unknown = DISCOUNT * distinct / tokens if tokens else 1.0
-            chance = np.where(count > 0, (count - DISCOUNT) / max(tokens, 1), unknown)
-            state = word
-            for upper, lower in zip(tree, tree[1:]):
-                before = np.concatenate([[-1], state[:-1]])
-                before[first] = -1
-                state = _find(lower.keys, _follow(state, word, first))
-                if len(lower.keys):  # else no context is kept
-                    longer = np.where(state >= 0, lower.probability[state], upper.rest[before] * chance)
-                    chance = np.where((before >= 0) & upper.kept[before], longer, chance)
-            base = np.log10((count + 1) / (tokens + distinct + 1))
-            per_text = [np.add.reduceat(x, first) for x in (count > 0, base, np.log10(chance))]
+            texts, estimate, last = resumed(block, 2 * depth + 1)
+            try:
+                estimate.send(last)
+            except StopIteration as end:
+                count, base, chance = end.value
+            first = np.cumsum(texts["sizes"]) - texts["sizes"]
+            known, base, score = (np.add.reduceat(x, first) for x in ((count > 0).astype(np.int64), base, chance))
             with pa.ipc.open_stream(texts["keys"].tobytes()) as stream:
                 keys = stream.read_all().combine_chunks()["key"].chunk(0)
             yield pa.RecordBatch.from_arrays(
-                [keys, pa.array(~texts["training"]), pa.array(texts["sizes"]), pa.array(per_text[0].astype(np.int64)),
-                 pa.array(np.full(len(first), tokens)), pa.array(per_text[1]), pa.array(per_text[2])],
+                [keys, pa.array(~texts["training"]), pa.array(texts["sizes"]), pa.array(known),
+                 pa.array(np.full(len(first), tokens)), pa.array(base), pa.array(score)],
                 ["key", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     schema = f"key {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"

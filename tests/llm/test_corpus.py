@@ -5,6 +5,9 @@ from __future__ import annotations
 import hashlib
 import math
 import random
+from collections import Counter, defaultdict
+from functools import cache
+from itertools import chain
 
 import numpy as np
 import pytest
@@ -112,6 +115,59 @@ def test_suffix_tree_predicts_held_out_text(spark):
     assert suffix_tree.score_texts(docs.limit(0), docs.doc_id > 0).count() == 0
 
 
+def plain_tree_scores(texts, training):
+    """Scores of texts by dictionaries of n-grams, for texts that fit in memory."""
+    texts = [[*(w.lower() for w in (x or "").split()), ""] for x in texts]
+    counts = [Counter(), Counter(), Counter()]
+    for words in (x for x, learn in zip(texts, training) if learn):
+        for size, found in enumerate(counts, 1):
+            found.update(tuple(words[i : i + size]) for i in range(len(words) - size + 1))
+    tokens, distinct = sum(counts[0].values()), len(counts[0])
+    followers = defaultdict(dict)
+    for gram, n in chain.from_iterable(x.items() for x in counts[1:]):
+        followers[gram[:-1]][gram[-1]] = n
+
+    def chance(context, word):
+        if not context:
+            n = counts[0][(word,)]
+            return (n - 0.75) / tokens if n else 0.75 * distinct / tokens
+        shorter, seen = chance(context[1:], word), counts[len(context) - 1][context]
+        if not kept(context):
+            return shorter
+        return max(followers[context].get(word, 0) - 0.75, 0) / seen + 0.75 * len(followers[context]) / seen * shorter
+
+    @cache
+    def kept(context):
+        seen, behind = counts[len(context) - 1][context], followers[context]
+        if seen < 2:
+            return False
+        gain = sum(n * math.log((n - 1.75) / ((seen - 1) * chance(context[1:], w))) for w, n in behind.items() if n > 1)
+        return gain + sum(n == 1 for n in behind.values()) * math.log(0.75 * len(behind) / seen) > 3
+
+    return [sum(math.log10(chance(tuple(x[max(0, i - 2) : i]), w)) for i, w in enumerate(x)) for x in texts]
+
+
+@pytest.mark.parametrize("block_bytes", [300, 1 << 20])
+def test_suffix_tree_against_plain_counts(spark, block_bytes):
+    pick = random.Random(5)
+    words = ["Oak", "elm", "fir", "ash", "yew", "bay", "box", *(f"rare{k}" for k in range(60))]
+    texts = [" ".join(pick.choices(words, [20, 15, 10, 8, 5, 3, 2] + [0.3] * 60, k=pick.randrange(40))) for _ in range(120)]
+    texts += [texts[3] + " oak elm fir", texts[3], "", None, "never seen before"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    found = suffix_tree.score_texts(docs, docs.doc_id % 5 != 4, block_bytes=block_bytes).orderBy("doc_id").collect()
+    assert [r.score for r in found] == pytest.approx(plain_tree_scores(texts, [k % 5 != 4 for k in range(len(texts))]), rel=1e-6)
+
+
+def test_suffix_tree_keeps_its_contexts_as_the_corpus_grows(spark):
+    def gained(others):
+        texts = ["amber birch cedar dune ember"] * 3 + [" ".join(f"w{k}x{i}" for i in range(50)) for k in range(others)]
+        docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+        row = suffix_tree.score_texts(docs, docs.doc_id != 0).where("doc_id = 0").first()
+        return row.score - row.base_score
+
+    assert gained(400) > gained(4) > 1
+
+
 def test_near_duplicates_are_all_reachable(docs, rows):
     prints = {t: simhash.simhash((t or "").encode()) for _, t in rows}
     near = lambda a, b: (prints[a] ^ prints[b] & (1 << 64) - 1 if prints[a] >= 0 and prints[b] >= 0 else prints[a] ^ prints[b]).bit_count() <= 4
