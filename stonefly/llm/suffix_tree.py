@@ -16,20 +16,21 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Generator, Iterator
+from contextlib import contextmanager
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 import zstandard
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from stonefly.llm.batches import encoded, groups, load_arrays, slices, store_arrays
 from stonefly.session import cut_lineage, read_table, work_dir
 
 #: Bytes of text in a block.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 #: Contexts are up to this many words long.
 DEPTH = 2
 #: Contexts that occur less often aren't tested.
@@ -126,6 +127,18 @@ def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             "width": np.full(len(held), len(sums)), "sums": [_packed(sums[:, end - len(x) : end]) for x, end in zip(held, ends)]})
 
 
+@contextmanager
+def _shuffles_dropped(spark: SparkSession) -> Iterator[None]:
+    """Let Spark delete the shuffle files of each query as soon as it ends, since its results are in files of their own."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting, None)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(setting) if before is None else spark.conf.set(setting, before)
+
+
 def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: str = "text", depth: int = DEPTH,
                 block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Score every text with a tree learned from the rows where ``training`` holds.
@@ -180,7 +193,7 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: st
         estimate = _estimate(texts, tokens, distinct, depth)
         asked = next(estimate)
         for step in range(steps):
-            sums = load_arrays(f"{folder}/{block}-{step}")["sums"]
+            sums = _unpacked(load_arrays(f"{folder}/{block}-{step}")["sums"], float).reshape(len(asked[1]) + 1, -1)
             back = np.empty_like(sums)
             back[:, np.argsort(asked[0])] = sums
             if step == 2 * depth:
@@ -188,9 +201,10 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: st
             asked = estimate.send(back)
         return texts, estimate, asked
 
-    for step in range(2 * depth + 1):
+    def add_up(step: int) -> Row:
+        """Take one step in all blocks. Return the total of the first row of sums, and for how many keys it isn't 0."""
 
-        def ask(batches: Iterator[pa.RecordBatch], step: int = step) -> Iterator[pa.RecordBatch]:
+        def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in chain.from_iterable(x.column(0).to_pylist() for x in batches):
                 keys, values = resumed(block, step)[2]
                 order = np.argsort(keys)
@@ -204,11 +218,11 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: st
                     "keys": [_packed(np.diff(keys[x], prepend=np.uint64(0))) for x in parts],
                     "values": [_packed(values[:, x]) for x in parts]})
 
-        def answer(batches: Iterator[pa.RecordBatch], step: int = step) -> Iterator[pa.RecordBatch]:
+        def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block, rows in groups(batches):
                 sums = np.concatenate([_unpacked(x, float).reshape(n, -1) for x, n in
                                        zip(rows["sums"].to_pylist(), rows["width"].to_pylist())], axis=1)
-                store_arrays(f"{folder}/{block}-{step}", sums=sums)
+                store_arrays(f"{folder}/{block}-{step}", sums=np.frombuffer(_packed(sums), np.uint8))
                 own = sums[0, sums[-1] != OTHER]
                 yield pa.RecordBatch.from_pydict({"total": [int(own.sum())], "keys": [int(np.count_nonzero(own))]})
 
@@ -216,9 +230,12 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: st
         sums = asked.repartition(buckets, "bucket").sortWithinPartitions("bucket", "block").mapInArrow(
             _add_up, "block long, bucket long, width long, sums binary")
         told = sums.repartition(buckets, "block").sortWithinPartitions("block", "bucket").mapInArrow(answer, "total long, keys long")
-        found = told.agg(F.sum("total"), F.sum("keys")).first()
-        if step == 0:
-            tokens, distinct = found[0] or 0, found[1] or 0
+        return told.agg(F.sum("total"), F.sum("keys")).first()
+
+    with _shuffles_dropped(docs.sparkSession):
+        tokens, distinct = (x or 0 for x in add_up(0))
+        for step in range(1, 2 * depth + 1):
+            add_up(step)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in chain.from_iterable(x.column(0).to_pylist() for x in batches):
