@@ -61,6 +61,30 @@ def _joined(context: np.ndarray, word: np.ndarray) -> np.ndarray:
     return key ^ (key >> np.uint64(31))
 
 
+def _order(keys: np.ndarray) -> np.ndarray:
+    """Places of the keys in the order of their upper bits. The lower ones make room to sort the places along."""
+    low = np.uint64((1 << len(keys).bit_length()) - 1)
+    return (np.sort((keys & ~low) | np.arange(len(keys), dtype=np.uint64)) & low).astype(np.int64)
+
+
+def _pairs(context: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first place of each distinct pair, and the number of the pair at each place."""
+    size = len(word)
+    if not size:
+        return np.zeros(0, int), np.zeros(0, int)
+    places, words = size.bit_length(), int(word.max()).bit_length()
+    if int(context.max()).bit_length() + words + places < 64:
+        order = np.sort((context.astype(np.int64) << (words + places)) | (word.astype(np.int64) << places) | np.arange(size))
+        order &= (1 << places) - 1
+    else:
+        order = np.lexsort((word, context))
+    context, word = context[order], word[order]
+    new = np.concatenate([[True], (context[1:] != context[:-1]) | (word[1:] != word[:-1])])
+    place = np.empty(size, int)
+    place[order] = np.cumsum(new) - 1
+    return order[new], place
+
+
 Sums = Generator[tuple[np.ndarray, np.ndarray], np.ndarray, tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 
@@ -82,12 +106,13 @@ def _estimate(texts: dict[str, np.ndarray], tokens: int, distinct: int, depth: i
     keys, state, lone = digests, words, share == ALONE
     for _ in range(depth):
         at = np.flatnonzero(inner & (np.roll(total[state], 1) >= LEAST))
-        before = state[at - 1]
-        grams, first, place = np.unique(_joined(keys[before], digests[words[at]]), return_index=True, return_inverse=True)
-        context, shorter = before[first], chance[at[first]]
+        first, place = _pairs(state[at - 1], words[at])
+        first = at[first]
+        context, shorter = state[first - 1], chance[first]
+        grams = _joined(keys[context], digests[words[first]])
         number = np.bincount(place[training[at]], minlength=len(grams)).astype(float)
         share = np.full(len(grams), ALONE)
-        asked = np.flatnonzero(~(lone[context] | lone_word[words[at[first]]]))
+        asked = np.flatnonzero(~(lone[context] | lone_word[words[first]]))
         number[asked], share[asked] = yield grams[asked], number[None, asked]
 
         # What follows each context, told once by the block that speaks for the n-gram. The gain leaves each
@@ -98,7 +123,7 @@ def _estimate(texts: dict[str, np.ndarray], tokens: int, distinct: int, depth: i
         followers = np.stack([np.bincount(context[told], minlength=len(keys)),
                               np.bincount(context[told], number[told] == 1, len(keys)),
                               np.bincount(context[often], gain, len(keys)).astype(np.float32)])
-        asked = np.unique(context[~lone[context]])
+        asked = np.flatnonzero(np.bincount(context, minlength=len(keys)).astype(bool) & ~lone)
         followers[:, asked] = (yield keys[asked], followers[:, asked])[:-1]
         rest = DISCOUNT * followers[0] / np.maximum(total, 1)
         kept = followers[2] + followers[1] * np.log(np.maximum(rest, 1e-300)) > GAIN
@@ -195,7 +220,7 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: st
         for step in range(steps):
             sums = _unpacked(load_arrays(f"{folder}/{block}-{step}")["sums"], float).reshape(len(asked[1]) + 1, -1)
             back = np.empty_like(sums)
-            back[:, np.argsort(asked[0])] = sums
+            back[:, _order(asked[0])] = sums
             if step == 2 * depth:
                 return texts, estimate, back
             asked = estimate.send(back)
@@ -207,7 +232,7 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: st
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in chain.from_iterable(x.column(0).to_pylist() for x in batches):
                 keys, values = resumed(block, step)[2]
-                order = np.argsort(keys)
+                order = _order(keys)
                 keys, values = keys[order], values[:, order].astype(float)
                 bucket = ((keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
                 starts = np.flatnonzero(np.diff(bucket, prepend=-1)) if len(keys) else np.zeros(1, int)

@@ -158,6 +158,15 @@ def test_suffix_tree_against_plain_counts(spark, block_bytes):
     assert [r.score for r in found] == pytest.approx(plain_tree_scores(texts, [k % 5 != 4 for k in range(len(texts))]), rel=1e-6)
 
 
+def test_pairs_are_numbered_alike_in_large_blocks():
+    pick = np.random.default_rng(1)
+    context, word = pick.integers(0, 9, 500), pick.integers(0, 9, 500)
+    first, place = suffix_tree._pairs(context, word)
+    assert (context[first][place] == context).all() and (word[first][place] == word).all() and len(first) == len(set(zip(context, word)))
+    for found, same in zip(suffix_tree._pairs(context << 40, word << 20), (first, place)):  # too large for one number
+        assert (found == same).all()
+
+
 def test_suffix_tree_keeps_its_contexts_as_the_corpus_grows(spark):
     def gained(others):
         texts = ["amber birch cedar dune ember"] * 3 + [" ".join(f"w{k}x{i}" for i in range(50)) for k in range(others)]
