@@ -155,6 +155,11 @@ def test_suffix_tree_against_plain_counts(spark, block_bytes):
     texts += [texts[3] + " oak elm fir", texts[3], "", None, "never seen before"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
     found = suffix_tree.score_texts(docs, docs.doc_id % 5 != 4, block_bytes=block_bytes).orderBy("doc_id").collect()
+    split = [[*(x or "").lower().split(), ""] for x in texts]
+    seen = Counter(chain.from_iterable(x for k, x in enumerate(split) if k % 5 != 4))
+    assert [(r.n_tokens, r.n_known, r.train_tokens) for r in found] == [(len(x), sum(w in seen for w in x), seen.total()) for x in split]
+    plain = [sum(math.log10((seen[w] + 1) / (seen.total() + len(seen) + 1)) for w in x) for x in split]
+    assert [r.base_score for r in found] == pytest.approx(plain, rel=1e-9)
     assert [r.score for r in found] == pytest.approx(plain_tree_scores(texts, [k % 5 != 4 for k in range(len(texts))]), rel=1e-6)
 
 
