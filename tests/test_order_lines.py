@@ -6,10 +6,11 @@ from datetime import datetime, timedelta
 
 import pytest
 
-from stonefly.plans import common, sales
+from stonefly.plans import baskets, common, sales
 
 JOBS = [
     sales.department_sales,
+    baskets.collect_records,
 ]
 
 
