@@ -6,11 +6,12 @@ from datetime import datetime, timedelta
 
 import pytest
 
-from stonefly.plans import baskets, common, sales
+from stonefly.plans import baskets, common, orders, sales
 
 JOBS = [
     sales.department_sales,
     baskets.collect_records,
+    orders.period_change,
 ]
 
 
