@@ -12,6 +12,7 @@ JOBS = [
     sales.department_sales,
     baskets.collect_records,
     orders.period_change,
+    orders.rising_run,
 ]
 
 
