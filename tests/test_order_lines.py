@@ -13,6 +13,7 @@ JOBS = [
     baskets.collect_records,
     orders.period_change,
     orders.rising_run,
+    orders.always_increasing,
 ]
 
 
