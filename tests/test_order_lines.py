@@ -14,6 +14,7 @@ JOBS = [
     orders.period_change,
     orders.rising_run,
     orders.always_increasing,
+    orders.sql_views,
 ]
 
 
