@@ -6,7 +6,7 @@ from datetime import datetime, timedelta
 
 import pytest
 
-from stonefly.plans import baskets, common, orders, sales
+from stonefly.plans import baskets, common, orders, revenue, sales
 
 JOBS = [
     sales.department_sales,
@@ -15,6 +15,7 @@ JOBS = [
     orders.rising_run,
     orders.always_increasing,
     orders.sql_views,
+    revenue.daily_product_revenue,
 ]
 
 
