@@ -16,6 +16,7 @@ JOBS = [
     orders.always_increasing,
     orders.sql_views,
     revenue.daily_product_revenue,
+    sales.sales_facts,
 ]
 
 
