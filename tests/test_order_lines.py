@@ -6,7 +6,7 @@ from datetime import datetime, timedelta
 
 import pytest
 
-from stonefly.plans import baskets, common, orders, revenue, sales
+from stonefly.plans import baskets, common, orders, products, revenue, sales
 
 JOBS = [
     sales.department_sales,
@@ -17,6 +17,7 @@ JOBS = [
     orders.sql_views,
     revenue.daily_product_revenue,
     sales.sales_facts,
+    products.order_value,
 ]
 
 
