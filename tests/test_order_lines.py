@@ -18,6 +18,7 @@ JOBS = [
     revenue.daily_product_revenue,
     sales.sales_facts,
     products.order_value,
+    products.approx_price_quantiles,
 ]
 
 
