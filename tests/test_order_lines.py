@@ -19,6 +19,7 @@ JOBS = [
     sales.sales_facts,
     products.order_value,
     products.approx_price_quantiles,
+    sales.customer_ltv,
 ]
 
 
