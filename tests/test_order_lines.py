@@ -20,6 +20,7 @@ JOBS = [
     products.order_value,
     products.approx_price_quantiles,
     sales.customer_ltv,
+    sales.revenue_restatements,
 ]
 
 
