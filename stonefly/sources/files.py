@@ -265,6 +265,8 @@ FITTING_TYPES = (
     ("date", r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$", "date"),
     ("timestamp", r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?)?$", "timestamp_ntz"),
 )
+#: Types whose values all fit a wider one too.
+_NARROWER = {"bigint": ["integer"], "float": ["integer", "bigint"], "timestamp": ["date"]}
 
 
 def fitting_types(df: DataFrame, table: str) -> DataFrame:
@@ -273,15 +275,21 @@ def fitting_types(df: DataFrame, table: str) -> DataFrame:
     ``data_type`` is 'string' where no type fits all values or there are none. ``likely_type`` fits
     more than half of the ``filled`` values, and ``misfits`` are those that keep the column from
     it. Surrounding spaces don't count, NULL and empty text are no values, and numbers with a plus or a
-    leading zero stay text. All columns are judged in one aggregate over the rows.
+    leading zero stay text. Each value is tried until the first type fits, which tells the wider
+    ones that fit as well. The values of all columns go through the same few expressions, one by
+    one: code made for every column at once is too long to be compiled.
     """
-    def judged(position: int, name: str) -> Column:
-        value = F.trim(F.col(f"`{name}`"))
-        fits = [F.count_if(value.rlike(form) & value.try_cast(kind).isNotNull()) for _, form, kind in FITTING_TYPES]
-        return F.struct(F.lit(position).alias("column_position"), F.lit(name).alias("column_name"),
-                        F.count_if(value != "").alias("filled"), F.array(*fits).alias("fits"))
-
-    rows = df.agg(F.array(*[judged(k, c) for k, c in enumerate(df.columns, 1)]).alias("columns")).select(F.inline("columns"))
+    value = F.trim("value")
+    tried = [F.when(value.rlike(form) & value.try_cast(kind).isNotNull(), F.lit(name)) for name, form, kind in FITTING_TYPES]
+    values = df.select(F.posexplode(F.array(*[F.col(f"`{c}`") for c in df.columns]).cast("array<string>")).alias("column", "value"))
+    firsts = values.select("column", F.when(value != "", F.coalesce(*tried, F.lit("string"))).alias("first"))
+    counts = firsts.groupBy("column").agg(F.count("first").alias("filled"), F.array(
+        *[F.count_if(F.col("first").isin(name, *_NARROWER.get(name, []))) for name, _, _ in FITTING_TYPES]).alias("fits"))
+    columns = df.sparkSession.range(1).select(
+        F.posexplode(F.array(*[F.lit(c) for c in df.columns]).cast("array<string>")).alias("column", "column_name"))
+    none = F.array(*[F.lit(0).cast("long")] * len(FITTING_TYPES))
+    rows = columns.join(counts, "column", "left").select(
+        (F.col("column") + 1).alias("column_position"), "column_name", F.coalesce("filled", F.lit(0)).alias("filled"), F.coalesce("fits", none).alias("fits"))
     names = F.array(*[F.lit(name) for name, _, _ in FITTING_TYPES])
     most = F.array_max("fits")
     likely = F.when(2 * most > F.col("filled"), F.element_at(names, F.array_position("fits", most).cast("int")))

@@ -137,3 +137,12 @@ def test_scripts_run_after_what_they_read(spark, small):
         assert row.level > max(others, default=0)
         if row.circle is None:
             assert row.level == 1 + max(others, default=0)
+
+
+def test_more_columns_need_no_more_code_to_find_their_types(spark, capsys):
+    """Code made for each column at once gets too long to be compiled."""
+    tests = []
+    for n in (2, 20):
+        files.fitting_types(spark.createDataFrame([("1",) * n], ", ".join(f"c{k} string" for k in range(n))), "t").explain(True)
+        tests.append(capsys.readouterr().out.count("RLIKE"))
+    assert tests[0] == tests[1] > 0
