@@ -1,9 +1,10 @@
-"""Main text of web pages: what a page marks as such, or else what differs between the pages of its host.
+"""Main text of web pages: what differs between the pages of a host, within the element that a page marks as its main one.
 
-Pages of a host come from few templates. The trees of those that mark no main
-element are aligned with the richest of them by simple tree matching, and over
-all of them the text at each aligned place either stays the same, which makes
-it template, or varies, which makes it content.
+Pages of a host come from few templates. Their trees are aligned with the
+richest of them by simple tree matching, and over all of them the text at each
+aligned place either stays the same, which makes it template, or varies, which
+makes it content. Pages that mark a main element are compared with each other
+by the trees of these elements.
 """
 
 from __future__ import annotations
@@ -23,11 +24,18 @@ from stonefly.llm.urls import url_host
 from stonefly.session import cut_lineage, read_table
 
 MARKED = re.compile("<(article|main)", re.I)
+#: A number in a label, but not the level of a heading.
+NUMBER = re.compile(r"(?<!^h)\d+")
 #: Share of a host's varying text that the content region must hold where no element is marked as the main one.
 REGION_SHARE = 0.8
 #: Elements that are blocks of a text. The content region is never inside one, and those beside it belong to it.
 TEXT_BLOCKS = frozenset("address blockquote caption dd details dl dt figcaption figure h1 h2 h3 h4 h5 h6 hgroup li ol p pre "
                         "summary table ul".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 hgroup".split())
+#: Text inside main elements is template only if it occurs at least so often and always alike.
+LEAST_REPEATS = 5
+#: Pages that are compared with each other.
+SITE = ["host", "marked"]
 
 
 @lru_cache(maxsize=4096)
@@ -87,13 +95,23 @@ def main_places(places: list[tuple[int, str]]) -> set[int]:
     return found
 
 
+def main_tree(places: list[tuple[int, str]], main: set[int]) -> tuple[list[tuple[int, str]], dict[int, int]]:
+    """The tree of a page's main elements alone, below a root called "main", and the new number of each place.
+
+    Numbers in names, like the id of a single post, count as equal.
+    """
+    numbers = {n: k for k, n in enumerate(sorted(main), 1)}
+    return [(-1, "main"), *((numbers.get(places[n][0], 0), NUMBER.sub("0", places[n][1])) for n in numbers)], numbers
+
+
 def content_places(places: str, texts_at: list[tuple[int, int, bool]]) -> tuple[int, list[int], list[int]]:
     """The content region of a host's tree, the places in it that hold content, and those anywhere that may.
 
     ``texts_at`` has the place, the characters and whether the text varies. The
     region is the deepest container that holds most of the varying text, without
     leaving titles, lists or other blocks of text beside it; text that never
-    varies is template. Where nothing varies, all text counts as content.
+    varies is template. Where nothing varies, all text counts as content. A tree
+    of main elements is the region as a whole, and headings in it are never template.
     """
     labels, children = _tree(places)
     parents = {child: n for n, below in enumerate(children) for child in below}
@@ -113,22 +131,25 @@ def content_places(places: str, texts_at: list[tuple[int, int, bool]]) -> tuple[
         while varies and place is not None:
             held[place] += chars
             place = parents.get(place)
-    top = 0
-    while deeper := [n for n in children[top] if held[n] >= REGION_SHARE * held[0]]:
+    top, marked = 0, labels[0] == "main"
+    while not marked and (deeper := [n for n in children[top] if held[n] >= REGION_SHARE * held[0]]):
         blocks = [n for n in children[top] if labels[n].split(" ")[0] in TEXT_BLOCKS]
         titles = [n for n in below(top) - below(deeper[0]) if labels[n].split(" ")[0] == "h1"]
         if any(held[n] for n in blocks + titles):
             break
         top = deeper[0]
-    template = {place for place, _, varies in texts_at if not varies}
+    template = {place for place, _, varies in texts_at
+                if not varies and not (marked and labels[place].split(" ")[0] in HEADINGS)}
     return top, sorted(below(top) - template), sorted(set(anywhere) - template)
 
 
 def main_text(pages: DataFrame, url: str = "url", html: str = "html", name: str = "text") -> DataFrame:
     """Add the main text of every page, its blocks in page order joined by spaces.
 
-    A page with text in article or main elements has that text; the others are
-    compared within their host. The pages are read twice, which is cheaper than
+    All pages are compared within their host. Those with text in article or main
+    elements are compared with each other, and have all that text but what their
+    template repeats there, like a request to subscribe: text that always stands
+    at its place, on pages that begin differently. The pages are read twice, which is cheaper than
     keeping a copy of their texts: once to learn about the hosts and once for the
     result. What is known of a host is its tree and a few numbers for each place,
     summed up before they are shuffled, so hosts may have any number of pages. A
@@ -142,37 +163,42 @@ def main_text(pages: DataFrame, url: str = "url", html: str = "html", name: str
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "html", 2 << 20):
-            trees, at, blocks = [], [], []
+            trees, at, blocks, marks = [], [], [], []
             for page in texts(batch, "html"):
                 places, found = read_page(page)
                 main = main_places(places)
                 marked = [x for x in found if x[0] in main]
                 if not marked and MARKED.search(page):  # perhaps in an element whose class only names the layout
                     again, blocks_again = read_page(page, layouts=True)
-                    main = main_places(again)
-                    marked = [x for x in blocks_again if x[0] in main]
-                found = marked or found
-                trees.append(None if marked else json.dumps(places, ensure_ascii=False))
+                    again_main = main_places(again)
+                    marked = [x for x in blocks_again if x[0] in again_main]
+                    if marked:
+                        places, main = again, again_main
+                if marked:
+                    places, numbers = main_tree(places, main)
+                    found = [(numbers[n], block) for n, block in marked]
+                marks.append(bool(marked))
+                trees.append(json.dumps(places, ensure_ascii=False))
                 at.append([n for n, _ in found])
                 blocks.append([x for _, x in found])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("row"), batch.column("host"), pa.array(trees, pa.string()),
+                [batch.column("row"), batch.column("host"), pa.array(marks, pa.bool_()), pa.array(trees, pa.string()),
                  pa.array(at, pa.list_(pa.int32())), pa.array(blocks, pa.list_(pa.string()))],
-                ["row", "host", "tree", "at", "blocks"])
+                ["row", *SITE, "tree", "at", "blocks"])
 
     rows = pages.select(F.struct(*kept).alias("row"), url_host(F.col(url)).alias("host"), F.col(html).alias("html"))
     kind = rows.schema["row"].dataType.simpleString()
-    parsed = rows.mapInArrow(read, f"row {kind}, host string, tree string, at array<int>, blocks array<string>")
+    parsed = rows.mapInArrow(read, f"row {kind}, host string, marked boolean, tree string, at array<int>, blocks array<string>")
 
-    seen = parsed.where("tree IS NOT NULL").select("host", "tree", "at", F.posexplode_outer("blocks").alias("n", "block")).select(
-        "host", "tree", F.get("at", "n").alias("at"), F.xxhash64("block").alias("mark"), F.length("block").alias("chars"))
-    seen = cut_lineage(seen.groupBy("host", "tree", "at").agg(
-        F.min("mark").alias("low"), F.max("mark").alias("high"), F.sum("chars").alias("chars"),
-        F.count("mark").alias("n")), "places")
+    seen = parsed.select(*SITE, "tree", "at", F.xxhash64(F.get("blocks", F.lit(0))).alias("start"), F.posexplode_outer("blocks").alias("n", "block")).select(
+        *SITE, "tree", "start", F.get("at", "n").alias("at"), F.xxhash64("block").alias("mark"), F.length("block").alias("chars"))
+    seen = cut_lineage(seen.groupBy(*SITE, "tree", "at").agg(
+        F.min("mark").alias("low"), F.max("mark").alias("high"), F.min("start").alias("first"), F.max("start").alias("last"),
+        F.sum("chars").alias("chars"), F.count("mark").alias("n")), "places")
 
     richest = F.max(F.struct(F.length("tree").alias("size"), F.col("tree").alias("tree")))["tree"]
-    trees = seen.select("host", "tree").distinct()
-    trees = trees.join(trees.groupBy("host").agg(richest.alias("whole")), "host")
+    trees = seen.select(*SITE, "tree").distinct()
+    trees = trees.join(trees.groupBy(*SITE).agg(richest.alias("whole")), SITE)
 
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -185,10 +211,12 @@ def main_text(pages: DataFrame, url: str = "url", html: str = "html", name: str
                 places.append(matched)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(places, pa.list_(pa.int32()))], [*batch.schema.names, "places"])
 
-    trees = cut_lineage(trees.select("host", "tree", "whole").mapInArrow(aligned, "host string, tree string, whole string, places array<int>"), "trees")
-    seen = seen.filter("at IS NOT NULL").join(trees, ["host", "tree"]).groupBy("host", "whole", F.get("places", "at").alias("place")).agg(
-        ((F.min("low") != F.max("high")) | (F.sum("n") == 1)).alias("varies"), F.sum("chars").alias("chars"))
-    hosts = seen.groupBy("host", "whole").agg(F.collect_list(F.struct("place", "chars", "varies")).alias("texts"))
+    trees = cut_lineage(trees.select(*SITE, "tree", "whole").mapInArrow(aligned, "host string, marked boolean, tree string, whole string, places array<int>"), "trees")
+    # the same words on copies of one page are no sign of a template
+    repeated = F.when(F.col("marked"), (F.min("first") != F.max("last")) & (F.sum("n") >= LEAST_REPEATS)).otherwise(F.sum("n") > 1)
+    seen = seen.filter("at IS NOT NULL").join(trees, [*SITE, "tree"]).groupBy(*SITE, "whole", F.get("places", "at").alias("place")).agg(
+        ((F.min("low") != F.max("high")) | ~repeated).alias("varies"), F.sum("chars").alias("chars"))
+    hosts = seen.groupBy(*SITE, "whole").agg(F.collect_list(F.struct("place", "chars", "varies")).alias("texts"))
 
     def content(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -196,17 +224,16 @@ def main_text(pages: DataFrame, url: str = "url", html: str = "html", name: str
                      for whole, texts in zip(batch.column("whole").to_pylist(), batch.column("texts").to_pylist())]
             lists = [pa.array([f[k] for f in found], pa.list_(pa.int32())) for k in (1, 2)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("host"), pa.array([f[0] for f in found], pa.int32()), *lists], ["host", "region", "inside", "anywhere"])
-
-    own = hosts.select("host", "whole", "texts").mapInArrow(content, "host string, region int, inside array<int>, anywhere array<int>")
-    wrappers = trees.join(own, "host").withColumn("content", F.when(F.array_contains("places", F.col("region")), F.col("inside")).otherwise(F.col("anywhere")))
-    wrappers = wrappers.select("host", "tree", F.transform("places", lambda n: F.array_contains("content", n)).alias("kept"))
-    text = lambda blocks: F.coalesce(F.array_join(blocks, " "), F.lit("")).alias(name)
-    kept_blocks = F.filter(F.arrays_zip("at", "blocks"), lambda b: F.get("kept", b["at"]))
-    compared = parsed.where("tree IS NOT NULL").join(wrappers, ["host", "tree"], "left").select(
-        "row.*", text(F.transform(kept_blocks, lambda b: b["blocks"])))
-    # pages with a main element of their own need no comparison, so their texts are never shuffled
-    return parsed.where("tree IS NULL").select("row.*", text(F.col("blocks"))).unionByName(compared)
+                [*(batch.column(c) for c in SITE), pa.array([f[0] for f in found], pa.int32()), *lists], [*SITE, "region", "inside", "anywhere"])
+
+    own = hosts.select(*SITE, "whole", "texts").mapInArrow(content, "host string, marked boolean, region int, inside array<int>, anywhere array<int>")
+    wrappers = trees.join(own, SITE).withColumn("content", F.when(F.array_contains("places", F.col("region")), F.col("inside")).otherwise(F.col("anywhere")))
+    wrappers = wrappers.select(*SITE, "tree", F.transform("places", lambda n: F.array_contains("content", n)).alias("kept"))
+    # only trees that leave something out are looked up; they are few where pages mark their main text, so texts seldom need a shuffle
+    wrappers = cut_lineage(wrappers.filter(F.exists("kept", lambda k: ~k)), "wrappers")
+    kept_blocks = F.filter(F.arrays_zip("at", "blocks"), lambda b: F.col("kept").isNull() | F.get("kept", b["at"]))
+    text = F.array_join(F.transform(kept_blocks, lambda b: b["blocks"]), " ")
+    return parsed.join(wrappers, [*SITE, "tree"], "left").select("row.*", F.coalesce(text, F.lit("")).alias(name))
 
 
 def page_texts(spark: SparkSession, root: str) -> DataFrame:

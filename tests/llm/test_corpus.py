@@ -236,6 +236,17 @@ def test_main_text_keeps_headings_and_lists_beside_paragraphs(spark):
         k: f"Title {k} {prose(k, 90)}" for k in range(4, 8)}
 
 
+def test_main_text_leaves_out_what_all_articles_of_a_host_repeat(spark):
+    page = ('<body><div>Same words</div><article id="post-{0}"><h1>Title {0}</h1><p>{1}</p><h2>Sources</h2><ul><li>Book {0}</li></ul>'
+            '<div class="end"><p>Read us every day</p></div></article></body>')
+    copy = '<body><article><h1>One title</h1><p>{}</p><blockquote>Quoted</blockquote></article></body>'
+    table = [(k, "http://a.com/", page.format(k, prose(k, 50))) for k in range(6)]
+    table += [(k, "http://b.com/", copy.format(prose(1, 50))) for k in range(6, 14)]
+    found = {r.page_id: r.text for r in wrappers.main_text(spark.createDataFrame(table, "page_id long, url string, html string")).collect()}
+    assert found == {k: f"Title {k} {prose(k, 50)} Sources Book {k}" for k in range(6)} | {
+        k: f"One title {prose(1, 50)} Quoted" for k in range(6, 14)}
+
+
 def test_main_text_in_named_layouts_and_headers(spark):
     side = '<body><div class="right-sidebar"><article><h1>Title</h1><p>Text</p><div class="share">Share</div></article></div></body>'
     head = '<body><article><header><h1>The <b>title</b></h1><p>By someone</p></header><p>Text</p></article></body>'
