@@ -9,7 +9,7 @@ from stonefly.functions import text
 from stonefly.functions.collections import columns_to_map as map_of
 from stonefly.operators import aggregates as agg
 from stonefly.operators import sequences
-from stonefly.plans.common import ORDER_STATUSES, line_rules, order_lines, order_rules, table
+from stonefly.plans.common import ORDER_STATUSES, line_rules, order_lines, order_rules, table, with_products
 from stonefly.session import work_dir
 
 
@@ -31,7 +31,7 @@ def order_value(spark: SparkSession, root: str) -> DataFrame:
     prices = _products(spark, root).filter(F.col("product_price").isNotNull()).select(
         F.col("product_id").alias("order_item_product_id"), F.col("product_price").cast("double").alias("price")
     )
-    valued = lines.join(prices, "order_item_product_id").withColumn("v", F.col("order_item_quantity") * F.col("price"))
+    valued = with_products(spark, root, lines, prices).withColumn("v", F.col("order_item_quantity") * F.col("price"))
     return valued.groupBy(F.col("order_item_order_id").alias("order_id")).agg(
         F.sum("v").alias("total_value"), F.avg("v").alias("mean_value"), F.count(F.lit(1)).alias("line_count")
     )
@@ -145,7 +145,7 @@ def approx_price_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate quartiles of line prices per product category."""
     lines = order_lines(spark, root).filter(F.col("order_item_product_price").isNotNull())
     cats = _products(spark, root).select(F.col("product_id").alias("order_item_product_id"), "product_category_id")
-    priced = lines.join(cats, "order_item_product_id")
+    priced = with_products(spark, root, lines, cats)
     return agg.approx_quantiles_by(priced, ["product_category_id"], "order_item_product_price", [0.25, 0.5, 0.75], ["p25", "p50", "p75"])
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stonefly.operators.quality import broken_rules
 from stonefly.plans.common import (
-    ORDER_STATUSES, current_orders, line_rules, order_lines, order_rules, table, with_status,
+    ORDER_STATUSES, current_orders, line_rules, order_lines, order_rules, table, with_products, with_status,
 )
 from stonefly.session import cut_lineage, work_dir
 
@@ -98,17 +98,19 @@ def sales_facts(spark: SparkSession, root: str, path: str | None = None) -> Data
     All lines are judged in one pass and written to ``path``, by default a new
     work folder, split by ``sound``. The unsound ones stay there as a quarantine,
     each with the names of all rules that it or its order breaks (``broken``).
+    Orders get their customer before the lines join them, as they are fewer.
     """
-    orders = current_orders(table(spark, root, "shop_orders")).withColumnRenamed("order_id", "order_item_order_id").withColumn(
-        "broken", broken_rules(order_rules()))
     customers = table(spark, root, "shop_customers").select(
         F.col("customer_id").alias("order_customer_id"), "customer_state").dropDuplicates(["order_customer_id"])
+    orders = current_orders(table(spark, root, "shop_orders")).join(customers, "order_customer_id", "left").withColumnRenamed(
+        "order_id", "order_item_order_id").withColumn("broken", broken_rules(order_rules()))
     categories = table(spark, root, "shop_categories").select(
         F.col("category_id").alias("product_category_id"), F.col("category_department_id").alias("department_id"))
     products = table(spark, root, "shop_products").select(
-        F.col("product_id").alias("order_item_product_id"), "product_category_id", F.lit(True).alias("listed"))
-    lines = order_lines(spark, root).join(orders, "order_item_order_id", "left").join(products, "order_item_product_id", "left").join(
-        categories, "product_category_id", "left").join(customers, "order_customer_id", "left")
+        F.col("product_id").alias("order_item_product_id"), "product_category_id", F.lit(True).alias("listed")).join(
+        categories, "product_category_id", "left")
+    ordered = order_lines(spark, root).join(orders, "order_item_order_id", "left")
+    lines = with_products(spark, root, ordered, products, "left")
     unknown = {"items_order_fk": F.col("broken").isNull(), "items_product_fk": F.col("listed").isNull()}
     broken = F.concat(broken_rules(line_rules() | unknown), F.coalesce("broken", F.array().cast("array<string>")))
     judged = with_status(lines.withColumn("broken", broken)).select(
@@ -192,8 +194,8 @@ def department_sales(spark: SparkSession, root: str) -> DataFrame:
     categories = table(spark, root, "shop_categories").select(
         "category_id", F.col("category_department_id").alias("department_id"), "category_name")
     departments = table(spark, root, "shop_departments").select("department_id", "department_name")
-    lines = order_lines(spark, root).join(orders, "order_item_order_id").join(products, "order_item_product_id", "left").join(
-        categories.drop("category_name"), "category_id", "left")
+    products = products.join(categories.drop("category_name"), "category_id", "left")
+    lines = with_products(spark, root, order_lines(spark, root).join(orders, "order_item_order_id"), products, "left")
     kept = F.grouping_id()
     sums = lines.groupingSets(
         [["month", "department_id", "category_id"], ["month", "department_id"], ["month"]], "month", "department_id", "category_id",

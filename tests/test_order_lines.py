@@ -5,8 +5,10 @@ from __future__ import annotations
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from stonefly.plans import baskets, common, orders, products, revenue, sales
+from stonefly.session import broadcast_bytes
 
 JOBS = [
     sales.department_sales,
@@ -63,3 +65,41 @@ def test_result_is_the_same_in_many_partitions(spark, shop, monkeypatch, job):
     monkeypatch.setattr(common, "LINE_BYTES_PER_TASK", 100)
     assert sorted(map(str, job(spark, shop).collect())) == few != []
     assert dealt[0] is None and dealt[-1] > spark.sparkContext.defaultParallelism
+
+
+@pytest.fixture()
+def popular(spark, shop, tmp_path, monkeypatch) -> str:
+    """The same shop, where all customers are one and all lines sell one product, as if its tables were too large to send to every task."""
+    for name in ("orders", "order_items", "products", "categories", "departments", "customers"):
+        rows = spark.read.parquet(f"{shop}/shop_{name}.parquet")
+        same = {c: F.lit(1).cast("long") for c in ("order_customer_id", "order_item_product_id") if c in rows.columns}
+        rows.withColumns(same).coalesce(1).write.parquet(f"{tmp_path}/shop_{name}.parquet")
+    monkeypatch.setattr(common, "LINE_BYTES_PER_TASK", 100)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield str(tmp_path)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_sales_of_one_product_and_customer_are_shared_by_tasks(spark, popular):
+    files = sales.sales_facts(spark, popular).groupBy(F.input_file_name()).count().collect()
+    assert sum(f["count"] for f in files) == 270
+    assert max(f["count"] for f in files) < 60
+
+
+@pytest.mark.parametrize("job", [sales.department_sales, sales.sales_facts, products.order_value, products.approx_price_quantiles],
+                         ids=lambda job: job.__name__)
+def test_shared_products_give_the_same_result(spark, popular, job):
+    shared = sorted(map(str, job(spark, popular).collect()))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10m")
+    assert sorted(map(str, job(spark, popular).collect())) == shared != []
+
+
+@pytest.mark.parametrize("text, size", [("-1", -1), ("10485760b", 10 << 20), ("256k", 256 << 10), ("10MB", 10 << 20), ("300", 300)])
+def test_broadcast_size_is_read_from_the_session(spark, text, size):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", text)
+    try:
+        assert broadcast_bytes(spark) == size
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
