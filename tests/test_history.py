@@ -44,6 +44,34 @@ def test_as_of_join_takes_the_latest_earlier_row(spark):
     assert sorted(r.id for r in found) == list(range(303))
 
 
+def test_as_of_join_with_missing_keys_and_times_at_the_start_of_a_month(spark):
+    rng = random.Random(5)
+    day = lambda: rng.choice([None, dt.datetime(2024, rng.randint(1, 6), 1), dt.datetime(2024, rng.randint(1, 6), rng.randint(1, 28), 12)])
+    left = [(day(), rng.choice([None, 1, 2, 4]), k // 2) for k in range(200)] * 2
+    right = [(k, t, rng.choice([None, f"v{n}"])) for n, (k, t) in enumerate(sorted({(rng.choice([0, 1, 2, 3]), day()) for _ in range(40)}, key=str))]
+    right = [(k or None, t, v) for k, t, v in right]
+    asked = spark.createDataFrame(left, "at timestamp, k int, id int")
+    known = spark.createDataFrame(right, "k long, at timestamp, v string")
+    first = dt.datetime.min
+    expected = Counter()
+    for at, k, n in left:
+        before = [(t or first, v) for key, t, v in right if at and key == k and (t or first) <= at]
+        expected[at, k, n, max(before, key=lambda x: x[0])[1] if before else None] += 1
+    for table in (known, known.withColumn("k", F.col("k").cast("int"))):
+        found = joins.as_of_join(asked, table, ["k"], "at", "at", ["v"])
+        assert found.dtypes == [*asked.dtypes, ("v", "string")]
+        assert Counter(tuple(r) for r in found.collect()) == expected
+    assert joins.as_of_join(asked, known.limit(0), ["k"], "at", "at", ["v"]).filter("v IS NULL").count() == len(left)
+    assert joins.as_of_join(asked.limit(0), known, ["k"], "at", "at", ["v"]).count() == 0
+
+
+def test_as_of_join_doesnt_shuffle_its_rows_again_to_join_them(spark):
+    asked = spark.createDataFrame([(1, dt.datetime(2024, 1, 5), "x")], "k int, at timestamp, note string")
+    known = spark.createDataFrame([(1, dt.datetime(2024, 1, 1), "a")], "k int, since timestamp, v string")
+    plan = joins.as_of_join(asked, known, ["k"], "at", "since", ["v"])._jdf.queryExecution().executedPlan().toString()
+    assert "Window" in plan and "Join" not in plan
+
+
 def edits(a: str, b: str) -> int:
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
