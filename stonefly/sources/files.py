@@ -6,7 +6,7 @@ import uuid
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType, DataType, DateType, DoubleType, IntegerType, LongType,
@@ -223,7 +223,7 @@ def convert_dataset(spark: SparkSession, root: str, registry: Registry, out: str
 
     Folders pair with registry entries by name; a folder without an entry
     fails the job before anything is written. Each table is one distributed
-    read and write without a shuffle.
+    read and write without a shuffle, which also counts its rows.
     """
     folders = table_folders(spark, root)
     missing = [t for t in folders if t not in registry]
@@ -233,10 +233,9 @@ def convert_dataset(spark: SparkSession, root: str, registry: Registry, out: str
     for t in folders:
         schema = registry_schema(registry, t, typed)
         df = csv_scan_registry(spark, f"{root.rstrip('/')}/{t}", registry, t, typed)
-        dst = f"{out.rstrip('/')}/{t}"
-        df.write.mode("errorifexists").format(fmt).save(dst)
-        written = spark.read.format(fmt).load(dst).count()
-        results.append((t, int(written), len(schema.fields)))
+        written = Observation()
+        df.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").format(fmt).save(f"{out.rstrip('/')}/{t}")
+        results.append((t, written.get["rows"], len(schema.fields)))
     return spark.createDataFrame(results, "table_name string, rows_written bigint, columns_written int")
 
 

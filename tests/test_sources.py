@@ -160,6 +160,32 @@ def test_convert_dataset_names_columns_from_the_registry(spark, tmp_path):
         files.convert_dataset(spark, str(root), {"orders": registry["orders"]}, str(tmp_path / "out2"))
 
 
+def test_conversion_counts_the_rows_of_odd_lines(spark, tmp_path):
+    """The lines are made up for the test: short, long and blank ones, repeats, and a number that is none."""
+    _write(tmp_path / "raw" / "odd" / "part-0", "1,a\n\n1,a\n2\n3,b,more\nx,c\n,\n")
+    _write(tmp_path / "raw" / "blank" / "part-0", "\n\n")
+    columns = [{"column_name": "id", "data_type": "integer", "column_position": 1}, {"column_name": "name", "data_type": "", "column_position": 2}]
+    for fmt, typed in (("parquet", False), ("parquet", True), ("json", True)):
+        out = str(tmp_path / f"{fmt}{typed}")
+        found = files.convert_dataset(spark, str(tmp_path / "raw"), {"odd": columns, "blank": columns}, out, fmt, typed)
+        assert [tuple(r) for r in found.collect()] == [("blank", 0, 2), ("odd", 6, 2)]
+        assert spark.read.format(fmt).load(f"{out}/odd").count() == 6
+
+
+def test_conversion_reads_each_table_in_a_single_job(spark, tmp_path):
+    columns = [{"column_name": "id", "data_type": "", "column_position": 1}]
+    jobs = []
+    for tables in (1, 3):
+        root, group = tmp_path / f"raw{tables}", f"conversion of {tables}"
+        for k in range(tables):
+            _write(root / f"t{k}" / "part-0", "1\n2\n")
+        spark.sparkContext.setJobGroup(group, group)
+        files.convert_dataset(spark, str(root), {f"t{k}": columns for k in range(tables)}, str(tmp_path / f"out{tables}"))
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(group)))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs[1] - jobs[0] == 2
+
+
 def test_csv_sink_keeps_header_and_no_index(spark, tmp_path):
     df = spark.createDataFrame([(1, 'say "hi"'), (2, "")], "id int, text string")
     path = str(tmp_path / "csv")
