schema_registry: one shuffle per table and no join to find its types

Symptom: Finding the types of seven CSV tables took 29 stages, though each row is read and judged once. The other half of the 10.6 million rows read only makes the CSV input.
Evidence: The counts of each table were joined with a list of its columns, only so that an empty table gets its rows, too; that cost up to two more stages and a broadcast per table.
Fix: Each table is judged with one more row, all NULL, so every column has its counts from the start.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2004 -> 751 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.80 -> 3.80 GB, longest task 80 -> 17 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 10690 -> 3083 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 23.83 -> 23.83 GB, longest task 79 -> 19 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 1965 -> 710 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.69 -> 3.69 GB, longest task 95 -> 20 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -280,15 +280,13 @@ def fitting_types(df: DataFrame, table: str) -> DataFrame:
     """
     value = F.trim("value")
     tried = [F.when(value.rlike(form) & value.try_cast(kind).isNotNull(), F.lit(name)) for name, form, kind in FITTING_TYPES]
-    values = df.select(F.posexplode(F.array(*[F.col(f"`{c}`") for c in df.columns]).cast("array<string>")).alias("column", "value"))
+    blank = df.sparkSession.range(0, 1, 1, 1).select(*[F.lit(None).alias(c) for c in df.columns])  # so that each column is counted in an empty table, too
+    values = df.union(blank).select(F.posexplode(F.array(*[F.col(f"`{c}`") for c in df.columns]).cast("array<string>")).alias("column", "value"))
     firsts = values.select("column", F.when(value != "", F.coalesce(*tried, F.lit("string"))).alias("first"))
-    counts = firsts.groupBy("column").agg(F.count("first").alias("filled"), F.array(
+    rows = firsts.groupBy("column").agg(F.count("first").alias("filled"), F.array(
         *[F.count_if(F.col("first").isin(name, *_NARROWER.get(name, []))) for name, _, _ in FITTING_TYPES]).alias("fits"))
-    columns = df.sparkSession.range(1).select(
-        F.posexplode(F.array(*[F.lit(c) for c in df.columns]).cast("array<string>")).alias("column", "column_name"))
-    none = F.array(*[F.lit(0).cast("long")] * len(FITTING_TYPES))
-    rows = columns.join(counts, "column", "left").select(
-        (F.col("column") + 1).alias("column_position"), "column_name", F.coalesce("filled", F.lit(0)).alias("filled"), F.coalesce("fits", none).alias("fits"))
+    columns = F.array(*[F.lit(c) for c in df.columns]).cast("array<string>")
+    rows = rows.withColumns({"column_position": F.col("column") + 1, "column_name": columns[F.col("column")]})
     names = F.array(*[F.lit(name) for name, _, _ in FITTING_TYPES])
     most = F.array_max("fits")
     likely = F.when(2 * most > F.col("filled"), F.element_at(names, F.array_position("fits", most).cast("int")))

@@ -136,6 +136,20 @@ def test_fitted_types_load_every_row(spark):
     assert loaded.dtypes == table.dtypes and bag(loaded.collect()) == bag(table.collect())
 
 
+def test_types_of_tables_without_rows_or_columns(spark):
+    table = spark.createDataFrame([("1", None), (None, ""), ("1", " ")], "`a.b` string, c string")
+    found = lambda df: sorted(tuple(r) for r in files.fitting_types(df, "t").collect())
+    assert found(table) == [("t", 1, "a.b", "integer", 2, "integer", 0), ("t", 2, "c", "string", 0, "string", 0)]
+    assert found(table.limit(0)) == [("t", 1, "a.b", "string", 0, "string", 0), ("t", 2, "c", "string", 0, "string", 0)]
+    assert found(table.select()) == []
+
+
+def test_types_are_found_with_a_single_shuffle(spark):
+    table = spark.createDataFrame([("1", "x")], "a string, b string")
+    plan = files.fitting_types(table, "t")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Join" not in plan
+
+
 def test_sketches_answer_any_period(spark, small):
     found = {(r.day, r.period_days): r.customers for r in orders.active_customers(spark, small).collect()}
     rows = [(r[0].date(), r[1]) for r in spark.read.parquet(f"{small}/shop_orders.parquet").select("order_date", "order_customer_id").collect() if r[0]]
