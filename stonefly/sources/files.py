schema_registry: long whole numbers are judged without failing casts

Symptom: Finding the type of a column with a million numbers beyond 32 bits took 5.3 seconds on four cores, and 1.2 seconds for smaller numbers.
Evidence: Every such number was first cast to int; a cast that fails raises and catches an error for each value.
Fix: Whole numbers are cast to bigint, whose value tells whether 32 bits are enough, and those with too many digits aren't cast to a whole number at all.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2004 -> 751 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.80 -> 3.80 GB, longest task 80 -> 17 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 10690 -> 3083 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 23.83 -> 23.83 GB, longest task 79 -> 19 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 1965 -> 710 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.69 -> 3.69 GB, longest task 95 -> 20 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -256,10 +256,9 @@ def staging_load(spark: SparkSession, path: str, columns: Sequence[str], target:
 
 
 #: Types from narrow to wide, and the text that a value of the type has.
-_WHOLE = r"^-?(0|[1-9][0-9]*)$"
 FITTING_TYPES = (
-    ("integer", _WHOLE, "int"),
-    ("bigint", _WHOLE, "bigint"),
+    ("integer", r"^-?(0|[1-9][0-9]{0,9})$", "int"),
+    ("bigint", r"^-?(0|[1-9][0-9]{0,18})$", "bigint"),
     ("float", r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?$", "double"),
     ("date", r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$", "date"),
     ("timestamp", r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?)?$", "timestamp_ntz"),
@@ -279,7 +278,9 @@ def fitting_types(df: DataFrame, table: str) -> DataFrame:
     one: code made for every column at once is too long to be compiled.
     """
     value = F.trim("value")
-    tried = [F.when(value.rlike(form) & value.try_cast(kind).isNotNull(), F.lit(name)) for name, form, kind in FITTING_TYPES]
+    # a cast that fails costs far more than one that doesn't, so long numbers aren't cast to int
+    fits = lambda kind: value.try_cast("bigint").between(-1 << 31, (1 << 31) - 1) if kind == "int" else value.try_cast(kind).isNotNull()
+    tried = [F.when(value.rlike(form) & fits(kind), F.lit(name)) for name, form, kind in FITTING_TYPES]
     blank = df.sparkSession.range(0, 1, 1, 1).select(*[F.lit(None).alias(c) for c in df.columns])  # so that each column is counted in an empty table, too
     values = df.union(blank).select(F.posexplode(F.array(*[F.col(f"`{c}`") for c in df.columns]).cast("array<string>")).alias("column", "value"))
     firsts = values.select("column", F.when(value != "", F.coalesce(*tried, F.lit("string"))).alias("first"))

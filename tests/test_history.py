@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import random
+import re
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -144,6 +145,15 @@ def test_types_of_tables_without_rows_or_columns(spark):
     assert found(table.select()) == []
 
 
+def test_long_numbers_are_not_cast_to_a_type_that_is_too_small(spark):
+    bounds = {"-2147483648": "integer", "2147483647": "integer", "-0": "integer", "-2147483649": "bigint", "2147483648": "bigint", "9999999999": "bigint",
+              "-9223372036854775808": "bigint", "9223372036854775807": "bigint", "9223372036854775808": "float", "1" + 30 * "0": "float", "00": "string"}
+    types = files.fitting_types(spark.createDataFrame([tuple(bounds)], ", ".join(f"c{k} string" for k in range(len(bounds)))), "t")
+    assert [r.data_type for r in types.orderBy("column_position").collect()] == [*bounds.values()]
+    plan = types._jdf.queryExecution().analyzed().toString()
+    assert "try_cast(trim(value" in re.sub(r"#\d+", "", plan) and not re.search(r"try_cast\(trim\(value[^()]*\) as int\)", plan)
+
+
 def test_types_are_found_with_a_single_shuffle(spark):
     table = spark.createDataFrame([("1", "x")], "a string, b string")
     plan = files.fitting_types(table, "t")._jdf.queryExecution().executedPlan().toString()
